@@ -74,18 +74,23 @@ def flag_first(
     payload: Sequence[str],
     out: str,
     scope: Sequence[str] = ("repo",),
+    hashes: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Sets ``out`` true on exactly one row per ``group``, false elsewhere.
 
     The chosen row has the smallest ``order`` values, NULLs last, then the
     smallest hash of its ``payload`` (rows must be distinct payloads). NULL
-    group values form one group. The minimum is a partial aggregate, so a
+    group values form one group. ``hashes`` names two precomputed row-hash
+    columns (see ``dedupe.row_hashes``) to use instead of hashing ``payload``;
+    they are consumed. The minimum is a partial aggregate, so a
     group holding millions of rows costs one row per task before the
     shuffle; the winners join back on ``scope`` plus the row hash, a key with
     no hot values.
     """
-    h1, h2 = row_hashes(*payload)
-    hashed = df.select("*", h1, h2)
+    if hashes:
+        hashed = df.withColumnRenamed(hashes[0], "_h1").withColumnRenamed(hashes[1], "_h2")
+    else:
+        hashed = df.select("*", *row_hashes(*payload))
     keyed = F.struct(
         *[x for c in order for x in (F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(f"_v_{c}"))],
         F.col("_h1"),

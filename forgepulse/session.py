@@ -25,7 +25,7 @@ def work_dir(spark: SparkSession) -> str:
     It is the cluster's ``spark.checkpoint.dir``; every executor must be able
     to reach it, so a machine-local folder is never chosen here.
     """
-    value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    value = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder shared by "
