@@ -37,7 +37,7 @@ DEFAULT_PROJECT = "dataloom"
 DEFAULT_START = "2025-01-01"
 DEFAULT_END = "2025-12-31"
 DEFAULT_AS_OF = "2026-12-01"
-RSD = 0.01
+RSD = 0.02
 
 
 def _for_repo(df: DataFrame, repo: str) -> DataFrame:

@@ -34,7 +34,7 @@ DEFAULT_START = "2025-01-01"
 DEFAULT_END = "2025-12-31"
 DEFAULT_AS_OF = "2026-11-30"
 DIMENSIONS = (None, "version", "country_code", "installer", "type")
-RSD = 0.01
+RSD = 0.02
 
 
 def for_project(df: DataFrame, project: str) -> DataFrame:
@@ -91,8 +91,9 @@ def approx_total_versions_all_projects(df: DataFrame, start: DateLike = DEFAULT_
     """Per package, a HyperLogLog++ estimate of distinct non-null versions in range.
 
     One fixed-size sketch per package and task, merged after the shuffle: the
-    state never grows with the number of rows. ``rsd=0.01`` keeps three
-    standard errors within 3%.
+    state never grows with the number of rows. ``rsd=0.02`` (4,096 registers,
+    about 1.7% standard error, near exact at small counts) keeps 95% of
+    estimates within 3.4%.
     """
     return (
         in_range(df, start, end)
