@@ -22,3 +22,17 @@ def write_snapshot(df: DataFrame, path: str, stamp_col: str = "extracted_at", fm
 def read_snapshot(spark: SparkSession, path: str, schema: StructType, fmt: str = SNAPSHOT_FORMAT) -> DataFrame:
     """Reads a snapshot with its declared schema, columns in declared order."""
     return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
+
+
+def cache_tables(spark: SparkSession, paths: dict[str, str], schemas: dict[str, StructType]) -> dict[str, DataFrame]:
+    """Reads curated tables, caches them for repeated queries and registers each as a view.
+
+    Cached blocks live in executor memory, spilling to disk; a lost
+    executor's blocks are recomputed from the files.
+    """
+    tables = {}
+    for name, path in paths.items():
+        df = read_snapshot(spark, path, schemas[name]).cache()
+        df.createOrReplaceTempView(name)
+        tables[name] = df
+    return tables

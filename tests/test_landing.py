@@ -58,3 +58,24 @@ def test_empty_pages_only_is_an_error(spark, tmp_path):
     (folder / "part.json").write_text("[]")
     with pytest.raises(Exception, match="stars"):
         read_pages(spark, str(tmp_path / "stars"), "stars", "s")
+
+
+def test_cached_curated_tables_are_views(spark, data_root, tmp_path):
+    from forgepulse.jobs import curation as C
+    from forgepulse.sources.lake import cache_tables
+
+    tables = f"{data_root}/sf0.001"
+    stars = C.curate_stars(spark, tables, lake_dir=str(tmp_path))
+    cached = cache_tables(spark, {"gh_stars": C.curated_path(spark, "stars", str(tmp_path))}, {"gh_stars": stars.schema})
+    assert spark.sql("SELECT count(*) AS n FROM gh_stars").collect()[0].n == stars.count()
+    cached["gh_stars"].unpersist()
+
+
+def test_api_source_pages_by_replay(spark, data_root):
+    from forgepulse.sources.forge_api import read_api
+
+    tables = f"{data_root}/sf0.01"
+    got = read_api(spark, ["lumenforge/dataloom"], ["history", "stargazers"], transport="replay",
+                   replay_path=f"{tables}/api_responses.parquet").collect()
+    assert got
+    assert {r.entity for r in got} <= {"history", "stargazers"}
