@@ -93,7 +93,10 @@ def duplicate_edges_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    pick = lambda m: F.max(F.when(F.col("m") == m, F.col("n"))).cast("bigint")
+
+    def pick(m):
+        return F.max(F.when(F.col("m") == m, F.col("n"))).cast("bigint")
+
     wide = union.groupBy("table_name").agg(
         pick("raw_rows").alias("raw_rows"), pick("payloads").alias("payloads"), pick("distinct_ids").alias("distinct_ids")
     )

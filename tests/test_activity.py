@@ -18,7 +18,7 @@ NAMES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_duckdb_sql(spark, data_root, folder, name):
     tables = f"{data_root}/{folder}"
     assert_same(getattr(J, name)(spark, tables), duckdb_over(tables), getattr(P, name.upper() + "_SQL"))
 

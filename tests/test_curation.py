@@ -32,7 +32,7 @@ def _tie_groups(rows):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("entity", list(ORDER_SQL))
-def test_running_numbers_match_reference(spark, data_root, folder, entity, tmp_path):
+def test_running_numbers_match_duckdb(spark, data_root, folder, entity, tmp_path):
     tables = f"{data_root}/{folder}"
     order, ties, total, col, tie_cols = ORDER_SQL[entity]
     edge = "starredAt, node" if entity == "stars" else "node"
@@ -125,7 +125,7 @@ def test_rerun_leaves_one_snapshot(spark, data_root, tmp_path):
         assert (r.stamps, r.extracted_at, r.rows) == (1, "new", counts[name])
 
 
-def test_duplicate_report_matches_reference(spark, data_root):
+def test_duplicate_report_matches_duckdb(spark, data_root):
     tables = f"{data_root}/odd"
     con = duckdb_over(tables)
     got = {r.table_name: (r.raw_rows, r.payloads, r.repeated, r.distinct_ids) for r in J.duplicate_edges_report(spark, tables).collect()}

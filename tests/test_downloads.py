@@ -31,12 +31,12 @@ PAIRS = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_duckdb_sql(spark, data_root, folder, job, sql):
     tables = f"{data_root}/{folder}"
     assert_same(job(spark, tables), duckdb_over(tables), sql)
 
 
-def test_export_chunks_match_reference_sql(spark, sf001, tmp_path):
+def test_export_chunks_match_duckdb_sql(spark, sf001, tmp_path):
     con = duckdb_over(sf001)
     got = J.export_download_chunks(spark, sf001, out_dir=str(tmp_path / "one"))
     assert_same(got, con, P.EXPORT_DOWNLOAD_CHUNKS_SQL)

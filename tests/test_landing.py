@@ -9,7 +9,7 @@ from tests.compare import assert_same, duckdb_over, spark_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_land_api_pages_matches_reference(spark, data_root, folder, tmp_path):
+def test_land_api_pages_matches_duckdb(spark, data_root, folder, tmp_path):
     tables = f"{data_root}/{folder}"
     assert_same(J.land_api_pages(spark, tables, raw_zone=str(tmp_path)), duckdb_over(tables), api.LAND_API_PAGES_SQL)
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
@@ -17,7 +17,7 @@ def test_land_api_pages_matches_reference(spark, data_root, folder, tmp_path):
 
 
 @pytest.mark.parametrize("job,sql", [(J.upsert_issue_snapshot, S.UPSERT_ISSUE_SNAPSHOT_SQL), (J.upsert_pull_snapshot, S.UPSERT_PULL_SNAPSHOT_SQL)])
-def test_upserts_match_reference_and_are_idempotent(spark, data_root, job, sql, tmp_path):
+def test_upserts_match_duckdb_and_are_idempotent(spark, data_root, job, sql, tmp_path):
     tables = f"{data_root}/odd"
     con = duckdb_over(tables)
     assert_same(job(spark, tables, snapshot_dir=str(tmp_path)), con, sql)
