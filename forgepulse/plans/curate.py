@@ -126,11 +126,15 @@ def curate_forks(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFrame
     return _finish(df, ["extracted_at", "repo", "login", "name", "created_at", "updated_at", "total_forks"])
 
 
+def shape_stars(edges: DataFrame) -> DataFrame:
+    """Star edges (``repo, starredAt, node``) as curated columns, before numbering."""
+    df = snake_case_columns(unpack(edges, "node"))
+    return df.withColumn("company", fill_unknown(F.col("company")))
+
+
 def curate_stars(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFrame:
     """Stars: the user's fields, missing companies filled, running number by star time."""
-    df = stamp_extraction(distinct_edges(raw, "stars"), extracted_at)
-    df = snake_case_columns(unpack(df, "node"))
-    df = df.withColumn("company", fill_unknown(F.col("company")))
+    df = shape_stars(stamp_extraction(distinct_edges(raw, "stars"), extracted_at))
     df = _number(df, "stars")
     return _finish(df, [
         "extracted_at", "repo", "starred_at", "id", "login", "name", "bio", "company", "created_at",

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.operators.dedupe import payload_digest
-from forgepulse.operators.windows import rolling_rows
+from forgepulse.operators.windows import rolling_rows, running_number
 from forgepulse.plans import snapshots as S
-from forgepulse.plans.curate import curate_stars
+from forgepulse.plans.curate import shape_stars
 from forgepulse.streaming.tables import VersionedTable, replace_keys
 
 ROLLING_DDL = "project STRING, date DATE, rolling_downloads BIGINT"
@@ -70,23 +70,50 @@ def distinct_star_edges(stream: DataFrame) -> DataFrame:
     return stream.select("repo", "starredAt", "node", digest).dropDuplicates(["repo", "_digest"]).drop("_digest")
 
 
+def renumber_after_new(previous: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Curated stars after adding ``new_rows`` (new distinct payloads, shaped, unnumbered).
+
+    Per touched repository, rows starred before its earliest new star keep
+    their numbers; the rest, and the new rows, are renumbered after them.
+    Late stars mostly land near the end of a repository's history, so the
+    hot repository is not renumbered whole. A new row with a NULL star time
+    sorts first and renumbers its repository whole.
+    """
+    bounds = new_rows.groupBy("repo").agg(
+        F.min("starred_at").alias("_lo"), F.max(F.col("starred_at").isNull()).alias("_all")
+    )
+    marked = previous.join(bounds, "repo", "left")
+    untouched = F.col("_all").isNull()
+    before = ~F.col("_all") & (F.col("starred_at").isNull() | (F.col("starred_at") < F.col("_lo")))
+    keep = marked.filter(untouched | before)
+    redo = marked.filter(~(untouched | before)).drop("total_stars", "_lo", "_all")
+    offsets = keep.join(bounds, "repo", "left_semi").groupBy("repo").agg(F.count(F.lit(1)).alias("_offset"))
+    suffix = redo.unionByName(new_rows.select(*redo.columns))
+    renumbered = running_number(suffix, ["repo"], "starred_at", ["id"], "_n").join(offsets, "repo", "left")
+    renumbered = renumbered.withColumn(
+        "total_stars", (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_n")).cast("bigint")
+    )
+    return keep.select(*previous.columns).unionByName(renumbered.select(*previous.columns))
+
+
 def curate_stars_batches(edges_dir: str, curated: VersionedTable) -> Callable[[DataFrame, int], None]:
-    """New distinct star edges in; the touched repositories renumbered.
+    """New distinct star edges in; the next version of the curated stars out.
 
-    New edges land under ``<edges_dir>/batch=<id>``. A repository with a new
-    edge is renumbered from all its edges, so a late star shifts the numbers
-    of the stars after it; other repositories keep their rows.
+    New edges land under ``<edges_dir>/batch=<id>`` first, so a replayed
+    batch reads the same rows. Stars after a late edge are renumbered; other
+    rows and other repositories keep theirs.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{edges_dir}/batch={batch_id}")
-        edges = spark.read.schema(f"{STAR_EDGES_DDL}, batch BIGINT").parquet(edges_dir).filter(F.col("batch") <= batch_id)
-        touched = spark.read.schema(STAR_EDGES_DDL).parquet(f"{edges_dir}/batch={batch_id}").select("repo").distinct()
-        fresh = curate_stars(edges.join(touched, "repo", "left_semi")).select(*curated.columns)
+        new_rows = shape_stars(spark.read.schema(STAR_EDGES_DDL).parquet(f"{edges_dir}/batch={batch_id}"))
         before = curated.previous(spark, batch_id)
-        kept = None if before is None else before.join(touched, "repo", "left_anti")
-        curated.write(fresh if kept is None else kept.unionByName(fresh), batch_id)
+        if before is None:
+            fresh = running_number(new_rows, ["repo"], "starred_at", ["id"], "total_stars")
+        else:
+            fresh = renumber_after_new(before, new_rows)
+        curated.write(fresh.select(*curated.columns), batch_id)
 
     return write
 
