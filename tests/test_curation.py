@@ -136,3 +136,35 @@ def test_duplicate_report_matches_duckdb(spark, data_root):
         payloads = con.execute(f"SELECT count(*) FROM (SELECT DISTINCT repo, {edge} FROM {name})").fetchone()[0]
         distinct_ids = con.execute(f"SELECT count(*) FROM (SELECT DISTINCT repo, {ids} FROM {name})").fetchone()[0]
         assert got[entity] == (raw_rows, payloads, raw_rows - payloads, distinct_ids)
+
+
+@pytest.mark.parametrize("entity", ["issues", "pulls", "stars"])
+def test_input_partitioning_does_not_change_results(spark, data_root, entity):
+    from forgepulse.sources.tables import read_raw
+
+    raw = read_raw(spark, f"{data_root}/odd", entity)
+    curate = P.CURATE[entity]
+    total = ORDER_SQL[entity][2]
+    one = curate(raw.repartition(1), "s")
+    many = curate(raw.repartition(13, "page"), "s")
+    assert rows_of(one.drop(total).collect()) == rows_of(many.drop(total).collect())
+    _, _, _, col, ties = ORDER_SQL[entity]
+
+    def groups(df):
+        return _tie_groups((tuple(rows_of([(r["repo"], r[col], *[r[c] for c in ties])])[0]), r[total]) for r in df.collect())
+
+    assert groups(one) == groups(many)
+
+
+@pytest.mark.parametrize("entity", list(ORDER_SQL))
+def test_curation_plans_never_use_one_partition(spark, data_root, entity):
+    from forgepulse.sources.tables import read_raw
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = P.CURATE[entity](read_raw(spark, f"{data_root}/sf0.01", entity), "s")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "SinglePartition" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
