@@ -79,28 +79,39 @@ def validate_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+# Object identity of each entity's edges; forks have no id.
+OBJECT_ID = {e: ["node.id"] for e in ENTITIES} | {"forks": ["node.owner.login", "node.name"]}
+
+
 def duplicate_edges_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per entity: raw rows, distinct payloads, repeats and distinct object ids."""
+    """Per entity: raw rows, distinct payloads, repeats and distinct object ids.
+
+    Each raw table is scanned once. Rows collapse to one per (repo, payload
+    digest) with their copy count, a partial aggregate before the shuffle;
+    the object id is a field of the payload, so those rows then collapse per
+    (repo, object id), and a last global sum gives the three counts. No
+    shuffle carries more than a digest, an id and two counts per row.
+    """
     raws = _raws(spark, tables_dir)
     parts = []
     for e in ENTITIES:
-        raw = raws[e]
-        ids = ["repo", "node.owner.login", "node.name"] if e == "forks" else ["repo", "node.id"]
-        payloads = raw.select("repo", payload_digest(*EDGE_COLUMNS[e]).alias("d")).distinct()
-        objects = raw.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(ids)]).distinct()
-        for measure, df in (("raw_rows", raw), ("payloads", payloads), ("distinct_ids", objects)):
-            parts.append(df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(e).alias("table_name"), F.lit(measure).alias("m"), "n"))
+        ids = [F.col(c).alias(f"_id{i}") for i, c in enumerate(OBJECT_ID[e])]
+        id_cols = [f"_id{i}" for i in range(len(ids))]
+        payloads = (
+            raws[e].select("repo", payload_digest(*EDGE_COLUMNS[e]).alias("_digest"), *ids)
+            .groupBy("repo", "_digest", *id_cols).agg(F.count(F.lit(1)).alias("_copies"))
+        )
+        objects = payloads.groupBy("repo", *id_cols).agg(
+            F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_payloads")
+        )
+        parts.append(objects.agg(
+            F.sum("_rows").alias("raw_rows"), F.sum("_payloads").alias("payloads"), F.count(F.lit(1)).alias("distinct_ids"),
+        ).select(F.lit(e).alias("table_name"), "*"))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-
-    def pick(m):
-        return F.max(F.when(F.col("m") == m, F.col("n"))).cast("bigint")
-
-    wide = union.groupBy("table_name").agg(
-        pick("raw_rows").alias("raw_rows"), pick("payloads").alias("payloads"), pick("distinct_ids").alias("distinct_ids")
-    )
-    return wide.select(
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("raw_rows", "payloads", "distinct_ids")]
+    return union.select("table_name", *counts).select(
         "table_name", "raw_rows", "payloads", (F.col("raw_rows") - F.col("payloads")).alias("repeated"), "distinct_ids"
     )
 

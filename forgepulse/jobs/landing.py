@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgepulse.plans import snapshots as S
 from forgepulse.session import lake_root, use_utc
 from forgepulse.sources import api
+from forgepulse.sources.layout import clustered_for_folders
 from forgepulse.sources.snapshots import current_version, read_version, write_version
 from forgepulse.sources.tables import read_api_responses, read_raw
 
@@ -27,7 +28,8 @@ def land_api_pages(spark: SparkSession, tables_dir: str, raw_zone: str | None =
     zone = raw_zone or f"{lake_root(spark)}/raw_zone/{_source_key(tables_dir)}"
     parsed = api.parse_responses(read_api_responses(spark, tables_dir))
     edges = api.unwrap_edges(parsed)
-    edges.repartition("repo", "entity").write.mode("overwrite").partitionBy("repo", "entity").parquet(f"{zone}/edges")
+    clustered = clustered_for_folders(edges, ["repo", "entity"], ["response_id", "edge_index"])
+    clustered.write.mode("overwrite").partitionBy("repo", "entity").parquet(f"{zone}/edges")
     api.quarantined(parsed).write.mode("overwrite").parquet(f"{zone}/quarantine")
     return spark.read.schema(api.EDGES_DDL).parquet(f"{zone}/edges").select(*api.EDGE_COLUMNS)
 
