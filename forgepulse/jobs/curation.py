@@ -6,7 +6,6 @@ Curated tables live under ``<lake>/curated/<entity>``, where ``<lake>`` is
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from forgepulse.operators.dedupe import payload_digest
 from forgepulse.operators.quality import EmptyTableError, count_tables, require_rows, stage_report
 from forgepulse.plans.curate import CURATE, DEFAULT_STAMP
 from forgepulse.schemas import EDGE_COLUMNS, ENTITIES
-from forgepulse.session import lake_root, use_utc
+from forgepulse.session import fresh_work_folder, lake_root, remove_own_folder, use_utc
 from forgepulse.sources.lake import read_snapshot, write_snapshot
 from forgepulse.sources.tables import read_raw
 
@@ -119,28 +118,36 @@ def duplicate_edges_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _curate_all(spark, tables_dir, extracted_at, lake_dir) -> tuple[list[tuple], dict[str, str]]:
     """Validates, curates, validates again and writes all six tables.
 
-    Curated tables are persisted (memory, spilling to disk) so the counts and
-    the writes share one computation; a lost executor's blocks are recomputed
-    from lineage. Nothing is written unless all twelve checks pass.
+    Each curation runs once and is staged as plain parquet in a fresh folder
+    under the shared work folder, outside the lake. The transform counts
+    then come from the staged files' footers, and the lake tables are
+    replaced from the staged files by a scan and a write, with no shuffle.
+    Staged files are durable, so a lost executor costs only its running
+    tasks, where cached blocks would send the whole curation back through
+    its shuffles. No lake table is touched unless all twelve checks pass;
+    the staging folder is removed once the lake holds the snapshot.
     """
     raws = _raws(spark, tables_dir)
     extract_counts = count_tables(raws)
     _, extract_rows, empty = stage_report(spark, "extract", extract_counts, ENTITIES)
     if empty:
         raise EmptyTableError(empty, extract_rows)
-    curated = {e: CURATE[e](raws[e], extracted_at).persist(StorageLevel.MEMORY_AND_DISK) for e in ENTITIES}
-    try:
-        transform_counts = count_tables(curated)
-        _, transform_rows, empty = stage_report(spark, "transform", transform_counts, ENTITIES)
-        if empty:
-            raise EmptyTableError(empty, extract_rows + transform_rows)
-        paths = {}
-        for e in ENTITIES:
-            paths[e] = curated_path(spark, e, lake_dir)
-            write_snapshot(curated[e], paths[e])
-    finally:
-        for df in curated.values():
-            df.unpersist()
+    staging = fresh_work_folder(spark, "staging/curation")
+    staged = {}
+    for e in ENTITIES:
+        curated = CURATE[e](raws[e], extracted_at)
+        curated.write.mode("overwrite").parquet(f"{staging}/{e}")
+        staged[e] = read_snapshot(spark, f"{staging}/{e}", curated.schema)
+    transform_counts = count_tables(staged)
+    _, transform_rows, empty = stage_report(spark, "transform", transform_counts, ENTITIES)
+    if empty:
+        remove_own_folder(spark, staging)
+        raise EmptyTableError(empty, extract_rows + transform_rows)
+    paths = {}
+    for e in ENTITIES:
+        paths[e] = curated_path(spark, e, lake_dir)
+        write_snapshot(staged[e], paths[e])
+    remove_own_folder(spark, staging)
     return extract_rows + transform_rows, paths
 
 

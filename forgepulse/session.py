@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -44,3 +46,22 @@ def lake_root(spark: SparkSession) -> str:
     if value:
         return value.rstrip("/")
     return work_dir(spark) + "/lake"
+
+
+def fresh_work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unused folder under the shared work folder, for one run's own files."""
+    return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that this run made with ``fresh_work_folder``.
+
+    Goes through the Hadoop file system of the path, so it works for any
+    shared store the cluster uses. Sessions without JVM access (Spark
+    Connect) leave the folder for the store's own expiry rules.
+    """
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        return
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
