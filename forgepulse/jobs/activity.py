@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.plans import activity as P
+from forgepulse.plans import snapshots as S
 from forgepulse.plans.entities import ACTIVITY
 from forgepulse.session import use_utc
 from forgepulse.sources.tables import read_downloads, read_raw
@@ -125,3 +126,19 @@ def issue_states_by_repo(spark, tables_dir):
 def commit_activity_by_week(spark, tables_dir):
     """Weekly commits and changed lines per repository."""
     return P.commit_activity_by_week(raw_tables(spark, tables_dir, ["commits"])["commits"])
+
+
+def commit_authors_by_month(spark, tables_dir):
+    """Distinct commits and exact distinct author emails per repository and month."""
+    return P.commit_authors_by_month(raw_tables(spark, tables_dir, ["commits"])["commits"])
+
+
+def stars_by_company_by_period_all_repos(spark, tables_dir, unit="M"):
+    """Stars per repository, period and company over all history."""
+    return P.stars_by_company_by_period_all_repos(raw_tables(spark, tables_dir, ["stars"])["stars"], unit)
+
+
+def pull_outcomes_by_month(spark, tables_dir):
+    """Per repository and creation month, pulls by current outcome and time to merge."""
+    raw = raw_tables(spark, tables_dir, ["pulls"])["pulls"]
+    return P.pull_outcomes_by_month(S.latest(S.pull_versions(raw), S.PULL_COLUMNS))

@@ -30,6 +30,7 @@ from forgepulse.functions.time import (
     time_in_range,
 )
 from forgepulse.operators.windows import cumulative, rolling_rows, running_number
+from forgepulse.plans.snapshots import UPSERT_PULL_SNAPSHOT_SQL
 from forgepulse.plans.entities import ACTIVITY, EVENT_TIME, activity_events, events, repos, with_metrics
 
 DEFAULT_REPO = "lumenforge/dataloom"
@@ -369,6 +370,64 @@ def commit_activity_by_week(raw_commits: DataFrame) -> DataFrame:
     )
 
 
+def commit_authors_by_month(raw_commits: DataFrame) -> DataFrame:
+    """Per repository and UTC month of commit time: distinct commits and exact distinct author emails.
+
+    The exact counterpart of the estimated contributor counts. Repeated edges
+    and edited copies count once, as one commit id and one email. NULL emails
+    are not authors; commits with no commit time form a NULL month. Both
+    distinct counts run as partial aggregates on (repo, month, value), so a
+    hot repository's month spreads over as many tasks as it has values.
+    """
+    month = F.trunc(F.to_date(F.col("node.committedDate")), "month").alias("month")
+    return raw_commits.groupBy("repo", month).agg(
+        F.count_distinct(F.col("node.id")).cast("bigint").alias("commits"),
+        F.count_distinct(F.col("node.author.email")).cast("bigint").alias("authors"),
+    )
+
+
+def stars_by_company_by_period_all_repos(raw_stars: DataFrame, unit: str = "M") -> DataFrame:
+    """Stars per repository, period and company over all history, with a 16-character label.
+
+    The company breakdown of the by-period stars for every repository at
+    once. NULL companies count as 'Unknown'; labels are cut after grouping,
+    so two companies sharing a label stay two rows.
+    """
+    stars = _stars(raw_stars, {"company": F.col("node.company")})
+    grouped = stars.groupBy(
+        "repo", floor_to_unit(F.col("ts"), unit).alias("period"), fill_unknown(F.col("company")).alias("company")
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("stars"))
+    return grouped.select("repo", "period", "company", shorten_label(F.col("company")).alias("label"), "stars")
+
+
+def pull_outcomes_by_month(pull_snapshot: DataFrame) -> DataFrame:
+    """Per repository and UTC month of creation: pulls by current outcome and time to merge.
+
+    ``pull_snapshot`` holds one current version per pull (see
+    ``plans.snapshots.latest``), so a pull fetched before and after its merge
+    counts once, as merged. ``merge_seconds`` sums each merged pull's whole
+    seconds from creation to merge, exactly; ``avg_hours_to_merge`` divides
+    it by the merged count (NULL when none merged). Pulls with no creation
+    time form a NULL month.
+    """
+    merged = F.col("merged_at").isNotNull()
+    closed = ~merged & F.col("closed_at").isNotNull()
+    took = F.unix_seconds("merged_at") - F.unix_seconds("created_at")
+    month = F.trunc(F.to_date("created_at"), "month").alias("month")
+    counts = pull_snapshot.groupBy("repo", month).agg(
+        F.count(F.lit(1)).cast("bigint").alias("pulls"),
+        F.count(F.when(merged, F.lit(1))).cast("bigint").alias("merged"),
+        F.count(F.when(closed, F.lit(1))).cast("bigint").alias("closed_unmerged"),
+        F.count(F.when(~merged & ~closed, F.lit(1))).cast("bigint").alias("still_open"),
+        F.coalesce(F.sum(F.when(merged, took)), F.lit(0)).cast("bigint").alias("merge_seconds"),
+    )
+    return counts.select(
+        "repo", "month", "pulls", "merged", "closed_unmerged", "still_open", "merge_seconds",
+        F.when(F.col("merged") > 0, F.col("merge_seconds").cast("double") / F.col("merged").cast("double") / F.lit(3600.0))
+        .alias("avg_hours_to_merge"),
+    )
+
+
 # Reference SQL for DuckDB over the landed tables with the default parameters;
 # the test suite compares each query with its statement. Times are taken to
 # naive UTC with timezone('UTC', ...).
@@ -557,3 +616,38 @@ SELECT repo, date_trunc('week', timezone('UTC', node.committedDate)) AS week, CA
        CAST(coalesce(sum(node.deletions), 0) AS BIGINT) AS deletions
 FROM (SELECT DISTINCT repo, node FROM raw_commits) GROUP BY 1, 2
 """
+
+COMMIT_AUTHORS_BY_MONTH_SQL = """
+SELECT repo, CAST(date_trunc('month', timezone('UTC', node.committedDate)) AS DATE) AS month,
+       CAST(count(DISTINCT node.id) AS BIGINT) AS commits,
+       CAST(count(DISTINCT node.author.email) AS BIGINT) AS authors
+FROM raw_commits GROUP BY 1, 2
+"""
+
+STARS_BY_COMPANY_BY_PERIOD_ALL_REPOS_SQL = """
+SELECT repo, period, company, substr(company, 1, 16) AS label, CAST(count(*) AS BIGINT) AS stars FROM (
+  SELECT repo, date_trunc('month', timezone('UTC', starredAt)) AS period,
+         coalesce(node.company, 'Unknown') AS company
+  FROM (SELECT DISTINCT repo, starredAt, node FROM raw_stars))
+GROUP BY 1, 2, 3
+"""
+
+PULL_OUTCOMES_BY_MONTH_SQL = f"""
+WITH snap AS ({UPSERT_PULL_SNAPSHOT_SQL}),
+m AS (
+  SELECT repo, CAST(date_trunc('month', created_at) AS DATE) AS month,
+         merged_at IS NOT NULL AS is_merged, merged_at IS NULL AND closed_at IS NOT NULL AS is_closed,
+         CASE WHEN merged_at IS NOT NULL
+              THEN epoch_us(merged_at) // 1000000 - epoch_us(created_at) // 1000000 END AS took
+  FROM snap),
+c AS (
+  SELECT repo, month, CAST(count(*) AS BIGINT) AS pulls,
+         CAST(count(*) FILTER (WHERE is_merged) AS BIGINT) AS merged,
+         CAST(count(*) FILTER (WHERE is_closed) AS BIGINT) AS closed_unmerged,
+         CAST(count(*) FILTER (WHERE NOT is_merged AND NOT is_closed) AS BIGINT) AS still_open,
+         CAST(coalesce(sum(took), 0) AS BIGINT) AS merge_seconds
+  FROM m GROUP BY 1, 2)
+SELECT *, CASE WHEN merged > 0 THEN CAST(merge_seconds AS DOUBLE) / CAST(merged AS DOUBLE) / 3600.0 END
+          AS avg_hours_to_merge
+FROM c
+"""

@@ -12,7 +12,8 @@ NAMES = [
     "daily_activity_by_repo", "running_totals_by_day", "cumulative_stars", "rolling_stars", "stars_by_period",
     "stars_by_period_all_repos", "stars_by_company_all_repos", "available_range", "available_range_all_repos",
     "contributor_first_activity", "first_time_contributors_by_month", "first_time_issue_authors_by_month",
-    "pull_states_by_repo", "issue_states_by_repo", "commit_activity_by_week",
+    "pull_states_by_repo", "issue_states_by_repo", "commit_activity_by_week", "commit_authors_by_month",
+    "stars_by_company_by_period_all_repos", "pull_outcomes_by_month",
 ]
 
 
@@ -113,3 +114,48 @@ def test_approx_contributors_within_bounds(spark, sf001):
     assert approx.keys() == exact.keys()
     errors = [abs(approx[k] - exact[k]) / max(exact[k], 1) for k in exact]
     assert max(errors) <= 0.15 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_pull_outcomes_count_each_pull_once_in_its_latest_state(spark):
+    from forgepulse.plans import snapshots as S
+
+    t = dt.datetime(2024, 3, 1, 10)
+    # Made-up pull edges: pull p1 fetched open, then again after its merge two hours later;
+    # p2 closed unmerged; p3 open; p4 without a creation time.
+    rows = [
+        ("a/b", t, "p1", 1, t, None, None, t),
+        ("a/b", t, "p1", 1, t + dt.timedelta(hours=2), t + dt.timedelta(hours=2), t + dt.timedelta(hours=2),
+         t + dt.timedelta(days=1)),
+        ("a/b", t, "p2", 2, t, t + dt.timedelta(days=3), None, t),
+        ("a/b", t + dt.timedelta(days=40), "p3", 3, t, None, None, t),
+        ("a/b", None, "p4", 4, t, None, None, t),
+    ]
+    data = [(r, (None, n, i, None, None, c, u, cl, m, ("x",)), f) for r, c, i, n, u, cl, m, f in rows]
+    raw = spark.createDataFrame(
+        data,
+        "repo STRING, node STRUCT<title: STRING, number: BIGINT, id: STRING, url: STRING, "
+        "labels: STRUCT<edges: ARRAY<STRUCT<node: STRUCT<name: STRING>>>>, createdAt: TIMESTAMP, "
+        "updatedAt: TIMESTAMP, closedAt: TIMESTAMP, mergedAt: TIMESTAMP, author: STRUCT<login: STRING>>, "
+        "fetched_at TIMESTAMP",
+    )
+    got = {r.month: r for r in P.pull_outcomes_by_month(S.latest(S.pull_versions(raw), S.PULL_COLUMNS)).collect()}
+    march = got[dt.date(2024, 3, 1)]
+    assert (march.pulls, march.merged, march.closed_unmerged, march.still_open) == (2, 1, 1, 0)
+    assert (march.merge_seconds, march.avg_hours_to_merge) == (7200, 2.0)
+    april = got[dt.date(2024, 4, 1)]
+    assert (april.pulls, april.still_open, april.merge_seconds, april.avg_hours_to_merge) == (1, 1, 0, None)
+    assert got[None].pulls == 1
+
+
+def test_commit_authors_count_emails_exactly_once(spark):
+    t = dt.datetime(2024, 5, 2)
+    # Made-up commits: c1 landed twice, c2 by the same email, c3 with no email, c4 in June.
+    rows = [("c1", "a@x.org", t), ("c1", "a@x.org", t), ("c2", "a@x.org", t), ("c3", None, t),
+            ("c4", "b@x.org", t + dt.timedelta(days=30))]
+    raw = spark.createDataFrame(
+        [("a/b", (i, (None, e, None), d)) for i, e, d in rows],
+        "repo STRING, node STRUCT<id: STRING, author: STRUCT<name: STRING, email: STRING, date: TIMESTAMP>, "
+        "committedDate: TIMESTAMP>",
+    )
+    got = {r.month: (r.commits, r.authors) for r in P.commit_authors_by_month(raw).collect()}
+    assert got == {dt.date(2024, 5, 1): (3, 1), dt.date(2024, 6, 1): (1, 1)}
