@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from forgepulse.operators.quality import require_rows
 from forgepulse.operators.shaping import stamp_extraction
 from forgepulse.schemas import EDGE_COLUMNS, edge_schema
+from forgepulse.sources.layout import clustered_for_folders
 
 ISO_Z = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -30,7 +31,9 @@ def write_pages(edges: DataFrame, entity: str, entity_dir: str, indent: bool = T
     """Lands edges as page files, one per (repo, page, fetched_at) group.
 
     A page holds at most the API's page size of edges, so collecting one page
-    into one array is bounded. The array keeps no order promise.
+    into one array is bounded. The array keeps no order promise. Pages are
+    range-clustered on their folder keys, so each task writes a run of
+    neighbouring folders.
     """
     cols = EDGE_COLUMNS[entity]
     pages = edges.groupBy("repo", "page", "fetched_at").agg(
@@ -39,13 +42,9 @@ def write_pages(edges: DataFrame, entity: str, entity_dir: str, indent: bool = T
     if indent:
         pages = pages.withColumn("value", _indent("value"))
     stamp = F.date_format("fetched_at", "yyyyMMdd'T'HHmmssSSSSSS'Z'")
-    (
-        pages.select("repo", "page", stamp.alias("fetched_at"), "value")
-        .repartition("repo", "page", "fetched_at")
-        .write.mode("overwrite")
-        .partitionBy("repo", "page", "fetched_at")
-        .text(entity_dir)
-    )
+    folders = ["repo", "page", "fetched_at"]
+    clustered = clustered_for_folders(pages.select("repo", "page", stamp.alias("fetched_at"), "value"), folders)
+    clustered.write.mode("overwrite").partitionBy(*folders).text(entity_dir)
 
 
 def read_pages(
