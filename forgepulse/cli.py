@@ -58,7 +58,7 @@ def parse_params(pairs: Sequence[str]) -> dict[str, object]:
 def main(argv: Sequence[str] | None = None) -> None:
     jobs = jobs_by_name()
     parser = argparse.ArgumentParser(prog="forgepulse", description="Run a forgepulse job.")
-    parser.add_argument("job", choices=sorted(jobs))
+    parser.add_argument("job", choices=sorted(jobs), metavar="JOB", help="job name: " + ", ".join(sorted(jobs)))
     parser.add_argument("--tables", required=True, help="folder holding the landed <name>.parquet tables")
     parser.add_argument("--param", action="append", default=[], help="job parameter as key=value; repeatable")
     parser.add_argument("--out", help="write the result here as parquet instead of showing its first rows")
