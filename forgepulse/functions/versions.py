@@ -56,7 +56,8 @@ def sort_key(version: Column) -> Column:
     """
 
     def part_key(p: Column) -> Column:
-        numeric = p.rlike("^[0-9]+$")
+        # \z, not $: $ also matches before a final line break.
+        numeric = p.rlike("^[0-9]+\\z")
         digits = F.regexp_replace(p, "^0+", "")
         return F.struct(
             numeric.alias("numeric"),

@@ -94,6 +94,13 @@ def test_rank_versions_numeric_order(spark):
     assert got == ["10.0.0.dev1", "10.0.0", "10.0", "10.00", "9.2.0rc1", "9.1.1", "9.1.0", "8", "v0.6.0"]
 
 
+def test_rank_versions_counts_only_ascii_digit_parts_as_numbers(spark):
+    # A line break or a non-ASCII digit makes a part text, which ranks below every number.
+    df = _one_day(spark, [("9", 1), ("12\n", 1), ("1.0", 1), ("1.0\n", 1), ("\u0663", 1)])
+    got = [r.version for r in P.rank_versions(df, "pkg").orderBy("position").collect()]
+    assert got == ["9", "1.0", "1.0\n", "\u0663", "12\n"]
+
+
 def test_rolling_reaches_before_start(spark):
     rows = [(dt.date(2025, 1, 1) - dt.timedelta(days=1), 5), (dt.date(2025, 1, 1), 2)]
     df = spark.createDataFrame([(d, "pkg", "1.0", None, None, None, n) for d, n in rows],
