@@ -1,10 +1,15 @@
 """Streaming jobs: run every available batch, then return the maintained table.
 
-Each job keeps its checkpoint under ``<work_dir>/streams/<job>/<source>`` and
-its result tables under ``<lake>/streams/<job>/<source>``; running it again
-resumes from the checkpoint, so only new input files are processed. Pass
-``source`` to stream from another folder of files than the landed table, and
+Each job keeps its checkpoint under ``<work_dir>/streams/<job>/<layout>/<source>`` and
+its output under ``<lake>/streams/<job>/<layout>/<source>``; running it again resumes
+from the checkpoint, so only new input files are processed. Pass ``source``
+to stream from another folder of files than the landed table, and
 ``max_files_per_trigger`` to bound each micro-batch.
+
+Daily counts, daily download sums and the issue snapshot are streaming
+aggregations whose state is the result: a batch costs its changed keys, not
+the table, and the returned table is read from the committed state. Their
+changed rows also land under ``<output>/changes/batch=<id>``.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgepulse import schemas
 from forgepulse.plans import snapshots as S
@@ -19,12 +25,27 @@ from forgepulse.session import lake_root, use_utc, work_dir
 from forgepulse.sources import api
 from forgepulse.streaming import activity as SA
 from forgepulse.streaming import stateful as ST
-from forgepulse.streaming.tables import VersionedTable, read_stream, run_available, stream_path, upsert_batches
+from forgepulse.operators.windows import rolling_rows
+from forgepulse.streaming.tables import (
+    VersionedTable,
+    aggregate_state,
+    read_stream,
+    run_available,
+    stream_path,
+    write_changes,
+)
+
+
+# Layout version of every job's checkpoint and output. A checkpoint resumes
+# only the query that wrote it, so this changes whenever a job's query
+# changes shape; the new version then starts from the first input file.
+LAYOUT = "v2"
 
 
 def _places(spark: SparkSession, job: str, tables_dir: str, source: str | None) -> tuple[str, str]:
     key = hashlib.sha1((source or tables_dir).rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/streams/{job}/{key}", f"{lake_root(spark)}/streams/{job}/{key}"
+    where = f"streams/{job}/{LAYOUT}/{key}"
+    return f"{work_dir(spark)}/{where}", f"{lake_root(spark)}/{where}"
 
 
 def _raw_stream(spark, tables_dir, entity, source, max_files):
@@ -36,25 +57,24 @@ def stream_daily_stars(spark: SparkSession, tables_dir: str, source: str | None
     """Per repository and UTC day, distinct star payloads, late and repeated edges included."""
     use_utc(spark)
     ckpt, out = _places(spark, "daily_stars", tables_dir, source)
-    table = VersionedTable(f"{out}/result", SA.DAILY_STARS_DDL, ["repo", "day", "stars"])
     stars = _raw_stream(spark, tables_dir, "stars", source, max_files_per_trigger)
-    writer = SA.daily_stars(stars).writeStream.outputMode("update").foreachBatch(upsert_batches(table, ["repo", "day"]))
+    writer = SA.daily_stars(stars).writeStream.outputMode("update").foreachBatch(write_changes(f"{out}/changes"))
     run_available(writer, ckpt)
-    return table.current(spark)
+    return aggregate_state(spark, ckpt, "repo STRING, day DATE", "stars BIGINT")
 
 
 def stream_daily_activity_by_repo(spark: SparkSession, tables_dir: str, sources: dict[str, str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per repository and UTC day, the five entities' distinct payload counts."""
     use_utc(spark)
     ckpt, out = _places(spark, "daily_activity", tables_dir, None if not sources else ",".join(sorted(sources.values())))
-    table = VersionedTable(f"{out}/result", SA.DAILY_ACTIVITY_DDL, SA.DAILY_ACTIVITY_COLUMNS)
     streams = {
         e: _raw_stream(spark, tables_dir, e, (sources or {}).get(e), max_files_per_trigger)
         for e in ("stars", "forks", "issues", "pulls", "commits")
     }
-    writer = SA.daily_activity(streams).writeStream.outputMode("update").foreachBatch(upsert_batches(table, ["repo", "day"]))
+    writer = SA.daily_activity(streams).writeStream.outputMode("update").foreachBatch(write_changes(f"{out}/changes"))
     run_available(writer, ckpt)
-    return table.current(spark)
+    counts = ", ".join(f"{m} BIGINT" for m in SA.DAILY_ACTIVITY_COLUMNS[2:])
+    return aggregate_state(spark, ckpt, "repo STRING, day DATE", counts)
 
 
 def _downloads_stream(spark, tables_dir, source, max_files):
@@ -65,22 +85,26 @@ def stream_daily_downloads(spark: SparkSession, tables_dir: str, source: str | N
     """Per package and date, summed downloads; dates already reported are updated."""
     use_utc(spark)
     ckpt, out = _places(spark, "daily_downloads", tables_dir, source)
-    table = VersionedTable(f"{out}/result", SA.DAILY_DOWNLOADS_DDL, ["project", "date", "downloads"])
     daily = SA.daily_downloads(_downloads_stream(spark, tables_dir, source, max_files_per_trigger))
-    run_available(daily.writeStream.outputMode("update").foreachBatch(upsert_batches(table, ["project", "date"])), ckpt)
-    return table.current(spark)
+    run_available(daily.writeStream.outputMode("update").foreachBatch(write_changes(f"{out}/changes")), ckpt)
+    return aggregate_state(spark, ckpt, "project STRING, date DATE", "downloads BIGINT")
 
 
 def stream_rolling_downloads(spark: SparkSession, tables_dir: str, source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per package and stored date, the 29-stored-date rolling sum, revised for late dates."""
+    """Per package and stored date, the 29-stored-date rolling sum, revised for late dates.
+
+    The stream maintains daily sums per package in its state; the rolling
+    sums are computed from that state when read, per package over its daily
+    series (at most one row per calendar day), so a late date revises the 28
+    stored dates after it without any batch rewriting them.
+    """
     use_utc(spark)
     ckpt, out = _places(spark, "rolling_downloads", tables_dir, source)
-    daily_table = VersionedTable(f"{out}/daily", SA.DAILY_DOWNLOADS_DDL, ["project", "date", "downloads"])
-    rolling_table = VersionedTable(f"{out}/rolling", ST.ROLLING_DDL, ["project", "date", "rolling_downloads"])
     daily = SA.daily_downloads(_downloads_stream(spark, tables_dir, source, max_files_per_trigger))
-    writer = daily.writeStream.outputMode("update").foreachBatch(ST.rolling_downloads_batches(daily_table, rolling_table))
-    run_available(writer, ckpt)
-    return rolling_table.current(spark)
+    run_available(daily.writeStream.outputMode("update").foreachBatch(write_changes(f"{out}/changes")), ckpt)
+    state = aggregate_state(spark, ckpt, "project STRING, date DATE", "downloads BIGINT")
+    rolling = rolling_rows(state, ["project"], "date", "downloads", "rolling_downloads")
+    return rolling.select("project", "date", F.col("rolling_downloads").cast("bigint").alias("rolling_downloads"))
 
 
 def stream_curate_stars(spark: SparkSession, tables_dir: str, source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -97,10 +121,12 @@ def stream_issue_snapshot(spark: SparkSession, tables_dir: str, source: str | No
     """The current state of each issue, upserted batch by batch; older versions never win."""
     use_utc(spark)
     ckpt, out = _places(spark, "issue_snapshot", tables_dir, source)
-    snapshot = VersionedTable(f"{out}/snapshot", S.ISSUE_DDL, S.ISSUE_COLUMNS)
     issues = _raw_stream(spark, tables_dir, "issues", source, max_files_per_trigger)
-    run_available(issues.writeStream.foreachBatch(ST.issue_snapshot_batches(snapshot)), ckpt)
-    return snapshot.current(spark)
+    latest = S.latest(S.issue_versions(issues), S.ISSUE_COLUMNS)
+    run_available(latest.writeStream.outputMode("update").foreachBatch(write_changes(f"{out}/changes")), ckpt)
+    keys_ddl, value_ddl = S.latest_state_schema(S.ISSUE_COLUMNS, S.ISSUE_DDL)
+    state = aggregate_state(spark, ckpt, keys_ddl, value_ddl)
+    return state.select(*S.KEY, "_v.*").select(*S.ISSUE_COLUMNS)
 
 
 def stream_first_pulls(spark: SparkSession, tables_dir: str, source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -58,18 +58,34 @@ def pull_versions(raw_pulls: DataFrame) -> DataFrame:
     )
 
 
+def _order(columns: Sequence[str], key: Sequence[str]) -> list[str]:
+    rest = [c for c in columns if c not in key and c not in ("updated_at", "fetched_at")]
+    return ["updated_at", "fetched_at", *rest]
+
+
 def latest(versions: DataFrame, columns: Sequence[str], key: Sequence[str] = KEY) -> DataFrame:
     """The current version per key: a max over (updated_at, fetched_at, rest).
 
     A partial aggregate per key, so an object fetched many times costs one
-    row per task before the shuffle.
+    row per task before the shuffle. On a stream it is a streaming
+    aggregation whose state is the snapshot (see ``latest_state_schema``).
     """
-    rest = [c for c in columns if c not in key and c not in ("updated_at", "fetched_at")]
-    order = F.struct("updated_at", "fetched_at", *rest)
-    best = versions.groupBy(*key).agg(F.max(order).alias("_v"))
+    best = versions.groupBy(*key).agg(F.max(F.struct(*_order(columns, key))).alias("_v"))
     return best.select(*key, *[F.col(f"_v.{c}").alias(c) for c in columns if c not in key]).select(*columns)
 
 
+def latest_state_schema(columns: Sequence[str], ddl: str, key: Sequence[str] = KEY) -> tuple[str, str]:
+    """Key and value DDL of the state that ``latest`` keeps when run on a stream.
+
+    The value is the running maximum, a struct of the order columns; select
+    ``*key, "_v.*"`` from the state to get snapshot rows.
+    """
+    types = dict(part.split(" ", 1) for part in ddl.split(", "))
+    keys = ", ".join(f"{c} {types[c]}" for c in key)
+    value = ", ".join(f"{c}: {types[c]}" for c in _order(columns, key))
+    return keys, f"_v STRUCT<{value}>"
+
+
 def merge(current: DataFrame | None, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The snapshot after applying ``batch`` to ``current`` (None for an empty table)."""
     both = batch if current is None else current.select(*columns).unionByName(batch.select(*columns))

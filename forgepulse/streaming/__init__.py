@@ -1,11 +1,17 @@
 """Structured Streaming forms of the incremental jobs.
 
-Sources are file streams over landed tables; results live in versioned
-tables written from ``foreachBatch`` (version = batch id), so a batch that
-is replayed after a failure rewrites the same version, and the checkpoint
-makes a restart resume where it stopped. No edge is dropped for lateness:
-deduplication and aggregation state is kept without a watermark, bounded by
-the number of distinct payloads (dedupe) or of (key, day) groups
-(aggregates). On a cluster the RocksDB state store provider keeps that
-state off the JVM heap.
+Sources are file streams over landed tables. Keyed results (daily counts,
+daily download sums, the issue snapshot) are the state of their streaming
+aggregation: a micro-batch writes only its changed keys to the state store,
+the checkpoint makes a restart resume where it stopped, and a replayed
+batch restores the same state version. Their tables are read back from the
+committed state, and each batch's changed rows also land as a change log.
+Results that are not one keyed aggregate (renumbered curated stars, first
+pulls per author) live in versioned tables written from ``foreachBatch``
+(version = batch id), so a replayed batch rewrites the same version.
+
+No edge is dropped for lateness: deduplication and aggregation state is
+kept without a watermark, bounded by the number of distinct payloads
+(dedupe) or of groups (aggregates). On a cluster the RocksDB state store
+provider keeps that state off the JVM heap and checkpoints only changes.
 """

@@ -12,9 +12,6 @@ from forgepulse.plans.entities import EVENT_TIME
 from forgepulse.schemas import EDGE_COLUMNS
 
 DAILY_ACTIVITY_COLUMNS = ["repo", "day", "stars", "forks", "issues", "pulls", "commits"]
-DAILY_ACTIVITY_DDL = "repo STRING, day DATE, stars BIGINT, forks BIGINT, issues BIGINT, pulls BIGINT, commits BIGINT"
-DAILY_STARS_DDL = "repo STRING, day DATE, stars BIGINT"
-DAILY_DOWNLOADS_DDL = "project STRING, date DATE, downloads BIGINT"
 
 
 def day_events(stream: DataFrame, entity: str) -> DataFrame:

@@ -1,9 +1,8 @@
-"""Streaming jobs whose results need more than a keyed aggregate.
+"""Streaming jobs whose results need more than one keyed aggregate.
 
 Each returns a ``foreachBatch`` function that turns one micro-batch into the
-next version of its result tables. The batch is persisted while it is used
-more than once, and every step is a function of the previous version and the
-batch, so replaying a batch rewrites the same version.
+next version of its result tables. Every step is a function of the previous
+version and the batch, so replaying a batch rewrites the same version.
 """
 
 from __future__ import annotations
@@ -14,12 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.operators.dedupe import payload_digest
-from forgepulse.operators.windows import rolling_rows, running_number
-from forgepulse.plans import snapshots as S
+from forgepulse.operators.windows import running_number
 from forgepulse.plans.curate import shape_stars
 from forgepulse.streaming.tables import VersionedTable, replace_keys
 
-ROLLING_DDL = "project STRING, date DATE, rolling_downloads BIGINT"
 CURATED_STARS_COLUMNS = [
     "repo", "starred_at", "id", "login", "name", "bio", "company", "created_at", "updated_at", "total_stars",
 ]
@@ -36,34 +33,6 @@ STAR_EDGES_DDL = (
 )
 
 
-def _touched(batch: DataFrame, key: str) -> DataFrame:
-    return batch.select(key).distinct()
-
-
-def rolling_downloads_batches(daily: VersionedTable, rolling: VersionedTable) -> Callable[[DataFrame, int], None]:
-    """Updated daily sums in; the daily table and the touched packages' rolling sums out.
-
-    Only packages with a changed date are recomputed, each over its own daily
-    series; a late date therefore revises the 28 stored dates after it.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            daily.write(replace_keys(daily.previous(spark, batch_id), batch.select(*daily.columns), ["project", "date"]), batch_id)
-            touched = _touched(batch, "project")
-            series = daily.read(spark, batch_id).join(touched, "project", "left_semi")
-            fresh = rolling_rows(series, ["project"], "date", "downloads", "rolling_downloads").select(*rolling.columns)
-            before = rolling.previous(spark, batch_id)
-            kept = None if before is None else before.join(touched, "project", "left_anti")
-            rolling.write(fresh if kept is None else kept.unionByName(fresh), batch_id)
-        finally:
-            batch.unpersist()
-
-    return write
-
-
 def distinct_star_edges(stream: DataFrame) -> DataFrame:
     """Star edges made distinct on (repo, payload) across every batch ever seen."""
     digest = payload_digest("starredAt", "node").alias("_digest")
@@ -118,16 +87,6 @@ def curate_stars_batches(edges_dir: str, curated: VersionedTable) -> Callable[[D
     return write
 
 
-def issue_snapshot_batches(snapshot: VersionedTable) -> Callable[[DataFrame, int], None]:
-    """Landed issue edges in; the snapshot merged with their versions out."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        previous = snapshot.previous(batch.sparkSession, batch_id)
-        snapshot.write(S.merge(previous, S.issue_versions(batch), S.ISSUE_COLUMNS), batch_id)
-
-    return write
-
-
 def first_pull_ids(stream: DataFrame) -> DataFrame:
     """Per (repo, login, pull id): the earliest non-null creation time and its number."""
     n = F.col("node")

@@ -1,4 +1,13 @@
-"""Stream sources, versioned result tables and the run-to-completion helper."""
+"""Stream sources, result tables and the run-to-completion helper.
+
+Keyed results (daily counts, current-state snapshots) live in the state
+store of their streaming aggregation: Structured Streaming writes only each
+batch's changed keys to it, checkpointed under the query's checkpoint, and a
+replayed batch restores the same state version. ``aggregate_state`` reads
+that state back as a table. Each batch's changed rows are also landed under
+``changes/batch=<id>`` for incremental consumers. Results that are not a
+keyed aggregate use ``VersionedTable``.
+"""
 
 from __future__ import annotations
 
@@ -26,6 +35,42 @@ def read_stream(spark: SparkSession, path: str, ddl: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
+def write_changes(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function landing each batch's changed rows under ``<path>/batch=<id>``.
+
+    A replayed batch overwrites its own folder with the same rows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+
+    return write
+
+
+def aggregate_state(spark: SparkSession, checkpoint: str, keys_ddl: str, values_ddl: str) -> DataFrame:
+    """The current result of a streaming aggregation, read from its state store.
+
+    The state holds one row per group key with the aggregation buffer, which
+    for count, sum, min and max is the result itself. ``values_ddl`` names
+    and types the buffer's fields in aggregate order (a struct cast is by
+    position). Reads the last committed batch's state; a query that has
+    committed no batch yet gives an empty table. One streaming aggregation
+    per checkpoint is expected.
+    """
+    empty = spark.createDataFrame([], f"{keys_ddl}, {values_ddl}")
+    try:
+        meta = spark.read.format("state-metadata").load(checkpoint)
+        ops = [r["operatorId"] for r in meta.filter(F.col("operatorName") == "stateStoreSave").collect()]
+    except AnalysisException:
+        return empty
+    if not ops:
+        return empty
+    if len(ops) > 1:
+        raise ValueError(f"{checkpoint} holds {len(ops)} aggregations; expected one")
+    state = spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)
+    values = F.col("value").cast(f"struct<{values_ddl}>").alias("_state_value")
+    return state.select("key.*", values).select("*", "_state_value.*").select(*empty.columns)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Processes everything available now, in as many batches as the source gives, then stops."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -83,13 +128,3 @@ def replace_keys(previous: DataFrame | None, updates: DataFrame, key: Sequence[s
     if previous is None:
         return updates
     return previous.join(updates.select(*key), list(key), "left_anti").unionByName(updates)
-
-
-def upsert_batches(table: VersionedTable, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``previous`` with the batch's rows replacing theirs by key."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table.write(replace_keys(table.previous(spark, batch_id), batch.select(*table.columns), key), batch_id)
-
-    return write

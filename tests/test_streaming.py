@@ -92,3 +92,18 @@ def test_curate_stars_renumbers_late_edges(spark, odd_split, tmp_path):
 
     assert groups(got) == groups(want)
     assert spark_rows(got.drop("total_stars")) == spark_rows(want.drop("total_stars"))
+
+
+def test_state_backed_tables_resume_after_restart(spark, odd_split, tmp_path):
+    tables, paths = odd_split
+    staged = tmp_path / "downloads"
+    src = paths["downloads"]
+    # The first run sees half of the files; the restart resumes from its state.
+    for k in (1, 2):
+        spark.read.parquet(f"{src}/slice={k:03d}").write.parquet(f"{staged}/slice={k:03d}")
+    half = T.stream_daily_downloads(spark, tables, source=f"{staged}/slice=*", max_files_per_trigger=1)
+    assert 0 < half.count()
+    for k in (3, 4):
+        spark.read.parquet(f"{src}/slice={k:03d}").write.parquet(f"{staged}/slice={k:03d}")
+    got = T.stream_daily_downloads(spark, tables, source=f"{staged}/slice=*", max_files_per_trigger=1)
+    assert spark_rows(got) == spark_rows(D.daily_downloads_all_projects(spark, tables))
