@@ -6,10 +6,11 @@ from the checkpoint, so only new input files are processed. Pass ``source``
 to stream from another folder of files than the landed table, and
 ``max_files_per_trigger`` to bound each micro-batch.
 
-Daily counts, daily download sums and the issue snapshot are streaming
-aggregations whose state is the result: a batch costs its changed keys, not
-the table, and the returned table is read from the committed state. Their
-changed rows also land under ``<output>/changes/batch=<id>``.
+Daily counts, daily download sums, the issue snapshot and per-pull minima
+are streaming aggregations whose state is the result: a batch costs its
+changed keys, not the table, and the returned table is read from (or
+aggregated over) the committed state. Their changed rows also land under
+``<output>/changes/batch=<id>``.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ from forgepulse.streaming.tables import (
 # Layout version of every job's checkpoint and output. A checkpoint resumes
 # only the query that wrote it, so this changes whenever a job's query
 # changes shape; the new version then starts from the first input file.
-LAYOUT = "v2"
+LAYOUT = "v3"
 
 
 def _places(spark: SparkSession, job: str, tables_dir: str, source: str | None) -> tuple[str, str]:
@@ -130,14 +131,18 @@ def stream_issue_snapshot(spark: SparkSession, tables_dir: str, source: str | No
 
 
 def stream_first_pulls(spark: SparkSession, tables_dir: str, source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each author's first pull per repository, corrected when an earlier pull arrives late."""
+    """Each author's first pull per repository, corrected when an earlier pull arrives late.
+
+    The stream keeps one minimum per (repo, author, pull id) in its state, so
+    a batch costs its changed pulls; each author's first pull and pull count
+    are aggregated from that state when read.
+    """
     use_utc(spark)
     ckpt, out = _places(spark, "first_pulls", tables_dir, source)
-    ids = VersionedTable(f"{out}/ids", ST.PULL_IDS_DDL, ["repo", "login", "id", "created_at", "number"])
-    firsts = VersionedTable(f"{out}/firsts", ST.FIRST_PULLS_DDL, ST.FIRST_PULLS_COLUMNS)
     minima = ST.first_pull_ids(_raw_stream(spark, tables_dir, "pulls", source, max_files_per_trigger))
-    run_available(minima.writeStream.outputMode("update").foreachBatch(ST.first_pulls_batches(ids, firsts)), ckpt)
-    return firsts.current(spark)
+    run_available(minima.writeStream.outputMode("update").foreachBatch(write_changes(f"{out}/changes")), ckpt)
+    state = aggregate_state(spark, ckpt, ST.PULL_MINIMA_KEYS_DDL, ST.PULL_MINIMA_VALUE_DDL)
+    return ST.first_pulls(state.select("repo", "login", "id", "_m.created_at", "_m.number"))
 
 
 def stream_land_api_pages(spark: SparkSession, tables_dir: str, source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from forgepulse.operators.dedupe import payload_digest
 from forgepulse.operators.windows import running_number
 from forgepulse.plans.curate import shape_stars
-from forgepulse.streaming.tables import VersionedTable, replace_keys
+from forgepulse.streaming.tables import VersionedTable
 
 CURATED_STARS_COLUMNS = [
     "repo", "starred_at", "id", "login", "name", "bio", "company", "created_at", "updated_at", "total_stars",
@@ -24,9 +24,6 @@ CURATED_STARS_DDL = (
     "repo STRING, starred_at TIMESTAMP, id STRING, login STRING, name STRING, bio STRING, company STRING, "
     "created_at TIMESTAMP, updated_at TIMESTAMP, total_stars BIGINT"
 )
-FIRST_PULLS_COLUMNS = ["repo", "login", "first_pull_at", "first_number", "pulls"]
-FIRST_PULLS_DDL = "repo STRING, login STRING, first_pull_at TIMESTAMP, first_number BIGINT, pulls BIGINT"
-PULL_IDS_DDL = "repo STRING, login STRING, id STRING, created_at TIMESTAMP, number BIGINT"
 STAR_EDGES_DDL = (
     "repo STRING, starredAt TIMESTAMP, node STRUCT<id: STRING, login: STRING, name: STRING, bio: STRING, "
     "company: STRING, createdAt: TIMESTAMP, updatedAt: TIMESTAMP>"
@@ -88,7 +85,11 @@ def curate_stars_batches(edges_dir: str, curated: VersionedTable) -> Callable[[D
 
 
 def first_pull_ids(stream: DataFrame) -> DataFrame:
-    """Per (repo, login, pull id): the earliest non-null creation time and its number."""
+    """Per (repo, login, pull id): the earliest non-null creation time and its number.
+
+    On a stream this is a streaming aggregation; its state is the table of
+    per-pull minima, from which ``first_pulls`` derives each author's first.
+    """
     n = F.col("node")
     rows = stream.select(
         "repo", n["author"]["login"].alias("login"), n["id"].alias("id"),
@@ -100,31 +101,31 @@ def first_pull_ids(stream: DataFrame) -> DataFrame:
     )
 
 
-def first_pulls_batches(ids: VersionedTable, firsts: VersionedTable) -> Callable[[DataFrame, int], None]:
-    """Updated per-pull minima in; the touched authors' first pulls recomputed."""
+# State kept by ``first_pull_ids`` on a stream: its keys and its running minimum.
+PULL_MINIMA_KEYS_DDL = "repo STRING, login STRING, id STRING"
+PULL_MINIMA_VALUE_DDL = "_m STRUCT<_late: BOOLEAN, created_at: TIMESTAMP, number: BIGINT>"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = ids.stage(batch, batch_id)
-        ids.write(replace_keys(ids.previous(spark, batch_id), updates, ["repo", "login", "id"]), batch_id)
-        touched = updates.select("repo", "login").distinct()
-        mine = ids.read(spark, batch_id).join(touched, ["repo", "login"], "left_semi")
-        key = F.struct(
-            F.col("created_at").isNull().alias("_a"), "created_at",
-            F.col("id").isNull().alias("_b"), "id", "number",
-        )
-        agg = mine.groupBy("repo", "login").agg(F.min(key).alias("_f"), F.count("id").alias("pulls"))
-        fresh = agg.select(
-            "repo", "login",
-            F.col("_f.created_at").alias("first_pull_at"),
-            F.when(F.col("_f.created_at").isNotNull(), F.col("_f.number")).alias("first_number"),
-            F.col("pulls").cast("bigint").alias("pulls"),
-        )
-        before = firsts.previous(spark, batch_id)
-        kept = None if before is None else before.join(touched, ["repo", "login"], "left_anti")
-        firsts.write(fresh if kept is None else kept.unionByName(fresh), batch_id)
 
-    return write
+def first_pulls(pull_minima: DataFrame) -> DataFrame:
+    """Per (repo, login): the first pull and the number of distinct pull ids.
+
+    ``pull_minima`` has one row per (repo, login, pull id), as
+    ``first_pull_ids`` keeps them. The first pull is the smallest
+    (creation time, id, number), NULLs last; a NULL id is not a pull in the
+    count. One partial aggregate per author, so a bot with a million pulls
+    costs one row per task before the shuffle.
+    """
+    key = F.struct(
+        F.col("created_at").isNull().alias("_a"), "created_at",
+        F.col("id").isNull().alias("_b"), "id", "number",
+    )
+    agg = pull_minima.groupBy("repo", "login").agg(F.min(key).alias("_f"), F.count("id").alias("pulls"))
+    return agg.select(
+        "repo", "login",
+        F.col("_f.created_at").alias("first_pull_at"),
+        F.when(F.col("_f.created_at").isNotNull(), F.col("_f.number")).alias("first_number"),
+        F.col("pulls").cast("bigint").alias("pulls"),
+    )
 
 
 # Reference SQL for DuckDB over ``raw_pulls``: the final first-pull table.

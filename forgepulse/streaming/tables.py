@@ -106,25 +106,8 @@ class VersionedTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*self.columns).write.mode("overwrite").parquet(f"{self.path}/version={batch_id}")
 
-    def stage(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Writes a micro-batch's rows under ``_batches/<id>`` and reads them back.
-
-        Later steps then read plain files instead of re-running the batch's
-        stateful plan; a replayed batch overwrites its own folder.
-        """
-        path = f"{self.path}/_batches/{batch_id}"
-        batch.select(*self.columns).write.mode("overwrite").parquet(path)
-        return batch.sparkSession.read.schema(self.ddl).parquet(path).select(*self.columns)
-
     def current(self, spark: SparkSession) -> DataFrame:
         v = self._latest_version(spark)
         if v is None:
             return spark.createDataFrame([], self.ddl)
         return self.read(spark, v)
-
-
-def replace_keys(previous: DataFrame | None, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``previous`` with every row whose key appears in ``updates`` replaced by the update."""
-    if previous is None:
-        return updates
-    return previous.join(updates.select(*key), list(key), "left_anti").unionByName(updates)
