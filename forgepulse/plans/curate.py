@@ -59,8 +59,14 @@ def distinct_edges(raw: DataFrame, entity: str, bucket_unit: str = "hour") -> Da
 
 
 def _number(df: DataFrame, entity: str) -> DataFrame:
+    """Running number by event time and the entity's ties, then the payload's row hash.
+
+    The hash only orders rows tied on time and every tie column (edited
+    copies of one object), so numbering is a function of the data alone
+    and a recomputed task gives every row the number it had before.
+    """
     _, time_col, ties, out = ORDER[entity]
-    return running_number(df, ["repo"], time_col, ties, out, bucket_col="_bucket")
+    return running_number(df, ["repo"], time_col, [*ties, "_h1", "_h2"], out, bucket_col="_bucket")
 
 
 def _finish(df: DataFrame, columns: list[str]) -> DataFrame:

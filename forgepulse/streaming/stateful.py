@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.operators.dedupe import payload_digest
+from forgepulse.operators.dedupe import payload_digest, row_hashes
 from forgepulse.operators.windows import running_number
 from forgepulse.plans.curate import shape_stars
 from forgepulse.streaming.tables import VersionedTable
@@ -36,6 +36,17 @@ def distinct_star_edges(stream: DataFrame) -> DataFrame:
     return stream.select("repo", "starredAt", "node", digest).dropDuplicates(["repo", "_digest"]).drop("_digest")
 
 
+def number_stars(stars: DataFrame, out: str) -> DataFrame:
+    """Numbers curated star rows per repository by star time, id, then a hash of the row.
+
+    The hash orders only rows tied on time and id (edited profiles), so a
+    replayed batch numbers every row as the first attempt did.
+    """
+    payload = [c for c in stars.columns if c not in ("total_stars", "_n")]
+    hashed = stars.select("*", *row_hashes(*payload))
+    return running_number(hashed, ["repo"], "starred_at", ["id", "_h1", "_h2"], out).drop("_h1", "_h2")
+
+
 def renumber_after_new(previous: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Curated stars after adding ``new_rows`` (new distinct payloads, shaped, unnumbered).
 
@@ -55,7 +66,7 @@ def renumber_after_new(previous: DataFrame, new_rows: DataFrame) -> DataFrame:
     redo = marked.filter(~(untouched | before)).drop("total_stars", "_lo", "_all")
     offsets = keep.join(bounds, "repo", "left_semi").groupBy("repo").agg(F.count(F.lit(1)).alias("_offset"))
     suffix = redo.unionByName(new_rows.select(*redo.columns))
-    renumbered = running_number(suffix, ["repo"], "starred_at", ["id"], "_n").join(offsets, "repo", "left")
+    renumbered = number_stars(suffix, "_n").join(offsets, "repo", "left")
     renumbered = renumbered.withColumn(
         "total_stars", (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_n")).cast("bigint")
     )
@@ -76,7 +87,7 @@ def curate_stars_batches(edges_dir: str, curated: VersionedTable) -> Callable[[D
         new_rows = shape_stars(spark.read.schema(STAR_EDGES_DDL).parquet(f"{edges_dir}/batch={batch_id}"))
         before = curated.previous(spark, batch_id)
         if before is None:
-            fresh = running_number(new_rows, ["repo"], "starred_at", ["id"], "total_stars")
+            fresh = number_stars(new_rows, "total_stars")
         else:
             fresh = renumber_after_new(before, new_rows)
         curated.write(fresh.select(*curated.columns), batch_id)

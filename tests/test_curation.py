@@ -168,3 +168,21 @@ def test_curation_plans_never_use_one_partition(spark, data_root, entity):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "SinglePartition" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_tied_edits_get_the_same_numbers_however_the_input_is_split(spark):
+    t = dt.datetime(2024, 2, 1, 9)
+    # Made-up stargazers: user u1's profile landed in four edited versions, all starred at the
+    # same time, plus one earlier and one later star.
+    rows = [("a/b", t, ("u1", "u1", f"name {k}", None, None, None, None)) for k in range(4)]
+    rows += [("a/b", t - dt.timedelta(hours=1), ("u0", "u0", None, None, None, None, None)),
+             ("a/b", t + dt.timedelta(hours=1), ("u2", "u2", None, None, None, None, None))]
+    raw = spark.createDataFrame([(r, 1, t, s, n) for r, s, n in rows], raw_schema("stars"))
+
+    def numbers(df):
+        return sorted((r.name or "", r.total_stars) for r in P.curate_stars(df, "s").collect())
+
+    first = numbers(raw.repartition(1))
+    assert [n for _, n in sorted(first, key=lambda x: x[1])] == [1, 2, 3, 4, 5, 6]
+    for parts in (3, 7):
+        assert numbers(raw.repartition(parts)) == first
