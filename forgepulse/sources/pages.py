@@ -31,13 +31,14 @@ def write_pages(edges: DataFrame, entity: str, entity_dir: str, indent: bool = T
     """Lands edges as page files, one per (repo, page, fetched_at) group.
 
     A page holds at most the API's page size of edges, so collecting one page
-    into one array is bounded. The array keeps no order promise. Pages are
+    into one array is bounded. Edges are sorted within the page, so a
+    rewritten page (a retried task) is byte for byte the same. Pages are
     range-clustered on their folder keys, so each task writes a run of
     neighbouring folders.
     """
     cols = EDGE_COLUMNS[entity]
     pages = edges.groupBy("repo", "page", "fetched_at").agg(
-        F.to_json(F.collect_list(F.struct(*cols)), {"timestampFormat": ISO_Z}).alias("value")
+        F.to_json(F.array_sort(F.collect_list(F.struct(*cols))), {"timestampFormat": ISO_Z}).alias("value")
     )
     if indent:
         pages = pages.withColumn("value", _indent("value"))
