@@ -10,13 +10,15 @@ Daily counts, daily download sums, the issue snapshot and per-pull minima
 are streaming aggregations whose state is the result: a batch costs its
 changed keys, not the table, and the returned table is read from (or
 aggregated over) the committed state. Their changed rows also land under
-``<output>/changes/batch=<id>``.
+``<output>/changes/batch=<id>``. Curated stars land each batch's new
+distinct edges and are numbered when read. No batch rewrites a table.
 """
 
 from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,6 @@ from forgepulse.streaming import activity as SA
 from forgepulse.streaming import stateful as ST
 from forgepulse.operators.windows import rolling_rows
 from forgepulse.streaming.tables import (
-    VersionedTable,
     aggregate_state,
     read_stream,
     run_available,
@@ -109,13 +110,23 @@ def stream_rolling_downloads(spark: SparkSession, tables_dir: str, source: str |
 
 
 def stream_curate_stars(spark: SparkSession, tables_dir: str, source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The curated stars table (without run stamp), kept current from a stream of star edges."""
+    """The curated stars table (without run stamp), kept current from a stream of star edges.
+
+    The stream drops repeated edges across batches (its state holds one key
+    per distinct payload) and lands each batch's new distinct edges under
+    ``edges/batch=<id>``; a replayed batch lands the same rows again. The
+    returned table numbers all landed edges, so late stars renumber the
+    stars after them.
+    """
     use_utc(spark)
     ckpt, out = _places(spark, "curate_stars", tables_dir, source)
-    curated = VersionedTable(f"{out}/curated", ST.CURATED_STARS_DDL, ST.CURATED_STARS_COLUMNS)
     stars = ST.distinct_star_edges(_raw_stream(spark, tables_dir, "stars", source, max_files_per_trigger))
-    run_available(stars.writeStream.outputMode("append").foreachBatch(ST.curate_stars_batches(f"{out}/edges", curated)), ckpt)
-    return curated.current(spark)
+    run_available(stars.writeStream.outputMode("append").foreachBatch(write_changes(f"{out}/edges")), ckpt)
+    try:
+        edges = spark.read.schema(ST.STAR_EDGES_DDL).parquet(f"{out}/edges")
+    except AnalysisException:
+        edges = spark.createDataFrame([], ST.STAR_EDGES_DDL)
+    return ST.curated_stars(edges)
 
 
 def stream_issue_snapshot(spark: SparkSession, tables_dir: str, source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:

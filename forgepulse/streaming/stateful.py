@@ -1,13 +1,13 @@
-"""Streaming jobs whose results need more than one keyed aggregate.
+"""Streaming steps whose results are derived from streamed state or landed rows.
 
-Each returns a ``foreachBatch`` function that turns one micro-batch into the
-next version of its result tables. Every step is a function of the previous
-version and the batch, so replaying a batch rewrites the same version.
+Curated stars are numbered over the distinct edges that the stream lands;
+first pulls are aggregated over the per-pull minima that the stream keeps
+in its state. Both derivations run when the table is read, so a
+micro-batch costs only its own rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +15,10 @@ from pyspark.sql import functions as F
 from forgepulse.operators.dedupe import payload_digest, row_hashes
 from forgepulse.operators.windows import running_number
 from forgepulse.plans.curate import shape_stars
-from forgepulse.streaming.tables import VersionedTable
 
 CURATED_STARS_COLUMNS = [
     "repo", "starred_at", "id", "login", "name", "bio", "company", "created_at", "updated_at", "total_stars",
 ]
-CURATED_STARS_DDL = (
-    "repo STRING, starred_at TIMESTAMP, id STRING, login STRING, name STRING, bio STRING, company STRING, "
-    "created_at TIMESTAMP, updated_at TIMESTAMP, total_stars BIGINT"
-)
 STAR_EDGES_DDL = (
     "repo STRING, starredAt TIMESTAMP, node STRUCT<id: STRING, login: STRING, name: STRING, bio: STRING, "
     "company: STRING, createdAt: TIMESTAMP, updatedAt: TIMESTAMP>"
@@ -47,52 +42,16 @@ def number_stars(stars: DataFrame, out: str) -> DataFrame:
     return running_number(hashed, ["repo"], "starred_at", ["id", "_h1", "_h2"], out).drop("_h1", "_h2")
 
 
-def renumber_after_new(previous: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Curated stars after adding ``new_rows`` (new distinct payloads, shaped, unnumbered).
-
-    Per touched repository, rows starred before its earliest new star keep
-    their numbers; the rest, and the new rows, are renumbered after them.
-    Late stars mostly land near the end of a repository's history, so the
-    hot repository is not renumbered whole. A new row with a NULL star time
-    sorts first and renumbers its repository whole.
-    """
-    bounds = new_rows.groupBy("repo").agg(
-        F.min("starred_at").alias("_lo"), F.max(F.col("starred_at").isNull()).alias("_all")
-    )
-    marked = previous.join(bounds, "repo", "left")
-    untouched = F.col("_all").isNull()
-    before = ~F.col("_all") & (F.col("starred_at").isNull() | (F.col("starred_at") < F.col("_lo")))
-    keep = marked.filter(untouched | before)
-    redo = marked.filter(~(untouched | before)).drop("total_stars", "_lo", "_all")
-    offsets = keep.join(bounds, "repo", "left_semi").groupBy("repo").agg(F.count(F.lit(1)).alias("_offset"))
-    suffix = redo.unionByName(new_rows.select(*redo.columns))
-    renumbered = number_stars(suffix, "_n").join(offsets, "repo", "left")
-    renumbered = renumbered.withColumn(
-        "total_stars", (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_n")).cast("bigint")
-    )
-    return keep.select(*previous.columns).unionByName(renumbered.select(*previous.columns))
-
-
-def curate_stars_batches(edges_dir: str, curated: VersionedTable) -> Callable[[DataFrame, int], None]:
-    """New distinct star edges in; the next version of the curated stars out.
+def curated_stars(edges: DataFrame) -> DataFrame:
+    """The curated stars table (without run stamp) from distinct star edges.
 
-    New edges land under ``<edges_dir>/batch=<id>`` first, so a replayed
-    batch reads the same rows. Stars after a late edge are renumbered; other
-    rows and other repositories keep theirs.
+    ``edges`` holds ``repo, starredAt, node`` once per distinct payload, as
+    ``distinct_star_edges`` lands them batch by batch; numbering runs over
+    all of them when the table is read, so a late edge renumbers the stars
+    after it without any batch rewriting the table.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{edges_dir}/batch={batch_id}")
-        new_rows = shape_stars(spark.read.schema(STAR_EDGES_DDL).parquet(f"{edges_dir}/batch={batch_id}"))
-        before = curated.previous(spark, batch_id)
-        if before is None:
-            fresh = number_stars(new_rows, "total_stars")
-        else:
-            fresh = renumber_after_new(before, new_rows)
-        curated.write(fresh.select(*curated.columns), batch_id)
-
-    return write
+    shaped = shape_stars(edges.select("repo", "starredAt", "node"))
+    return number_stars(shaped, "total_stars").select(*CURATED_STARS_COLUMNS)
 
 
 def first_pull_ids(stream: DataFrame) -> DataFrame:

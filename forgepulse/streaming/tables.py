@@ -5,13 +5,12 @@ store of their streaming aggregation: Structured Streaming writes only each
 batch's changed keys to it, checkpointed under the query's checkpoint, and a
 replayed batch restores the same state version. ``aggregate_state`` reads
 that state back as a table. Each batch's changed rows are also landed under
-``changes/batch=<id>`` for incremental consumers. Results that are not a
-keyed aggregate use ``VersionedTable``.
+``changes/batch=<id>`` for incremental consumers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -75,39 +74,3 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Processes everything available now, in as many batches as the source gives, then stops."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-
-
-class VersionedTable:
-    """A result table kept as ``version=<batch id>`` folders; readers take the highest."""
-
-    def __init__(self, path: str, ddl: str, columns: Sequence[str]):
-        self.path = path.rstrip("/")
-        self.ddl = ddl
-        self.columns = list(columns)
-
-    def _latest_version(self, spark: SparkSession, before: int | None = None) -> int | None:
-        try:
-            versions = spark.read.parquet(self.path).select("version")
-        except AnalysisException:
-            return None
-        if before is not None:
-            versions = versions.filter(F.col("version") < before)
-        row = versions.agg(F.max("version").alias("v")).collect()[0]
-        return None if row["v"] is None else int(row["v"])
-
-    def read(self, spark: SparkSession, version: int) -> DataFrame:
-        return spark.read.schema(self.ddl).parquet(f"{self.path}/version={version}").select(*self.columns)
-
-    def previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """The table as of the batch before ``batch_id`` (None when empty)."""
-        v = self._latest_version(spark, before=batch_id)
-        return None if v is None else self.read(spark, v)
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.columns).write.mode("overwrite").parquet(f"{self.path}/version={batch_id}")
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        v = self._latest_version(spark)
-        if v is None:
-            return spark.createDataFrame([], self.ddl)
-        return self.read(spark, v)
