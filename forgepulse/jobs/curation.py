@@ -133,21 +133,22 @@ def _curate_all(spark, tables_dir, extracted_at, lake_dir) -> tuple[list[tuple],
     if empty:
         raise EmptyTableError(empty, extract_rows)
     staging = fresh_work_folder(spark, "staging/curation")
-    staged = {}
-    for e in ENTITIES:
-        curated = CURATE[e](raws[e], extracted_at)
-        curated.write.mode("overwrite").parquet(f"{staging}/{e}")
-        staged[e] = read_snapshot(spark, f"{staging}/{e}", curated.schema)
-    transform_counts = count_tables(staged)
-    _, transform_rows, empty = stage_report(spark, "transform", transform_counts, ENTITIES)
-    if empty:
+    try:
+        staged = {}
+        for e in ENTITIES:
+            curated = CURATE[e](raws[e], extracted_at)
+            curated.write.mode("overwrite").parquet(f"{staging}/{e}")
+            staged[e] = read_snapshot(spark, f"{staging}/{e}", curated.schema)
+        transform_counts = count_tables(staged)
+        _, transform_rows, empty = stage_report(spark, "transform", transform_counts, ENTITIES)
+        if empty:
+            raise EmptyTableError(empty, extract_rows + transform_rows)
+        paths = {}
+        for e in ENTITIES:
+            paths[e] = curated_path(spark, e, lake_dir)
+            write_snapshot(staged[e], paths[e])
+    finally:
         remove_own_folder(spark, staging)
-        raise EmptyTableError(empty, extract_rows + transform_rows)
-    paths = {}
-    for e in ENTITIES:
-        paths[e] = curated_path(spark, e, lake_dir)
-        write_snapshot(staged[e], paths[e])
-    remove_own_folder(spark, staging)
     return extract_rows + transform_rows, paths
 
 
