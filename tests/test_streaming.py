@@ -107,3 +107,12 @@ def test_state_backed_tables_resume_after_restart(spark, odd_split, tmp_path):
         spark.read.parquet(f"{src}/slice={k:03d}").write.parquet(f"{staged}/slice={k:03d}")
     got = T.stream_daily_downloads(spark, tables, source=f"{staged}/slice=*", max_files_per_trigger=1)
     assert spark_rows(got) == spark_rows(D.daily_downloads_all_projects(spark, tables))
+
+
+def test_stream_with_no_input_yet_gives_an_empty_table(spark, data_root, tmp_path):
+    empty = tmp_path / "no_files_yet"
+    empty.mkdir()
+    got = T.stream_daily_downloads(spark, f"{data_root}/odd", source=str(empty))
+    assert got.columns == ["project", "date", "downloads"] and got.count() == 0
+    got = T.stream_curate_stars(spark, f"{data_root}/odd", source=str(empty))
+    assert "total_stars" in got.columns and got.count() == 0
