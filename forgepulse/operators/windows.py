@@ -4,8 +4,8 @@ A repository can hold a third of all rows, and one account (a bot) a large
 share of a repository's issues, so nothing here puts a whole repository or a
 whole account into one window partition:
 
-* ``running_number`` numbers rows per key in time order from per-(key, hour)
-  row numbers plus prefix sums of the hour counts.
+* ``running_number`` numbers rows per key in time order over a range
+  partition of the whole order key, so no key, hour or timestamp is one task.
 * ``flag_first`` finds each group's first row with a map-side-combined
   minimum and joins the winners back on a well-spread row hash.
 * ``rolling_rows`` / ``rolling_days`` run on aggregated daily series, whose
@@ -21,50 +21,59 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators.dedupe import row_hashes
 
-# Sorts before every real time; stands for a NULL time in a bucket key.
-_NULL_BUCKET = "0001-01-01 00:00:00"
-
-
-def time_bucket(ts: Column, unit: str = "hour") -> Column:
-    """Truncated time, with NULL times mapped to a bucket before all others."""
-    return F.coalesce(F.date_trunc(unit, ts), F.lit(_NULL_BUCKET).cast("timestamp"))
-
-
 def running_number(
     df: DataFrame,
     by: Sequence[str],
     time_col: str,
     ties: Sequence[str],
     out: str,
-    bucket_unit: str = "hour",
-    bucket_col: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Numbers each ``by`` group's rows 1..N by ascending ``time_col`` then ``ties``.
 
     NULL times and NULL tie values sort first. Rows equal on the time and
-    every tie column take consecutive numbers in an unspecified order.
-
-    Plan: row numbers inside (key, time bucket) partitions, plus an offset per
-    bucket that is the prefix sum of the earlier buckets' counts. The offset
-    table has one row per active (key, bucket), so its window is small even
-    for the hottest key, and it joins back on (key, bucket), which is how the
-    numbered rows are already partitioned. Pass ``bucket_col`` when the input
-    already carries a bucket column (for instance after repartitioning on it).
+    every tie column take consecutive numbers in an unspecified order; end
+    ``ties`` with a row hash for a total order, which makes the numbering a
+    function of the data alone.
+
+    Plan: rows are range-partitioned on the whole order key (group, time,
+    ties) into ``partitions`` tasks (default ``spark.sql.shuffle.partitions``)
+    and sorted inside each. The range bounds come from a sample, so a group,
+    an hour or even one timestamp holding a third of the rows is split over
+    as many tasks as its size needs. A row's number is its position in its
+    task's run of the group, plus the group's rows in earlier tasks. The
+    positioned rows are checkpointed (``spark.checkpoint.dir``, a shared
+    folder), so the runs table and the numbered rows come from one
+    evaluation. The runs table has one row per (task, group), at most
+    tasks + groups rows, so its window and the join back are small.
     """
     by = list(by)
-    work = df if bucket_col else df.withColumn("_bucket", time_bucket(F.col(time_col), bucket_unit))
-    b = bucket_col or "_bucket"
-    order = [F.asc_nulls_first(time_col)] + [F.asc_nulls_first(c) for c in ties]
-    local = F.row_number().over(Window.partitionBy(*by, b).orderBy(*order))
-    numbered = work.withColumn("_local", local)
-    counts = work.groupBy(*by, b).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, b, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    result = numbered.join(offsets, [*by, b]).withColumn(
-        out, (F.col("_offset") + F.col("_local")).cast("bigint")
+    order = [F.asc_nulls_first(c) for c in [*by, time_col, *ties]]
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    task = F.spark_partition_id().cast("bigint")
+    # The id holds the task in its upper 31 bits and the row's position in the task below.
+    position = F.monotonically_increasing_id() - F.shiftleft(task, 33)
+    # Positions depend on the sampled range bounds, so they are computed once
+    # and saved to the shared checkpoint folder; both branches below read the
+    # same saved rows, and a lost executor costs no renumbering.
+    placed = ranged.select("*", task.alias("_task"), position.alias("_pos")).checkpoint(eager=True)
+    runs = placed.groupBy("_task", *by).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*by).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    keys = [f"_run_key{i}" for i in range(len(by))]
+    runs = runs.select(
+        F.col("_task").alias("_run_task"),
+        *[F.col(c).alias(k) for c, k in zip(by, keys)],
+        "_start",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+    )
+    match = [F.col("_task") == F.col("_run_task")] + [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(by, keys)]
+    number = (F.col("_before") + F.col("_pos") - F.col("_start") + F.lit(1)).cast("bigint")
+    return (
+        placed.join(runs, match)
+        .withColumn(out, number)
+        .drop("_task", "_pos", "_run_task", "_start", "_before", *keys)
     )
-    drop = ["_local", "_offset"] + ([] if bucket_col else ["_bucket"])
-    return result.drop(*drop)
 
 
 def flag_first(

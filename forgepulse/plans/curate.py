@@ -4,12 +4,12 @@ Each curation makes the rows distinct on the repository and the edge columns
 (page and fetch time ignored), flattens the edge, derives flags and states,
 numbers the rows per repository in event-time order and stamps the run.
 
-Plan shape, chosen for a repository holding a third of the rows: rows are
-hash-partitioned once on (repo, event hour). The dedupe, the per-hour row
-numbers and the join with the per-hour offsets all reuse that partitioning,
-so the raw rows cross the network once. First-author flags come from a
-partial aggregate and join back on a row hash, so a bot account with a
-million issues never lands in one task.
+Plan shape, chosen for a repository, an hour or a single timestamp holding
+a third of the rows: the dedupe shuffles on the whole payload; numbering
+range-partitions the distinct rows on (repo, event time, ties, row hash),
+so sampled bounds split any hot group over many tasks. First-author flags
+come from a partial aggregate and join back on a row hash, so a bot account
+with a million issues never lands in one task.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from forgepulse.operators.shaping import (
     stamp_extraction,
     unpack,
 )
-from forgepulse.operators.windows import flag_first, running_number, time_bucket
+from forgepulse.operators.windows import flag_first, running_number
 from forgepulse.schemas import EDGE_COLUMNS
 
 DEFAULT_STAMP = "2026-12-01T00:00:00+00:00"
@@ -42,19 +42,15 @@ ORDER = {
     "watchers": ("node.updatedAt", "updated_at", ["id"], "total_t"),
 }
 
-_INTERNAL = ["_bucket", "_h1", "_h2"]
 
+def distinct_edges(raw: DataFrame, entity: str) -> DataFrame:
+    """``repo`` + edge columns, one row per distinct payload, with two row hashes.
 
-def distinct_edges(raw: DataFrame, entity: str, bucket_unit: str = "hour") -> DataFrame:
-    """``repo`` + edge columns, one row per distinct payload, with ``_bucket`` and row hashes.
-
-    Partitioned by (repo, ``_bucket``), the event-time bucket that the
-    numbering reuses.
+    The dedupe shuffles on the whole payload, so only copies of one edge meet
+    in a task, however many edges share a repository or a time.
     """
     cols = EDGE_COLUMNS[entity]
-    time_field = ORDER[entity][0]
-    keyed = raw.select("repo", *cols).withColumn("_bucket", time_bucket(F.col(time_field), bucket_unit))
-    deduped = keyed.repartition("repo", "_bucket").dropDuplicates(["repo", *cols, "_bucket"])
+    deduped = raw.select("repo", *cols).dropDuplicates(["repo", *cols])
     return deduped.select("*", *row_hashes("repo", *cols))
 
 
@@ -66,7 +62,7 @@ def _number(df: DataFrame, entity: str) -> DataFrame:
     and a recomputed task gives every row the number it had before.
     """
     _, time_col, ties, out = ORDER[entity]
-    return running_number(df, ["repo"], time_col, [*ties, "_h1", "_h2"], out, bucket_col="_bucket")
+    return running_number(df, ["repo"], time_col, [*ties, "_h1", "_h2"], out)
 
 
 def _finish(df: DataFrame, columns: list[str]) -> DataFrame:

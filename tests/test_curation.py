@@ -186,3 +186,22 @@ def test_tied_edits_get_the_same_numbers_however_the_input_is_split(spark):
     assert [n for _, n in sorted(first, key=lambda x: x[1])] == [1, 2, 3, 4, 5, 6]
     for parts in (3, 7):
         assert numbers(raw.repartition(parts)) == first
+
+
+def test_one_timestamp_holding_most_rows_is_numbered_across_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from forgepulse.operators.windows import running_number
+
+    t = dt.datetime(2026, 12, 1)
+    # Made-up rows: one repository's 5,000 rows share a single timestamp (like a placeholder
+    # update time), plus a few rows before and after it.
+    rows = [("a/b", t, f"u{k:05d}") for k in range(5000)]
+    rows += [("a/b", t - dt.timedelta(days=1), "early"), ("a/b", None, "no-time"), ("a/b", t + dt.timedelta(days=1), "late")]
+    df = spark.createDataFrame(rows, "repo STRING, ts TIMESTAMP, id STRING").repartition(5)
+    ranged = df.repartitionByRange(8, F.asc_nulls_first("repo"), F.asc_nulls_first("ts"), F.asc_nulls_first("id"))
+    sizes = [r[0] for r in ranged.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert len(sizes) > 4 and max(sizes) < 2500
+    got = {r.id: r.n for r in running_number(df, ["repo"], "ts", ["id"], "n").collect()}
+    assert got["no-time"] == 1 and got["early"] == 2 and got["late"] == 5003
+    assert [got[f"u{k:05d}"] for k in range(5000)] == list(range(3, 5003))
