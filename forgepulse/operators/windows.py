@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators.dedupe import row_hashes
 
+
 def running_number(
     df: DataFrame,
     by: Sequence[str],
