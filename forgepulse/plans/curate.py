@@ -85,11 +85,10 @@ def curate_issues(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFram
     df = stamp_extraction(distinct_edges(raw, "issues"), extracted_at)
     df = snake_case_columns(unpack(unpack(df, "node"), "author"))
     df = df.withColumn("is_closed", F.col("closed_at").isNotNull())
-    base = df
     df = _number(df, "issues")
     df = df.withColumn("state", issue_state(F.col("closed_at")))
     df = flag_first(
-        df, ["repo", "login"], ["created_at", "id"], [], "is_first_issue", hashes=("_h1", "_h2"), candidates=base
+        df, ["repo", "login"], ["created_at", "id"], [], "is_first_issue", hashes=("_h1", "_h2")
     )
     df = relocate(df, ["is_first_issue", "login", "created_at"])
     return _finish(df, [
@@ -108,11 +107,10 @@ def curate_pulls(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFrame
     df = snake_case_columns(unpack(unpack(df, "node"), "author"))
     df = df.withColumn("is_merged", F.col("merged_at").isNotNull())
     df = df.withColumn("is_closed", F.col("closed_at").isNotNull())
-    base = df
     df = _number(df, "pulls")
     df = df.withColumn("state", pull_state(F.col("merged_at"), F.col("closed_at")))
     df = flag_first(
-        df, ["repo", "login"], ["created_at", "id"], [], "is_first_pull", hashes=("_h1", "_h2"), candidates=base
+        df, ["repo", "login"], ["created_at", "id"], [], "is_first_pull", hashes=("_h1", "_h2")
     )
     return _finish(df, [
         "is_first_pull", "login", "created_at", "extracted_at", "repo", "title", "number", "id", "url",
