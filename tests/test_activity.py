@@ -159,3 +159,8 @@ def test_commit_authors_count_emails_exactly_once(spark):
     )
     got = {r.month: (r.commits, r.authors) for r in P.commit_authors_by_month(raw).collect()}
     assert got == {dt.date(2024, 5, 1): (3, 1), dt.date(2024, 6, 1): (1, 1)}
+
+
+def test_cumulative_stars_of_a_repository_without_stars_is_empty(spark, sf001):
+    df = J.cumulative_stars(spark, sf001, repo="nobody/nothing")
+    assert df.columns == ["starred_at", "total_stars"] and df.count() == 0
