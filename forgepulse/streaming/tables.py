@@ -51,7 +51,8 @@ def aggregate_state(spark: SparkSession, checkpoint: str, keys_ddl: str, values_
     The state holds one row per group key with the aggregation buffer, which
     for count, sum, min and max is the result itself. ``values_ddl`` names
     and types the buffer's fields in aggregate order (a struct cast is by
-    position). Reads the last committed batch's state; a query that has
+    position), so a buffer with another number of fields raises instead of
+    being misread. Reads the last committed batch's state; a query that has
     committed no batch yet gives an empty table. One streaming aggregation
     per checkpoint is expected.
     """
@@ -66,6 +67,13 @@ def aggregate_state(spark: SparkSession, checkpoint: str, keys_ddl: str, values_
     if len(ops) > 1:
         raise ValueError(f"{checkpoint} holds {len(ops)} aggregations; expected one")
     state = spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)
+    found = state.schema["value"].dataType.fieldNames()
+    expected = len(empty.columns) - len(spark.createDataFrame([], keys_ddl).columns)
+    if len(found) != expected:
+        raise ValueError(
+            f"state of {checkpoint} holds {found}, expected fields for {values_ddl}; "
+            "the aggregation or its buffer layout differs from this job's"
+        )
     values = F.col("value").cast(f"struct<{values_ddl}>").alias("_state_value")
     return state.select("key.*", values).select("*", "_state_value.*").select(*empty.columns)
 

@@ -116,3 +116,17 @@ def test_stream_with_no_input_yet_gives_an_empty_table(spark, data_root, tmp_pat
     assert got.columns == ["project", "date", "downloads"] and got.count() == 0
     got = T.stream_curate_stars(spark, f"{data_root}/odd", source=str(empty))
     assert "total_stars" in got.columns and got.count() == 0
+
+
+def test_state_reader_refuses_a_buffer_of_another_shape(spark, data_root, tmp_path):
+    from forgepulse import schemas
+    from forgepulse.streaming.tables import aggregate_state, read_stream, run_available, write_changes
+
+    stream = read_stream(spark, f"{data_root}/odd/downloads.parque[t]", schemas.DOWNLOADS_DDL)
+    counts = stream.groupBy("project").agg(F.count(F.lit(1)).alias("rows"))
+    ckpt = str(tmp_path / "ckpt")
+    run_available(counts.writeStream.outputMode("update").foreachBatch(write_changes(str(tmp_path / "changes"))), ckpt)
+    got = aggregate_state(spark, ckpt, "project STRING", "rows BIGINT")
+    assert spark_rows(got) == spark_rows(spark.read.parquet(f"{data_root}/odd/downloads.parquet").groupBy("project").count())
+    with pytest.raises(ValueError):
+        aggregate_state(spark, ckpt, "project STRING", "rows BIGINT, total BIGINT")
