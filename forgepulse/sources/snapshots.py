@@ -9,18 +9,27 @@ next version. Older versions stay for time travel.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+_VERSION_FOLDER = re.compile(r"/version=(\d+)/")
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
-    """The highest committed version, or None for a table not written yet."""
+    """The highest committed version, or None for a table not written yet.
+
+    Read from the folder names of the table's files (a listing), not from
+    their rows: an aggregate over the partition column would scan every row
+    of every version.
+    """
     try:
-        row = spark.read.parquet(path).agg(F.max("version").alias("v")).collect()[0]
+        files = spark.read.parquet(path).inputFiles()
     except AnalysisException:
         return None
-    return None if row["v"] is None else int(row["v"])
+    versions = [int(m.group(1)) for f in files if (m := _VERSION_FOLDER.search(f))]
+    return max(versions) if versions else None
 
 
 def read_version(spark: SparkSession, path: str, version: int, ddl: str) -> DataFrame:
