@@ -1,6 +1,6 @@
 """Command line: run any job by name on a cluster.
 
-    spark-submit --py-files forgepulse.zip -m forgepulse run_curation \\
+    spark-submit --py-files forgepulse.zip forgepulse/__main__.py run_curation \\
         --tables s3a://bucket/landed --param extracted_at=2026-12-01T00:00:00Z
     python -m forgepulse rolling_downloads_by_version --tables /data/landed \\
         --param project=dataloom --param style=major --out /data/reports/rolling
