@@ -98,11 +98,13 @@ class ReplayTransport:
     """Recorded responses of one listing, returned in page order, one per request."""
 
     def __init__(self, path: str, repo: str, entity: str):
-        import pyarrow.compute as pc
         import pyarrow.parquet as pq
 
-        table = pq.read_table(path, columns=["repo", "entity", "page", "status", "body"])
-        table = table.filter(pc.and_(pc.equal(table["repo"], repo), pc.equal(table["entity"], entity)))
+        # The filter is pushed into the read, so row groups of other listings are skipped.
+        table = pq.read_table(
+            path, columns=["repo", "entity", "page", "status", "body"],
+            filters=[("repo", "=", repo), ("entity", "=", entity)],
+        )
         rows = sorted(zip(table["page"].to_pylist(), table["status"].to_pylist(), table["body"].to_pylist()))
         self.responses = [(status, body) for _, status, body in rows]
 
