@@ -85,7 +85,6 @@ def flag_first(
     out: str,
     scope: Sequence[str] = ("repo",),
     hashes: tuple[str, str] | None = None,
-    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """Sets ``out`` true on exactly one row per ``group``, false elsewhere.
 
@@ -93,28 +92,22 @@ def flag_first(
     smallest hash of its ``payload`` (rows must be distinct payloads). NULL
     group values form one group. ``hashes`` names two precomputed row-hash
     columns (see ``dedupe.row_hashes``) to use instead of hashing ``payload``;
-    they are consumed. ``candidates``, when given, is the same set of rows
-    earlier in the plan (for instance before a numbering step); the winners
-    are computed from it, so that branch does not repeat the later steps. The
-    minimum is a partial aggregate, so a
-    group holding millions of rows costs one row per task before the
-    shuffle; the winners join back on ``scope`` plus the row hash, a key with
-    no hot values.
+    they are consumed. The minimum is a partial aggregate, so a group
+    holding millions of rows costs one row per task before the shuffle; the
+    winners join back on ``scope`` plus the row hash, a key with no hot
+    values.
     """
-    def with_hashes(frame: DataFrame) -> DataFrame:
-        if hashes:
-            return frame.withColumnRenamed(hashes[0], "_h1").withColumnRenamed(hashes[1], "_h2")
-        return frame.select("*", *row_hashes(*payload))
-
-    hashed = with_hashes(df)
-    source = hashed if candidates is None else with_hashes(candidates)
+    if hashes:
+        hashed = df.withColumnRenamed(hashes[0], "_h1").withColumnRenamed(hashes[1], "_h2")
+    else:
+        hashed = df.select("*", *row_hashes(*payload))
     keyed = F.struct(
         *[x for c in order for x in (F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(f"_v_{c}"))],
         F.col("_h1"),
         F.col("_h2"),
     )
     winners = (
-        source.groupBy(*group)
+        hashed.groupBy(*group)
         .agg(F.min(keyed).alias("_first"))
         .select(*[F.col(c) for c in scope if c in group], "_first._h1", "_first._h2")
         .withColumn("_is_first", F.lit(True))
