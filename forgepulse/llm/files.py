@@ -26,6 +26,6 @@ def committed(folder: str, name: str) -> Iterator[pa.NativeFile]:
     system, path = locate(folder)
     system.create_dir(path, recursive=True)
     temporary = f"{path}/.{name}.{uuid.uuid4().hex}"
-    with system.open_output_stream(temporary) as out:
+    with system.open_output_stream(temporary, compression=None) as out:
         yield out
     system.move(temporary, f"{path}/{name}")
