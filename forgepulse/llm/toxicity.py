@@ -1,10 +1,11 @@
 """Scores texts for toxicity with two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
-Both models give each word a probability after the word before it. What a model
-has seen too rarely to trust is discounted, and the mass goes to how many
-different words a word follows: first within the class, then over both classes
-together. So a rare expression is about as likely in either model, and only
-frequent differences count.
+Both models spell a word from its start, a few bytes at a time, and give each
+step a probability after the beginning so far. So they know whole insults as well
+as stems with many endings. What a model has seen too rarely to trust is
+discounted, and the mass goes to a distribution that both models share: how many
+different beginnings continue that way in any text. A rare expression is thus
+about as likely in either model, and only frequent differences count.
 
 A text's features are its log-likelihood ratio per word, over the whole text
 and over its most toxic stretches. A logistic curve turns them into a score.
@@ -23,12 +24,12 @@ from pyspark.sql import functions as F
 from forgepulse.llm import bytesops as B
 from forgepulse.llm.tables import join_slim, read, save
 
-#: Words and word pairs are counted in this many cells (powers of two), which bounds the models' size at any scale.
-WORD_BITS, PAIR_BITS = 20, 21
-#: Counts up to this are left to the shared backoff.
-DISCOUNT = 3.0
-#: Words counted less often than this over all texts share one cell as the word before.
-FREQUENT = 4
+#: Bytes from the start of a word at which the models take a step.
+STEPS = (1, 2, 3, 4, 5, 6, 8)
+#: Beginnings are counted in this many cells (a power of two), which bounds the models' size at any scale.
+CELL_BITS = 22
+#: What is taken off every count and left to the shared distribution.
+DISCOUNT = 2.0
 #: Lengths in words of the stretches that are judged besides the whole text.
 STRETCHES = (1, 3, 12)
 #: At most about this many labelled texts fit the logistic curve.
@@ -40,62 +41,76 @@ def fold(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5
 
 
-def _cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _beginnings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each word after each step (0 once the word is over), and where each text's words start."""
     data, starts = B.flat(texts)
     data = B.LOWER[data]
     first, end, of_doc = B.words(data, starts, B.ALPHANUMERIC)
-    return (B.SpanHasher(data)(first, end) >> np.uint64(64 - WORD_BITS)).astype(np.int64), of_doc
+    spans = B.SpanHasher(data)
+    cells = np.zeros((len(STEPS), len(first)), np.int64)
+    before = 0
+    for k, step in enumerate(STEPS):
+        open_ = end - first >= before
+        over = end - first < step
+        cell = B.mix(spans(first, np.minimum(first + step, end)) + np.where(over, np.uint64(1), np.uint64(2 * k + 2)))
+        cells[k] = np.where(open_, np.maximum((cell >> np.uint64(64 - CELL_BITS)).astype(np.int64), 1), 0)
+        before = step
+    return cells, of_doc
 
 
-def _before(cells: np.ndarray, of_doc: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The cell of the word before each word; 0 for rare words and at the start of a text."""
-    before = np.zeros(len(cells), np.int64)
-    before[1:] = np.where(frequent[cells[:-1]], cells[:-1], 0)
-    before[of_doc[:-1][np.diff(of_doc) > 0]] = 0
-    return before
-
-
-def _count(texts: DataFrame, frequent: np.ndarray | None) -> DataFrame:
-    """Counts by class of words, or of pairs of words once it is known which words are frequent."""
+def _count(texts: DataFrame) -> DataFrame:
+    """How often each cell follows its parent cell in either class, for all rows of ``texts`` (``text``, ``toxic``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in B.slices(batch, "text", 4 * B.SLICE_BYTES):
-                cells, of_doc = _cells(part["text"])
-                key = cells if frequent is None else _before(cells, of_doc, frequent) << WORD_BITS | cells
+                cells, of_doc = _beginnings(part["text"])
                 toxic = np.repeat(part["toxic"].to_numpy(zero_copy_only=False).astype(np.int64), np.diff(of_doc))
-                keys, n = np.unique(key << 1 | toxic, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys >> 1), pa.array(np.where(keys & 1, 0, n)), pa.array(np.where(keys & 1, n, 0))], names=["key", "ordinary", "toxic"])
+                parent = np.zeros(len(toxic), np.int64)
+                for level, cell in enumerate(cells):
+                    used = cell > 0
+                    keys, n = np.unique((cell << CELL_BITS | parent)[used] << 1 | toxic[used], return_counts=True)
+                    yield pa.RecordBatch.from_pydict({
+                        "level": pa.array(np.full(len(keys), level, np.int32)), "key": keys >> 1,
+                        "ordinary": np.where(keys & 1, 0, n), "toxic": np.where(keys & 1, n, 0),
+                    })
+                    parent = cell
 
-    counted = texts.mapInArrow(count, "key long, ordinary long, toxic long")
-    return counted.groupBy("key").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    counted = texts.mapInArrow(count, "level int, key long, ordinary long, toxic long")
+    return counted.groupBy("level", "key").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
 class Models:
-    """Both models' tables: ``[class, cell]``, class 1 being the toxic one."""
-
-    def __init__(self, frequent: np.ndarray, pairs: np.ndarray, before: np.ndarray, discounted: np.ndarray, follows: np.ndarray):
-        self.frequent = frequent
-        self.pairs, self.before = pairs, before
-        self.backoff = np.where(before > 0, discounted / np.maximum(before, 1), 1).astype(np.float32)
-        total = np.maximum(follows.sum(axis=1, keepdims=True), 1)
-        shared = (follows.sum(axis=0) + 1) / (follows.sum() + follows.shape[1])
-        rest = np.minimum(follows, DISCOUNT).sum(axis=1, keepdims=True) / total
-        self.word = (np.maximum(follows - DISCOUNT, 0) / total + np.maximum(rest, 1e-3) * shared).astype(np.float32)
-
-    def ratios(self, cells: np.ndarray, of_doc: np.ndarray) -> np.ndarray:
-        """For each word the log of its toxic over its ordinary probability."""
-        before = _before(cells, of_doc, self.frequent)
-        pair = _pair_cell(before << WORD_BITS | cells)
-        likely = [
-            self.pairs[c, pair] / np.maximum(self.before[c, before], 1) + np.maximum(self.backoff[c, before], 1e-3) * self.word[c, cells] for c in (0, 1)
-        ]
-        return np.log(likely[1]) - np.log(likely[0])
+    """Log of the toxic over the ordinary probability of each step, for known steps and for new ones after a known beginning."""
+
+    def __init__(self, level: np.ndarray, cell: np.ndarray, parent: np.ndarray, counts: np.ndarray):
+        size = 1 << CELL_BITS
+        of_parent, left, kinds = np.zeros((2, size)), np.zeros((2, size)), np.ones(size)
+        for c in (0, 1):
+            np.add.at(of_parent[c], parent, counts[c])
+            np.add.at(left[c], parent, np.minimum(counts[c], DISCOUNT))
+        for k in range(len(STEPS) - 1, -1, -1):
+            here = level == k
+            np.add.at(kinds, parent[here], kinds[cell[here]])
+        backoff = np.where(of_parent > 0, left / np.maximum(of_parent, 1), 1)
+        shared = kinds[cell] / kinds[parent]
+        likely = np.maximum(counts - DISCOUNT, 0) / np.maximum(of_parent[:, parent], 1) + backoff[:, parent] * shared
+        self.new = np.log(backoff[1] / backoff[0]).astype(np.float32)
+        self.known = np.full(size, np.nan, np.float32)
+        self.known[cell] = np.log(likely[1] / likely[0])
+
+    def ratios(self, cells: np.ndarray) -> np.ndarray:
+        total, parent = np.zeros(cells.shape[1]), np.zeros(cells.shape[1], np.int64)
+        for cell in cells:
+            step = self.known[cell]
+            total += np.where(cell > 0, np.where(np.isnan(step), self.new[parent], step), 0)
+            parent = cell
+        return total
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        cells, of_doc = _cells(texts)
+        cells, of_doc = _beginnings(texts)
         out = np.zeros((len(texts), len(STRETCHES) + 2))
-        total = np.concatenate([[0], np.cumsum(self.ratios(cells, of_doc), dtype=np.float64)])
+        total = np.concatenate([[0], np.cumsum(self.ratios(cells))])
         for k, (a, b) in enumerate(zip(of_doc[:-1], of_doc[1:])):
             if b > a:
                 whole = (total[b] - total[a]) / (b - a)
@@ -103,43 +118,12 @@ class Models:
         return out
 
 
-def _pair_cell(key: np.ndarray) -> np.ndarray:
-    return (B.mix(key.astype(np.uint64)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-
-
-def _dense(rows: DataFrame, size: int) -> np.ndarray:
-    """Columns ``ordinary`` and ``toxic`` by ``cell``: at most ``size`` rows come to the driver."""
-    table = rows.select("cell", F.col("ordinary").cast("float"), F.col("toxic").cast("float")).toArrow()
-    out = np.zeros((2, size), np.float32)
-    out[:, table["cell"].to_numpy()] = table["ordinary"].to_numpy(), table["toxic"].to_numpy()
-    return out
-
-
-def _sums(rows: DataFrame, cell: Column, value) -> DataFrame:
-    return rows.groupBy(cell.alias("cell")).agg(*(F.sum(value(F.col(c))).alias(c) for c in ("ordinary", "toxic")))
-
-
 def train(texts: DataFrame) -> Models:
-    """Counts all rows of ``texts`` (``text``, ``toxic`` 0 or 1)."""
-    words = _count(texts, None).where(F.col("ordinary") + F.col("toxic") >= FREQUENT).select("key").toArrow()["key"].to_numpy()
-    frequent = np.zeros(1 << WORD_BITS, bool)
-    frequent[words] = True
-    pairs = save(_count(texts, frequent), "word-pairs")
-    before, word = F.shiftright("key", WORD_BITS), F.col("key").bitwiseAND((1 << WORD_BITS) - 1)
-    same = lambda c: c
-    trusted = pairs.where((F.col("ordinary") > DISCOUNT) | (F.col("toxic") > DISCOUNT)).mapInArrow(_to_pair_cells, "cell long, ordinary long, toxic long")
-    return Models(
-        frequent,
-        _dense(_sums(trusted, F.col("cell"), lambda c: F.greatest(c - DISCOUNT, F.lit(0.0))), 1 << PAIR_BITS),
-        _dense(_sums(pairs, before, same), 1 << WORD_BITS),
-        _dense(_sums(pairs, before, lambda c: F.least(c, F.lit(DISCOUNT))), 1 << WORD_BITS),
-        _dense(_sums(pairs, word, lambda c: (c > 0).cast("int")), 1 << WORD_BITS),
-    )
-
-
-def _to_pair_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array(_pair_cell(batch["key"].to_numpy())), batch["ordinary"], batch["toxic"]], names=["cell", "ordinary", "toxic"])
+    """Counts all rows of ``texts``; the driver gets the sums, a few per cell at most."""
+    table = _count(texts).toArrow()
+    key = table["key"].to_numpy()
+    counts = np.stack([table[c].to_numpy().astype(np.float64) for c in ("ordinary", "toxic")])
+    return Models(table["level"].to_numpy(), key >> CELL_BITS, key & ((1 << CELL_BITS) - 1), counts)
 
 
 class Curve:
