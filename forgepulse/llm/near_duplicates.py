@@ -132,7 +132,7 @@ def _tree_join(texts: DataFrame, size: int, percent: int) -> DataFrame:
 def _links(docs: DataFrame, placed: DataFrame, size: int, percent: int) -> DataFrame:
     """Fetches the texts of sets placed in tasks (at, set_id, task) and joins each task's sets."""
     wanted = save(placed.groupBy("at", "set_id").agg(F.collect_set("task").alias("tasks")), "wanted")
-    texts = join_slim(docs.select("at", "text"), wanted, "at").select(F.explode("tasks").alias("task"), "set_id", "text")
+    texts = join_slim(docs.select("at", "text"), wanted, "at", weight=F.size("tasks")).select(F.explode("tasks").alias("task"), "set_id", "text")
     return save(_tree_join(texts, size, percent), "links")
 
 

@@ -10,9 +10,10 @@ is merge-joined with every index the family already has; two indexes of equal
 size merge into one of twice the size. So a document is rewritten only a
 logarithmic number of times however many batches follow.
 
-Suffixes found twice are then compared over their whole surroundings, first as
-one piece and, where those differ, string by string. The result is exact to
-the byte (two different strings count as equal with a chance of 2**-64).
+Suffixes found twice are then compared over their whole surroundings: as one
+piece, where those differ in blocks of a few strings, and where blocks share
+their core and still differ string by string. The result is exact to the byte
+(two different strings count as equal with a chance of 2**-64).
 """
 
 from __future__ import annotations
@@ -29,10 +30,13 @@ from forgepulse.llm import bytesops as B
 from forgepulse.llm.tables import join_slim, read, save
 
 MIN_BYTES = 200
-GRAM = 16
+GRAM = 48
 BATCHES = 4
+#: Neighbouring strings compared as one, ever fewer.
+BLOCKS = (8, 1)
 #: Low bits that hold a position while the smallest hash of a window is sought.
 _PLACE = np.uint64((1 << 28) - 1)
+PLACE = "place int, first int, last int"
 
 
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -49,14 +53,14 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def chosen_suffixes(texts: pa.Array, min_bytes: int) -> dict[str, np.ndarray]:
     """The indexed suffixes of a few texts.
 
-    ``doc`` is the text, ``first`` to ``last`` are the starts of the strings
-    that the suffix stands for, ``suffix`` is the hash it is sorted by and
-    ``context`` the hash of everything those strings cover.
+    ``doc`` is the text, ``place`` the suffix's start, ``first`` to ``last`` are the
+    starts of the strings it stands for, ``suffix`` is the hash it is sorted by
+    and ``context`` the hash of everything those strings cover.
     """
     data, starts = B.flat(texts)
     none = np.zeros(0, np.int64)
     if len(data) < min_bytes:
-        return dict.fromkeys(("doc", "first", "last", "suffix", "context"), none)
+        return dict.fromkeys(("doc", "place", "first", "last", "suffix", "context"), none)
     spans = B.SpanHasher(data)
     at = np.arange(len(data) - GRAM + 1)
     grams = spans(at, at + GRAM)
@@ -64,13 +68,13 @@ def chosen_suffixes(texts: pa.Array, min_bytes: int) -> dict[str, np.ndarray]:
     room = np.repeat(starts[1:], np.diff(starts))[: len(least)] - np.arange(len(least)) >= min_bytes
     start = np.flatnonzero(room)
     if not len(start):
-        return dict.fromkeys(("doc", "first", "last", "suffix", "context"), none)
+        return dict.fromkeys(("doc", "place", "first", "last", "suffix", "context"), none)
     owner = (least[start] & _PLACE).astype(np.int64)
     doc = np.searchsorted(starts, start, "right") - 1
     new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (doc[1:] != doc[:-1])]))
     first, last, doc = start[new], start[np.concatenate([new[1:] - 1, [len(start) - 1]])], doc[new]
     return {
-        "doc": doc, "first": first - starts[doc], "last": last - starts[doc],
+        "doc": doc, "place": owner[new] - starts[doc], "first": first - starts[doc], "last": last - starts[doc],
         "suffix": grams[owner[new]].view(np.int64), "context": spans(first, last + min_bytes).view(np.int64),
     }
 
@@ -81,9 +85,9 @@ def _index(docs: DataFrame, min_bytes: int) -> DataFrame:
             for part in B.slices(batch, "text"):
                 found = chosen_suffixes(part["text"], min_bytes)
                 at = part["at"].to_numpy(zero_copy_only=False)[found.pop("doc").astype(np.int64)]
-                yield pa.RecordBatch.from_pydict({"at": at} | {k: pa.array(v.astype(np.int32 if k in ("first", "last") else np.int64)) for k, v in found.items()})
+                yield pa.RecordBatch.from_pydict({"at": at} | {k: pa.array(v.astype(np.int32 if k in ("place", "first", "last") else np.int64)) for k, v in found.items()})
 
-    return docs.mapInArrow(choose, "at long, first int, last int, suffix long, context long")
+    return docs.mapInArrow(choose, f"at long, {PLACE}, suffix long, context long")
 
 
 def _repeated_suffixes(entries: DataFrame, batches: int) -> DataFrame:
@@ -104,45 +108,44 @@ def _repeated_suffixes(entries: DataFrame, batches: int) -> DataFrame:
     return save(every.distinct(), "repeated-suffixes")
 
 
-def _repeated_strings(docs: DataFrame, places: DataFrame, min_bytes: int) -> DataFrame:
-    """Starts of the strings within ``places`` (at, first, last) that occur at another of them too."""
+def _blocks(docs: DataFrame, places: DataFrame, min_bytes: int, size: int) -> DataFrame:
+    """Cuts ``places`` into blocks of up to ``size`` strings, counted from the suffix so that equal strings share a block.
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``suffix`` is now the hash of what all strings of a full block have in common.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in B.slices(batch, "text", B.SLICE_BYTES // 8):
+            for part in B.slices(batch, "text", B.SLICE_BYTES // 4):
                 data, starts = B.flat(part["text"])
                 rows = part["places"]
-                each = np.diff(rows.offsets.to_numpy())
-                inner = rows.flatten()
-                first, last = (inner.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("first", "last"))
-                n = last - first + 1
-                row = np.repeat(np.repeat(np.arange(len(each)), each), n)
-                start = np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                begin = starts[row] + start
+                row = np.repeat(np.arange(len(rows)), np.diff(rows.offsets.to_numpy()))
+                place, first, last = (rows.flatten().field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("place", "first", "last"))
+                nearest = (place - last) // size
+                n = (place - first) // size - nearest + 1
+                block = np.repeat(nearest, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                row, place, first, last = (np.repeat(x, n) for x in (row, place, first, last))
+                end = place - block * size
+                first, last, base = np.maximum(first, end - size + 1), np.minimum(last, end), starts[row]
+                spans = B.SpanHasher(data)
+                core = spans(base + end, base + end - size + 1 + min_bytes) + block.astype(np.uint64)
                 yield pa.RecordBatch.from_pydict({
-                    "string": B.SpanHasher(data)(begin, begin + min_bytes).view(np.int64),
-                    "at": part["at"].to_numpy(zero_copy_only=False)[row], "start": start.astype(np.int32),
+                    "at": part["at"].to_numpy(zero_copy_only=False)[row], "place": place.astype(np.int32), "first": first.astype(np.int32),
+                    "last": last.astype(np.int32), "suffix": core.view(np.int64), "context": spans(base + first, base + last + min_bytes).view(np.int64),
                 })
 
-    def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by string: those equal to a neighbour pass."""
-        held, known = None, False
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches(([held] if held else []) + [batch]).combine_chunks()
-            string = table["string"].to_numpy()
-            same = string[1:] == string[:-1]
-            passes = np.concatenate([[known], same]) | np.concatenate([same, [False]]) if held else np.concatenate([[False], same]) | np.concatenate([same, [False]])
-            known = bool(passes[-1])
-            held = table.slice(len(table) - 1).to_batches()[0]
-            yield from table.slice(0, len(table) - 1).filter(pa.array(passes[:-1])).select(["at", "start"]).to_batches()
-        if held and known:
-            yield held.select(["at", "start"])
-
-    wanted = save(places.groupBy("at").agg(F.collect_set(F.struct("first", "last")).alias("places")), "places")
-    found = join_slim(docs, wanted, "at").select("text", "at", "places").mapInArrow(strings, "string long, at long, start int")
-    return found.repartition("string").sortWithinPartitions("string").mapInArrow(again, "at long, start int")
+    wanted = save(places.groupBy("at").agg(F.collect_set(F.struct("place", "first", "last")).alias("places")), "places")
+    found = join_slim(docs, wanted, "at", weight=F.size("places")).select("text", "at", "places")
+    return save(found.mapInArrow(cut, f"at long, {PLACE}, suffix long, context long"), "blocks")
+
+
+def _compare(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Entries whose whole context occurs twice, and one of each context that shares its suffix with another."""
+    one = F.min(F.struct("at", "place", "first", "last"))
+    contexts = save(entries.groupBy("suffix", "context").agg(F.count("*").alias("n"), one.alias("one")), "contexts")
+    same = entries.join(contexts.where("n > 1").select("suffix", "context"), ["suffix", "context"], "left_semi")
+    differing = contexts.groupBy("suffix").agg(F.count("*").alias("contexts")).where("contexts > 1")
+    return same.select("at", "first", "last"), contexts.join(differing, "suffix", "left_semi").select("one.*")
 
 
 def _cut(docs: DataFrame, min_bytes: int, whole_characters: bool) -> DataFrame:
@@ -195,15 +198,12 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATC
     texts = docs.select("at", "text").where(F.octet_length("text") >= min_bytes)
     entries = save(_index(texts, min_bytes).withColumn("batch", F.pmod("at", F.lit(batches))), "suffixes")
     entries = save(join_slim(entries.drop("batch"), _repeated_suffixes(entries, batches), "suffix"), "repeated-entries")
-    one = F.min(F.struct("at", "first", "last"))
-    contexts = save(entries.groupBy("suffix", "context").agg(F.count("*").alias("n"), one.alias("one")), "contexts")
-    whole = entries.join(contexts.where("n > 1").select("suffix", "context"), ["suffix", "context"], "left_semi")
-    differing = contexts.groupBy("suffix").agg(F.count("*").alias("contexts")).where("contexts > 1")
-    places = contexts.join(differing, "suffix", "left_semi").select("one.*")
-    single = _repeated_strings(texts, places, min_bytes)
-    gone = whole.select("at", "first", "last").unionAll(single.select("at", "start", F.col("start").alias("last"))).distinct()
-    gone = save(gone.groupBy("at").agg(F.collect_list(F.struct("first", "last")).alias("places")), "removed-places")
-    return _cut(join_slim(docs, gone, "at", "left").select("row", "text", "places"), min_bytes, whole_characters)
+    gone, places = _compare(entries)
+    for size in BLOCKS:
+        more, places = _compare(_blocks(texts, places, min_bytes, size))
+        gone = gone.unionAll(more)
+    gone = save(gone.groupBy("at").agg(F.collect_set(F.struct("first", "last")).alias("places")), "removed-places")
+    return _cut(join_slim(docs, gone, "at", "left", F.size("places")).select("row", "text", "places"), min_bytes, whole_characters)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

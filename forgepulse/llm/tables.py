@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.session import fresh_work_folder
 
 #: A join side of at most this many slim rows (a few numbers each) is copied to every executor.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,12 +27,14 @@ def save(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def join_slim(wide: DataFrame, slim: DataFrame, on: list[str] | str, how: str = "inner") -> DataFrame:
+def join_slim(wide: DataFrame, slim: DataFrame, on: list[str] | str, how: str = "inner", weight: Column | None = None) -> DataFrame:
     """Joins a saved table of slim rows to one with texts.
 
-    The slim side is broadcast only after counting it (at most
-    ``BROADCAST_ROWS``); beyond that both sides are shuffled.
+    The slim side is broadcast only after adding it up: at most
+    ``BROADCAST_ROWS`` rows, or as many list entries where ``weight`` counts
+    them. Beyond that both sides are shuffled.
     """
-    if slim.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+    total = slim.agg(F.sum(F.lit(1) if weight is None else 1 + weight)).first()[0] or 0
+    if total <= BROADCAST_ROWS:
         slim = F.broadcast(slim)
     return wide.join(slim, on, how)
