@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from forgepulse.llm import bytesops as B
-from forgepulse.llm.tables import join_slim, read, save
+from forgepulse.llm.tables import Scratch, join_slim, read, save
 
 MIN_BYTES = 200
 GRAM = 48
@@ -90,12 +90,12 @@ def _index(docs: DataFrame, min_bytes: int) -> DataFrame:
     return docs.mapInArrow(choose, f"at long, {PLACE}, suffix long, context long")
 
 
-def _repeated_suffixes(entries: DataFrame, batches: int) -> DataFrame:
+def _repeated_suffixes(entries: DataFrame, batches: int, scratch: Scratch) -> DataFrame:
     """Suffixes that occur at two places at least, found batch by batch against the family of indexes."""
     found, family = [], []
     for k in range(batches):
         index = entries.where(F.col("batch") == k).groupBy("suffix").agg((F.count("*") > 1).alias("again"))
-        index = save(index.sortWithinPartitions("suffix"), "suffix-index")
+        index = scratch.save(index.sortWithinPartitions("suffix"), "suffix-index")
         found.append(index.where("again").select("suffix"))
         found += [index.join(older, "suffix").select("suffix") for _, older in family]
         family.append((1, index.select("suffix")))
@@ -105,10 +105,10 @@ def _repeated_suffixes(entries: DataFrame, batches: int) -> DataFrame:
     every = found[0]
     for more in found[1:]:
         every = every.unionAll(more)
-    return save(every.distinct(), "repeated-suffixes")
+    return scratch.save(every.distinct(), "repeated-suffixes")
 
 
-def _blocks(docs: DataFrame, places: DataFrame, min_bytes: int, size: int) -> DataFrame:
+def _blocks(docs: DataFrame, places: DataFrame, min_bytes: int, size: int, scratch: Scratch) -> DataFrame:
     """Cuts ``places`` into blocks of up to ``size`` strings, counted from the suffix so that equal strings share a block.
 
     ``suffix`` is now the hash of what all strings of a full block have in common.
@@ -134,18 +134,24 @@ def _blocks(docs: DataFrame, places: DataFrame, min_bytes: int, size: int) -> Da
                     "last": last.astype(np.int32), "suffix": core.view(np.int64), "context": spans(base + first, base + last + min_bytes).view(np.int64),
                 })
 
-    wanted = save(places.groupBy("at").agg(F.collect_set(F.struct("place", "first", "last")).alias("places")), "places")
-    found = join_slim(docs, wanted, "at", weight=F.size("places")).select("text", "at", "places")
-    return save(found.mapInArrow(cut, f"at long, {PLACE}, suffix long, context long"), "blocks")
+    found = join_slim(docs, places, "at", weight=F.size("places")).select("text", "at", "places")
+    return scratch.save(found.mapInArrow(cut, f"at long, {PLACE}, suffix long, context long"), "blocks")
 
 
-def _compare(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Entries whose whole context occurs twice, and one of each context that shares its suffix with another."""
+def _compare(entries: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Places whose whole context occurs twice, and by text one place of each context that shares its suffix with another.
+
+    ``entries`` is deleted afterwards.
+    """
     one = F.min(F.struct("at", "place", "first", "last"))
-    contexts = save(entries.groupBy("suffix", "context").agg(F.count("*").alias("n"), one.alias("one")), "contexts")
+    contexts = scratch.save(entries.groupBy("suffix", "context").agg(F.count("*").alias("n"), one.alias("one")), "contexts")
     same = entries.join(contexts.where("n > 1").select("suffix", "context"), ["suffix", "context"], "left_semi")
+    same = save(same.select("at", "first", "last"), "removed-places")
     differing = contexts.groupBy("suffix").agg(F.count("*").alias("contexts")).where("contexts > 1")
-    return same.select("at", "first", "last"), contexts.join(differing, "suffix", "left_semi").select("one.*")
+    places = contexts.join(differing, "suffix", "left_semi").select("one.*")
+    places = save(places.groupBy("at").agg(F.collect_set(F.struct("place", "first", "last")).alias("places")), "places")
+    scratch.drop(entries, contexts)
+    return same, places
 
 
 def _cut(docs: DataFrame, min_bytes: int, whole_characters: bool) -> DataFrame:
@@ -196,11 +202,13 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATC
     """
     docs = docs.select(F.struct("*").alias("row"), "text", F.xxhash64(F.struct("*")).alias("at"))
     texts = docs.select("at", "text").where(F.octet_length("text") >= min_bytes)
-    entries = save(_index(texts, min_bytes).withColumn("batch", F.pmod("at", F.lit(batches))), "suffixes")
-    entries = save(join_slim(entries.drop("batch"), _repeated_suffixes(entries, batches), "suffix"), "repeated-entries")
-    gone, places = _compare(entries)
+    scratch = Scratch(docs.sparkSession)
+    suffixes = scratch.save(_index(texts, min_bytes).withColumn("batch", F.pmod("at", F.lit(batches))), "suffixes")
+    entries = scratch.save(join_slim(suffixes.drop("batch"), _repeated_suffixes(suffixes, batches, scratch), "suffix"), "repeated-entries")
+    scratch.drop(*(table for table, _ in list(scratch.folders.values()) if table is not entries))
+    gone, places = _compare(entries, scratch)
     for size in BLOCKS:
-        more, places = _compare(_blocks(texts, places, min_bytes, size))
+        more, places = _compare(_blocks(texts, places, min_bytes, size, scratch), scratch)
         gone = gone.unionAll(more)
     gone = save(gone.groupBy("at").agg(F.collect_set(F.struct("first", "last")).alias("places")), "removed-places")
     return _cut(join_slim(docs, gone, "at", "left", F.size("places")).select("row", "text", "places"), min_bytes, whole_characters)

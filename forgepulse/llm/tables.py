@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.session import fresh_work_folder
+from forgepulse.session import fresh_work_folder, remove_own_folder
 
 #: A join side of at most this many slim rows (a few numbers each) is copied to every executor.
 BROADCAST_ROWS = 500_000
@@ -27,6 +27,26 @@ def save(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Saved tables of one run that are deleted as soon as later ones replace them."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: dict[int, tuple[DataFrame, str]] = {}
+
+    def save(self, df: DataFrame, purpose: str) -> DataFrame:
+        path = fresh_work_folder(self.spark, purpose)
+        df.write.parquet(path)
+        saved = self.spark.read.schema(df.schema).parquet(path)
+        self.folders[id(saved)] = saved, path
+        return saved
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Deletes what ``save`` wrote for ``tables``; nothing may read them any more."""
+        for table in tables:
+            remove_own_folder(self.spark, self.folders.pop(id(table))[1])
+
+
 def join_slim(wide: DataFrame, slim: DataFrame, on: list[str] | str, how: str = "inner", weight: Column | None = None) -> DataFrame:
     """Joins a saved table of slim rows to one with texts.
 
