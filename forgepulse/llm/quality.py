@@ -97,9 +97,8 @@ def _repeats_itself(text: Column) -> Column:
     return let(words(text), lambda w: 100 * repeated_words(w) > MAX_REPEATED_PERCENT * F.size(w))
 
 
-RULES = (
-    Rule("few words", _few_words),
-    Rule("repeated passages", _repeats_itself),
+BASE_RULES = (Rule("few words", _few_words), Rule("repeated passages", _repeats_itself))
+RULES = BASE_RULES + (
     Rule("markup or filler", lambda text: 10 * symbols(text) > F.size(words(text))),
     Rule("repeated lines", lambda text: let(lines(text), lambda x: 10 * (F.size(x) - F.size(F.array_distinct(x))) > 3 * F.size(x))),
     Rule("odd word length", lambda text: let(F.size(words(text)), lambda n: (word_chars(text) < 2 * n) | (word_chars(text) > 15 * n))),
@@ -137,12 +136,15 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measures of every document and whether the cascade keeps it."""
+    """Measures of every document and whether it is kept.
+
+    The base rules are read off the measures; the cascade runs the others.
+    """
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     measured = docs.select("doc_id", "text", words(F.col("text")).alias("words")).select(
         "doc_id", F.size("words").cast("long").alias("n_words"), word_chars(F.col("text")).alias("word_chars"),
         symbols(F.col("text")).alias("n_symbols"), repeated_lines(F.col("text")).alias("n_dup_lines"),
-        repeated_words(F.col("words")).alias("n_repeat_words"), first_failed_rule(docs).alias("failed_rule"),
+        repeated_words(F.col("words")).alias("n_repeat_words"), first_failed_rule(docs, RULES[len(BASE_RULES) :]).alias("failed_rule"),
     )
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return measured.withColumn("base_failed", base_failed).withColumn("kept", ~base_failed & F.col("failed_rule").isNull()).drop("failed_rule")
