@@ -15,7 +15,7 @@ from forgepulse.plans.curate import CURATE, DEFAULT_STAMP
 from forgepulse.schemas import EDGE_COLUMNS, ENTITIES
 from forgepulse.session import fresh_work_folder, lake_root, remove_own_folder, use_utc
 from forgepulse.sources.lake import read_snapshot, write_snapshot
-from forgepulse.sources.tables import read_raw
+from forgepulse.sources.tables import check_raw_schema, read_raw
 
 
 def curated_path(spark: SparkSession, entity: str, lake_dir: str | None = None) -> str:
@@ -63,6 +63,8 @@ def curate_watchers(spark, tables_dir, extracted_at=DEFAULT_STAMP, lake_dir=None
 
 def _raws(spark, tables_dir):
     use_utc(spark)
+    for e in ENTITIES:
+        check_raw_schema(spark, tables_dir, e)
     return {e: read_raw(spark, tables_dir, e) for e in ENTITIES}
 
 
@@ -167,7 +169,7 @@ def resume_curation(spark: SparkSession, tables_dir: str, extracted_at: str = DE
     _, paths = _curate_all(spark, tables_dir, extracted_at, lake_dir)
     parts = []
     for e in ENTITIES:
-        table = spark.read.parquet(paths[e])
+        table = spark.read.schema("extracted_at STRING").parquet(paths[e])
         parts.append(
             table.agg(
                 F.count_distinct("extracted_at").cast("bigint").alias("stamps"),

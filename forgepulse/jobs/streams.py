@@ -162,9 +162,8 @@ def stream_land_api_pages(spark: SparkSession, tables_dir: str, source: str | No
     Two file-sink queries share the source, one for edges and one for
     quarantined responses; each file sink commits through its own log, so a
     restart never lands an edge twice. Each batch's edges are clustered on
-    (repo, entity) first, so a batch writes one file per folder; a batch is
-    bounded by ``max_files_per_trigger``, so even the hot repository's share
-    of one batch stays bounded.
+    (repo, entity) and one of 16 parts of the responses, so a batch writes few
+    files per folder and a hot repository is spread over several tasks.
     """
     use_utc(spark)
     ckpt, out = _places(spark, "land_api_pages", tables_dir, source)
@@ -172,7 +171,7 @@ def stream_land_api_pages(spark: SparkSession, tables_dir: str, source: str | No
     parsed = api.parse_responses(read_stream(spark, path, schemas.API_RESPONSES_DDL, max_files_per_trigger))
     edges = api.unwrap_edges(parsed)
     run_available(
-        edges.repartition("repo", "entity").writeStream.format("parquet").partitionBy("repo", "entity")
+        edges.repartition("repo", "entity", F.pmod(F.xxhash64("response_id"), F.lit(16))).writeStream.format("parquet").partitionBy("repo", "entity")
         .option("path", f"{out}/edges"),
         f"{ckpt}/edges",
     )

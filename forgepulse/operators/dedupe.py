@@ -31,13 +31,17 @@ def payload_digest(*cols: str | Column) -> Column:
 
 
 def row_hashes(*cols: str | Column) -> list[Column]:
-    """Two independent 64/32-bit hashes of a row, a cheap 96-bit identity.
+    """Two independent 64/32-bit hashes of a row's JSON text, a cheap 96-bit identity.
+
+    Hashing the fields themselves would skip NULLs and empty arrays, so that
+    rows which differ only there would share it.
 
     Used only to tell apart rows that are already known to be distinct
     payloads (for a tie-break and a join key), never to decide equality.
     """
     fields = [F.col(c) if isinstance(c, str) else c for c in cols]
-    return [F.xxhash64(*fields).alias("_h1"), F.hash(*fields).alias("_h2")]
+    text = F.to_json(F.struct(*fields), _JSON_OPTIONS)
+    return [F.xxhash64(text).alias("_h1"), F.hash(text).alias("_h2")]
 
 
 def distinct_payloads(df: DataFrame, payload: list[str]) -> DataFrame:

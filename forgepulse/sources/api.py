@@ -43,7 +43,9 @@ def _connection(body: Column, entity: Column) -> Column:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Adds ``_conn`` (the connection struct or NULL) and ``usable``."""
-    parsed = F.from_json(F.col("body"), BODY_DDL, {"mode": "PERMISSIVE"})
+    # As the only element of an array, a body followed by other text does not parse.
+    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"ARRAY<STRUCT<{BODY_DDL.replace('data STRUCT', 'data: STRUCT', 1)}>>", {"allowSingleQuotes": "false"})
+    parsed = F.when(F.size(bodies) == 1, F.get(bodies, F.lit(0)))
     conn = F.when(F.col("status") == 200, _connection(parsed, F.col("entity")))
     return responses.withColumn("_conn", conn).withColumn("usable", F.col("_conn").isNotNull())
 

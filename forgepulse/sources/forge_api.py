@@ -5,7 +5,10 @@ parallel on the executors while each listing stays sequential (a page's
 cursor comes from the page before). Every response is yielded as one row,
 failed ones included, so the landing job can quarantine them:
 ``repo, entity, page, fetched_at, status, body``. ``page`` counts requests
-within a listing; a failed request is retried with the same cursor.
+within a listing. A request without a usable page (an error status, or a body
+without the connection) is retried with the same cursor; when ``retries`` run
+out the read fails and names the listing, so no listing is cut short silently.
+A replayed listing ends where its recording ends.
 
 Options: ``repos`` (comma-separated ``owner/name``), ``entities`` (default
 all six), ``transport`` (``http`` or ``replay``), ``endpoint`` and
@@ -31,14 +34,14 @@ SCHEMA = "repo STRING, entity STRING, page INT, fetched_at TIMESTAMP, status INT
 ENTITIES = ("stargazers", "watchers", "forks", "issues", "pullRequests", "history")
 
 # Field selections of one edge per connection, as the API names them.
-LABELS = "labels(first: 10) { edges { node { name } } }"
+LABELS = "labels(first: 100) { edges { node { name } } }"
 EDGE_FIELDS = {
     "stargazers": "starredAt node { id login name bio company createdAt updatedAt }",
     "watchers": "node { id login name company createdAt updatedAt }",
     "forks": "node { owner { login } name createdAt updatedAt }",
     "issues": (
         f"node {{ title number id url {LABELS} state stateReason closed body "
-        "comments(first: 10) { edges { node { body author { login } } } } "
+        "comments(first: 100) { edges { node { body author { login } } } } "
         "createdAt updatedAt closedAt author { login } }"
     ),
     "pullRequests": f"node {{ title number id url {LABELS} createdAt updatedAt closedAt mergedAt author {{ login }} }}",
@@ -144,16 +147,19 @@ class ForgeApiReader(DataSourceReader):
             status, body = got
             yield (partition.repo, partition.entity, request, dt.datetime.now(dt.timezone.utc), status, body)
             request += 1
-            if status != 200:
+            info = page_info(body, partition.entity) if status == 200 else None
+            if info is None:
                 failures += 1
-                if failures > self.retries:
-                    return
                 if isinstance(transport, HttpTransport):
+                    if failures > self.retries:
+                        raise RuntimeError(
+                            f"{partition.repo} {partition.entity}: {failures} requests after cursor {cursor!r} "
+                            f"gave no usable page, the last one status {status}"
+                        )
                     time.sleep(min(60, 2 ** failures))
                 continue
             failures = 0
-            info = page_info(body, partition.entity)
-            if not info or not info.get("hasNextPage"):
+            if not info.get("hasNextPage"):
                 return
             cursor = info.get("endCursor")
 

@@ -11,24 +11,20 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION_FOLDER = re.compile(r"/version=(\d+)/")
+_COMMITTED = re.compile(r"/version=(\d+)/_SUCCESS$")
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
-    """The highest committed version, or None for a table not written yet.
+    """The highest committed version, or None for a table without one.
 
-    Read from the folder names of the table's files (a listing), not from
-    their rows: an aggregate over the partition column would scan every row
-    of every version.
+    Only the markers that Spark writes when a version is complete are listed,
+    so a version that a stopped merge left half written does not count.
     """
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return None
-    versions = [int(m.group(1)) for f in files if (m := _VERSION_FOLDER.search(f))]
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
+    versions = [int(m.group(1)) for f in found if (m := _COMMITTED.search(f.getPath().toString()))]
     return max(versions) if versions else None
 
 

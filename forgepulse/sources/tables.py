@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from forgepulse import schemas
 
@@ -25,6 +26,31 @@ def read_raw(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     )
 
 
+class MalformedTableError(RuntimeError):
+    """Raised when a landed table lacks a declared column or holds another type in it."""
+
+
+def _mismatches(declared: DataType, actual: DataType, name: str) -> list[str]:
+    if isinstance(declared, StructType) and isinstance(actual, StructType):
+        fields = {f.name: f.dataType for f in actual}
+        return [
+            problem for f in declared for at in [f"{name}.{f.name}".lstrip(".")]
+            for problem in (_mismatches(f.dataType, fields[f.name], at) if f.name in fields else [f"{at} is missing"])
+        ]
+    if isinstance(declared, ArrayType) and isinstance(actual, ArrayType):
+        return _mismatches(declared.elementType, actual.elementType, name)
+    same = declared.typeName().removesuffix("_ntz") == actual.typeName().removesuffix("_ntz")
+    return [] if same else [f"{name} is {actual.simpleString()}, not {declared.simpleString()}"]
+
+
+def check_raw_schema(spark: SparkSession, tables_dir: str, entity: str) -> None:
+    """Compares the files' own schema with the declared one, which a read would fill up with nulls."""
+    name = schemas.RAW_TABLES[entity]
+    declared = read_raw(spark, tables_dir, entity).schema
+    if problems := _mismatches(declared, spark.read.parquet(table_path(tables_dir, name)).schema, ""):
+        raise MalformedTableError(f"{name}: {'; '.join(problems)}")
+
+
 def read_downloads(spark: SparkSession, tables_dir: str, project: str | None = None) -> DataFrame:
     """The daily download table; with ``project``, only that package's rows.
 

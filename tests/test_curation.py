@@ -4,9 +4,11 @@ import os
 import pytest
 
 from forgepulse.jobs import curation as J
+from forgepulse.operators.dedupe import row_hashes
 from forgepulse.operators.quality import EmptyTableError
 from forgepulse.plans import curate as P
 from forgepulse.schemas import raw_schema
+from forgepulse.sources.tables import MalformedTableError, check_raw_schema
 from tests.compare import duckdb_over, rows_of
 
 # Per entity: DuckDB expression of the curated order time, tie columns and total column.
@@ -205,3 +207,17 @@ def test_one_timestamp_holding_most_rows_is_numbered_across_many_tasks(spark):
     got = {r.id: r.n for r in running_number(df, ["repo"], "ts", ["id"], "n").collect()}
     assert got["no-time"] == 1 and got["early"] == 2 and got["late"] == 5003
     assert [got[f"u{k:05d}"] for k in range(5000)] == list(range(3, 5003))
+
+
+def test_rows_that_differ_only_in_nulls_have_their_own_identity(spark):
+    rows = spark.sql("SELECT array() AS a, 1 AS b, CAST(NULL AS INT) AS c UNION ALL SELECT NULL, 1, NULL UNION ALL SELECT NULL, NULL, 1")
+    assert rows.select(*row_hashes("a", "b", "c")).distinct().count() == 3
+
+
+def test_malformed_tables_are_named(spark, tmp_path):
+    spark.sql("SELECT 'a/b' AS repo, 1 AS page, now() AS fetched_at, 'text' AS node").write.parquet(str(tmp_path / "raw_forks.parquet"))
+    spark.sql("SELECT 'a/b' AS repo, 1 AS page, now() AS fetched_at").write.parquet(str(tmp_path / "raw_watchers.parquet"))
+    with pytest.raises(MalformedTableError, match="raw_forks: node is string"):
+        check_raw_schema(spark, str(tmp_path), "forks")
+    with pytest.raises(MalformedTableError, match="raw_watchers: node is missing"):
+        check_raw_schema(spark, str(tmp_path), "watchers")

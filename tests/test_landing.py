@@ -2,7 +2,7 @@ import pytest
 
 from forgepulse.jobs import landing as J
 from forgepulse.plans import snapshots as S
-from forgepulse.sources import api
+from forgepulse.sources import api, forge_api
 from forgepulse.sources.pages import read_pages, write_pages
 from forgepulse.sources.tables import read_raw
 from tests.compare import assert_same, duckdb_over, spark_rows
@@ -79,3 +79,34 @@ def test_api_source_pages_by_replay(spark, data_root):
                    replay_path=f"{tables}/api_responses.parquet").collect()
     assert got
     assert {r.entity for r in got} <= {"history", "stargazers"}
+
+
+@pytest.mark.parametrize("body", ["{'data': {}}", '{"data": {"repository": {"forks": {"edges": []}}}} and more'])
+def test_text_that_is_not_json_is_quarantined(spark, body):
+    # Made-up response bodies.
+    row = spark.createDataFrame([(1, "a/b", "forks", 1, None, 200, body)], "response_id long, repo string, entity string, page int, fetched_at timestamp, status int, body string")
+    assert not api.parse_responses(row).first().usable
+
+
+def test_half_written_snapshot_version_is_ignored(spark, data_root, tmp_path):
+    versions = S.issue_versions(read_raw(spark, f"{data_root}/odd", "issues"))
+    halves = [versions.where(f"pmod(hash(repo, number), 2) = {k}") for k in (0, 1)]
+    J._upsert(spark, halves[0], S.ISSUE_COLUMNS, S.ISSUE_DDL, str(tmp_path))
+    halves[1].limit(3).write.parquet(str(tmp_path / "version=1"))
+    (tmp_path / "version=1" / "_SUCCESS").unlink()
+    merged = J._upsert(spark, halves[1], S.ISSUE_COLUMNS, S.ISSUE_DDL, str(tmp_path))
+    assert spark_rows(merged) == spark_rows(S.latest(versions, S.ISSUE_COLUMNS))
+
+
+def test_paging_retries_unusable_pages_and_raises_when_they_last(monkeypatch):
+    # Made-up pages: an error status and a rate-limit body come before each usable one.
+    page = lambda more: (200, '{"data": {"repository": {"forks": {"edges": [], "pageInfo": {"endCursor": "c", "hasNextPage": %s}}}}}' % more)
+    bad = [(502, ""), (200, '{"errors": []}')]
+    answers = [*bad, page("true"), *bad, page("false")]
+    monkeypatch.setattr(forge_api.time, "sleep", lambda s: None)
+    monkeypatch.setattr(forge_api.HttpTransport, "fetch", lambda self, repo, entity, cursor, request: answers[request - 1])
+    reader = forge_api.ForgeApiReader({"repos": "a/b", "entities": "forks"})
+    assert len(list(reader.read(reader.partitions()[0]))) == 6
+    answers[:] = [page("true"), *bad, *bad]
+    with pytest.raises(RuntimeError, match="a/b forks.*'c'"):
+        list(reader.read(reader.partitions()[0]))
