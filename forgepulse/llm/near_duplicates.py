@@ -136,14 +136,8 @@ def _links(docs: DataFrame, placed: DataFrame, size: int, percent: int) -> DataF
     return save(_tree_join(texts, size, percent), "links")
 
 
-def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, group_weight: int = GROUP_WEIGHT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (``doc_id``, ``text``, any others).
-
-    ``component_id`` is the smallest ``doc_id`` that links lead to, itself
-    included. A row without words or text links with nothing and keeps its own
-    id. Repeated rows are equal sets, so they link; a null id stands only where
-    no linked row has an id. An empty table gives an empty result.
-    """
+def _grouped(docs: DataFrame, size: int, percent: int, group_weight: int) -> DataFrame:
+    """``doc_id``, ``at`` (digest of id and text), ``n_shingles``, ``component`` (null without words) and its smallest id."""
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("at"))
     rows = save(_sketch(docs, size, percent), "shingle-sets")
     sets = save(
@@ -181,27 +175,40 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, gro
     named = sets.select("set_id", "first_id").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = save(named.join(smallest, "component").select("set_id", "component_id"), "components")
-    return rows.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
-    )
+    named = save(named.join(smallest, "component").select("set_id", "component", "component_id"), "components")
+    return rows.join(named, "set_id", "left").select("doc_id", "at", "n_shingles", "component", "component_id")
+
+
+def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, group_weight: int = GROUP_WEIGHT) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (``doc_id``, ``text``, any others).
+
+    ``component_id`` is the smallest ``doc_id`` that links lead to, itself
+    included. A row without words or text links with nothing and keeps its own
+    id. Repeated rows are equal sets, so they link; a null id stands only where
+    no linked row has an id. An empty table gives an empty result.
+    """
+    component_id = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    return _grouped(docs, size, percent, group_weight).select("doc_id", "n_shingles", component_id.alias("component_id"))
 
 
-def keep_one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80, group_weight: int = GROUP_WEIGHT) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Of rows that repeat that id within the group, one stays. Rows without
-    words, and rows of groups without any id, all stay.
+    A row without an id stays only where no row of its group has one. Of rows
+    that repeat the id and text that stay, one is kept. Rows without words all stay.
     """
-    groups = near_duplicate_groups(docs, size, percent).where("n_shingles > 0 and component_id is not null")
-    copies = save(groups.groupBy("doc_id", "component_id").agg(F.count("*").alias("rows")), "copies")
-    leaving = copies.where("doc_id is null or doc_id <> component_id").select("doc_id").distinct()
-    kept = join_slim(docs, leaving, "doc_id", "left_anti")
-    repeated = copies.where("doc_id = component_id and rows > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    once = join_slim(kept, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return join_slim(kept, repeated, "doc_id", "left_anti").unionByName(once)
+    groups = _grouped(docs, size, percent, group_weight).where("component is not null")
+    rows = save(groups.groupBy("component", "doc_id", "at").agg(F.count("*").alias("rows")), "copies")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "at")
+    first = rows.groupBy("component").agg(F.min(order)["at"].alias("first"))
+    decided = save(rows.join(first, "component").select("at", "rows", (F.col("at") == F.col("first")).alias("stays")), "decided")
+    docs = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("at"))
+    kept = join_slim(docs, decided.where("not stays").select("at"), "at", "left_anti")
+    repeated = decided.where("stays and rows > 1").select("at")
+    if not repeated.isEmpty():
+        once = join_slim(kept, repeated, "at", "left_semi").dropDuplicates(["at"])
+        kept = join_slim(kept, repeated, "at", "left_anti").unionByName(once)
+    return kept.select("row.*")
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,6 +63,17 @@ def test_near_duplicates(docs, size, percent, weight):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
 
 
+def test_one_of_each_group_stays(spark):
+    a, b, c = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
+    rows = [(5, a), (3, a + " more"), (None, a), (5, b), (5, b), (None, c), (None, c + " more"), (None, ""), (None, None), (7, ""), (7, "")]
+    docs = spark.createDataFrame([(*r, "extra") for r in rows], "doc_id long, text string, at string")
+    kept = [(r.doc_id, r.text) for r in near_duplicates.keep_one_of_each_group(docs).collect()]
+    without_ids = [k for k in kept if k in rows[5:7]]
+    assert len(without_ids) == 1
+    kept.remove(without_ids[0])
+    assert sorted(kept, key=repr) == sorted([(3, a + " more"), (5, b), *rows[7:]], key=repr)
+
+
 def test_repeated_passages(docs):
     data = [(t or "").encode() for t in texts()]
     places = defaultdict(int)
