@@ -101,7 +101,7 @@ def _repeated_suffixes(entries: DataFrame, batches: int, scratch: Scratch) -> Da
         family.append((1, index.select("suffix")))
         while len(family) > 1 and family[-1][0] == family[-2][0] and k < batches - 1:
             (size, a), (_, b) = family.pop(), family.pop()
-            family.append((2 * size, save(a.unionAll(b).distinct().sortWithinPartitions("suffix"), "suffix-index")))
+            family.append((2 * size, scratch.save(a.unionAll(b).distinct().sortWithinPartitions("suffix"), "suffix-index")))
     every = found[0]
     for more in found[1:]:
         every = every.unionAll(more)
@@ -204,8 +204,10 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATC
     texts = docs.select("at", "text").where(F.octet_length("text") >= min_bytes)
     scratch = Scratch(docs.sparkSession)
     suffixes = scratch.save(_index(texts, min_bytes).withColumn("batch", F.pmod("at", F.lit(batches))), "suffixes")
-    entries = scratch.save(join_slim(suffixes.drop("batch"), _repeated_suffixes(suffixes, batches, scratch), "suffix"), "repeated-entries")
-    scratch.drop(*(table for table, _ in list(scratch.folders.values()) if table is not entries))
+    repeated = _repeated_suffixes(suffixes, batches, scratch)
+    scratch.keep_only(suffixes, repeated)
+    entries = scratch.save(join_slim(suffixes.drop("batch"), repeated, "suffix"), "repeated-entries")
+    scratch.keep_only(entries)
     gone, places = _compare(entries, scratch)
     for size in BLOCKS:
         more, places = _compare(_blocks(texts, places, min_bytes, size, scratch), scratch)

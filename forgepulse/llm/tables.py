@@ -9,12 +9,25 @@ from forgepulse.session import fresh_work_folder, remove_own_folder
 
 #: A join side of at most this many slim rows (a few numbers each) is copied to every executor.
 BROADCAST_ROWS = 500_000
+#: Makes Spark delete a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _write(df: DataFrame, path: str) -> None:
+    """Writes ``df`` and frees the disk its shuffles took, as later steps read only what was written."""
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+
+
 def save(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` to a new folder of the shared work folder and reads it back.
 
@@ -23,7 +36,7 @@ def save(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_work_folder(spark, purpose)
-    df.write.parquet(path)
+    _write(df, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -36,7 +49,7 @@ class Scratch:
 
     def save(self, df: DataFrame, purpose: str) -> DataFrame:
         path = fresh_work_folder(self.spark, purpose)
-        df.write.parquet(path)
+        _write(df, path)
         saved = self.spark.read.schema(df.schema).parquet(path)
         self.folders[id(saved)] = saved, path
         return saved
@@ -46,6 +59,10 @@ class Scratch:
         for table in tables:
             remove_own_folder(self.spark, self.folders.pop(id(table))[1])
 
+    def keep_only(self, *tables: DataFrame) -> None:
+        """Deletes all that ``save`` wrote but ``tables``."""
+        self.drop(*(table for table, _ in list(self.folders.values()) if all(table is not kept for kept in tables)))
+
 
 def join_slim(wide: DataFrame, slim: DataFrame, on: list[str] | str, how: str = "inner", weight: Column | None = None) -> DataFrame:
     """Joins a saved table of slim rows to one with texts.
