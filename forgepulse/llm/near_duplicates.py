@@ -200,8 +200,9 @@ def keep_one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80, gr
     groups = _grouped(docs, size, percent, group_weight).where("component is not null")
     rows = save(groups.groupBy("component", "doc_id", "at").agg(F.count("*").alias("rows")), "copies")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "at")
-    first = rows.groupBy("component").agg(F.min(order)["at"].alias("first"))
-    decided = save(rows.join(first, "component").select("at", "rows", (F.col("at") == F.col("first")).alias("stays")), "decided")
+    # Joined by row and not by group, so a large group spreads over all tasks.
+    first = rows.groupBy("component").agg(F.min(order)["at"].alias("at")).select("at", F.lit(True).alias("first"))
+    decided = save(rows.join(first, "at", "left").select("at", "rows", F.col("first").isNotNull().alias("stays")), "decided")
     docs = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("at"))
     kept = join_slim(docs, decided.where("not stays").select("at"), "at", "left_anti")
     repeated = decided.where("stays and rows > 1").select("at")
