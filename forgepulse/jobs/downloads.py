@@ -126,7 +126,7 @@ def export_download_chunks(spark, tables_dir, project=P.DEFAULT_PROJECT, out_dir
     Returns one row per written chunk, read back from the written files.
     """
     out = out_dir or f"{lake_root(spark)}/exports/download_chunks/{project}"
-    chunked = P.assign_week_chunks(_downloads(spark, tables_dir, project)).drop("project")
+    chunked = P.assign_week_chunks(_downloads(spark, tables_dir, project), by=()).drop("project")
     write_chunks(chunked, out)
     return P.chunk_summary(read_chunks(spark, out, exclude=("project",)))
 

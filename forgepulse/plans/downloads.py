@@ -332,9 +332,13 @@ def assign_week_chunks(df: DataFrame, by: Sequence[str] = ("project",)) -> DataF
 
     The anchors are one row per group from a partial aggregate; they join back
     on the group key (AQE broadcasts them when they are small and splits a
-    hot package's partition when they are not).
+    hot package's partition when they are not). With ``by`` empty all rows
+    share one anchor, a scalar subquery, so no row is shuffled for it.
     """
     by = list(by)
+    if not by:
+        anchor = df.agg(F.min("date")).scalar()
+        return df.withColumn("start_date", F.date_sub("date", F.pmod(F.datediff("date", anchor), F.lit(7))))
     anchors = df.groupBy(*by).agg(F.min("date").alias("_lo"))
     offset = (F.floor(F.datediff(F.col("date"), F.col("_lo")) / 7) * 7).cast("int")
     return df.join(anchors, by).withColumn("start_date", F.date_add(F.col("_lo"), offset)).drop("_lo")

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from forgepulse.operators.quality import require_rows
 from forgepulse.operators.shaping import stamp_extraction
@@ -20,13 +19,6 @@ from forgepulse.sources.layout import clustered_for_folders
 ISO_Z = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-@F.pandas_udf(T.StringType())
-def _indent(pages):
-    import json
-
-    return pages.map(lambda s: json.dumps(json.loads(s), indent=2, ensure_ascii=False))
-
-
 def write_pages(edges: DataFrame, entity: str, entity_dir: str, indent: bool = True) -> None:
     """Lands edges as page files, one per (repo, page, fetched_at) group.
 
@@ -37,11 +29,10 @@ def write_pages(edges: DataFrame, entity: str, entity_dir: str, indent: bool = T
     neighbouring folders.
     """
     cols = EDGE_COLUMNS[entity]
+    options = {"timestampFormat": ISO_Z, "pretty": str(indent).lower()}
     pages = edges.groupBy("repo", "page", "fetched_at").agg(
-        F.to_json(F.array_sort(F.collect_list(F.struct(*cols))), {"timestampFormat": ISO_Z}).alias("value")
+        F.to_json(F.array_sort(F.collect_list(F.struct(*cols))), options).alias("value")
     )
-    if indent:
-        pages = pages.withColumn("value", _indent("value"))
     stamp = F.date_format("fetched_at", "yyyyMMdd'T'HHmmssSSSSSS'Z'")
     folders = ["repo", "page", "fetched_at"]
     clustered = clustered_for_folders(pages.select("repo", "page", stamp.alias("fetched_at"), "value"), folders)

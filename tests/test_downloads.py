@@ -109,10 +109,11 @@ def test_rolling_reaches_before_start(spark):
     assert [(r.timestamp.date(), r.rolling_downloads) for r in got] == [(dt.date(2025, 1, 1), 7)]
 
 
-def test_week_chunks_skip_empty_weeks(spark):
+@pytest.mark.parametrize("by", [("project",), ()])
+def test_week_chunks_skip_empty_weeks(spark, by):
     days = [dt.date(2024, 1, 3), dt.date(2024, 1, 9), dt.date(2024, 1, 10), dt.date(2024, 1, 25)]
     df = spark.createDataFrame([(d, "pkg", 1) for d in days], "date DATE, project STRING, count BIGINT")
-    got = P.chunk_summary(P.assign_week_chunks(df)).orderBy("start_date").collect()
+    got = P.chunk_summary(P.assign_week_chunks(df, by)).orderBy("start_date").collect()
     assert [(r.start_date, r.rows) for r in got] == [
         (dt.date(2024, 1, 3), 2), (dt.date(2024, 1, 10), 1), (dt.date(2024, 1, 24), 1)
     ]
