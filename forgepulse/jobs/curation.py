@@ -6,6 +6,8 @@ Curated tables live under ``<lake>/curated/<entity>``, where ``<lake>`` is
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,8 +119,12 @@ def duplicate_edges_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _curate_all(spark, tables_dir, extracted_at, lake_dir) -> tuple[list[tuple], dict[str, str]]:
-    """Validates, curates, validates again and writes all six tables.
+def curate_all(
+    spark: SparkSession, raws: Mapping[str, DataFrame], extracted_at: str = DEFAULT_STAMP, lake_dir: str | None = None
+) -> tuple[list[tuple], dict[str, DataFrame]]:
+    """Validates, curates, validates again and writes a table for each entity of ``raws``.
+
+    Returns the validation report's rows and the written tables.
 
     Each curation runs once and is staged as plain parquet in a fresh folder
     under the shared work folder, outside the lake. The transform counts
@@ -126,37 +132,38 @@ def _curate_all(spark, tables_dir, extracted_at, lake_dir) -> tuple[list[tuple],
     replaced from the staged files by a scan and a write, with no shuffle.
     Staged files are durable, so a lost executor costs only its running
     tasks, where cached blocks would send the whole curation back through
-    its shuffles. No lake table is touched unless all twelve checks pass;
+    its shuffles. No lake table is touched unless every check passes;
     the staging folder is removed once the lake holds the snapshot.
     """
-    raws = _raws(spark, tables_dir)
+    entities = [e for e in ENTITIES if e in raws]
     extract_counts = count_tables(raws)
-    _, extract_rows, empty = stage_report(spark, "extract", extract_counts, ENTITIES)
+    _, extract_rows, empty = stage_report(spark, "extract", extract_counts, entities)
     if empty:
         raise EmptyTableError(empty, extract_rows)
     staging = fresh_work_folder(spark, "staging/curation")
     try:
         staged = {}
-        for e in ENTITIES:
+        for e in entities:
             curated = CURATE[e](raws[e], extracted_at)
             curated.write.mode("overwrite").parquet(f"{staging}/{e}")
             staged[e] = read_snapshot(spark, f"{staging}/{e}", curated.schema)
         transform_counts = count_tables(staged)
-        _, transform_rows, empty = stage_report(spark, "transform", transform_counts, ENTITIES)
+        _, transform_rows, empty = stage_report(spark, "transform", transform_counts, entities)
         if empty:
             raise EmptyTableError(empty, extract_rows + transform_rows)
-        paths = {}
-        for e in ENTITIES:
-            paths[e] = curated_path(spark, e, lake_dir)
-            write_snapshot(staged[e], paths[e])
+        tables = {}
+        for e in entities:
+            path = curated_path(spark, e, lake_dir)
+            write_snapshot(staged[e], path)
+            tables[e] = read_snapshot(spark, path, staged[e].schema)
     finally:
         remove_own_folder(spark, staging)
-    return extract_rows + transform_rows, paths
+    return extract_rows + transform_rows, tables
 
 
 def run_curation(spark: SparkSession, tables_dir: str, extracted_at: str = DEFAULT_STAMP, lake_dir: str | None = None) -> DataFrame:
     """The whole curation; returns the twelve-row validation report."""
-    rows, _ = _curate_all(spark, tables_dir, extracted_at, lake_dir)
+    rows, _ = curate_all(spark, _raws(spark, tables_dir), extracted_at, lake_dir)
     return spark.createDataFrame(rows, "stage STRING, table_name STRING, rows BIGINT, ok BOOLEAN")
 
 
@@ -166,10 +173,10 @@ def resume_curation(spark: SparkSession, tables_dir: str, extracted_at: str = DE
     Returns, per curated table as written, the number of stamps it holds, the
     stamp and its row count, read back from storage.
     """
-    _, paths = _curate_all(spark, tables_dir, extracted_at, lake_dir)
+    curate_all(spark, _raws(spark, tables_dir), extracted_at, lake_dir)
     parts = []
     for e in ENTITIES:
-        table = spark.read.schema("extracted_at STRING").parquet(paths[e])
+        table = spark.read.schema("extracted_at STRING").parquet(curated_path(spark, e, lake_dir))
         parts.append(
             table.agg(
                 F.count_distinct("extracted_at").cast("bigint").alias("stamps"),
