@@ -24,7 +24,7 @@ from forgepulse.sources.tables import read_downloads
 log = logging.getLogger(__name__)
 
 
-def fetched_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fetch_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listing's pages in fetch order, each with the response that carried it."""
     use_utc(spark)
     exchanges = read_exchanges(spark, tables_dir)

@@ -8,14 +8,11 @@ failed ones included, so the landing job can quarantine them:
 within a listing. A request without a usable page (an error status, or a body
 without the connection) is retried with the same cursor; when ``retries`` run
 out the read fails and names the listing, so no listing is cut short silently.
-A replayed listing ends where its recording ends.
+Recorded exchanges are read by ``forgepulse.sources.exchanges`` instead.
 
 Options: ``repos`` (comma-separated ``owner/name``), ``entities`` (default
-all six), ``transport`` (``http`` or ``replay``), ``endpoint`` and
-``token_env`` (name of the executor environment variable holding the token)
-for HTTP, ``replay_path`` (a parquet file of recorded responses with the
-same columns, replayed in page order per listing) for offline runs, and
-``retries`` (default 2).
+all six), ``endpoint``, ``token_env`` (name of the executor environment
+variable holding the token) and ``retries`` (default 2).
 """
 
 from __future__ import annotations
@@ -83,7 +80,7 @@ class HttpTransport:
         self.endpoint = endpoint
         self.token = os.environ.get(token_env, "")
 
-    def fetch(self, repo: str, entity: str, cursor: str | None, request: int) -> tuple[int, str] | None:
+    def fetch(self, repo: str, entity: str, cursor: str | None) -> tuple[int, str]:
         owner, name = repo.split("/", 1)
         payload = json.dumps({"query": graphql_query(entity), "variables": {"owner": owner, "name": name, "cursor": cursor}})
         req = urllib.request.Request(
@@ -97,24 +94,6 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", "replace")
 
 
-class ReplayTransport:
-    """Recorded responses of one listing, returned in page order, one per request."""
-
-    def __init__(self, path: str, repo: str, entity: str):
-        import pyarrow.parquet as pq
-
-        # The filter is pushed into the read, so row groups of other listings are skipped.
-        table = pq.read_table(
-            path, columns=["repo", "entity", "page", "status", "body"],
-            filters=[("repo", "=", repo), ("entity", "=", entity)],
-        )
-        rows = sorted(zip(table["page"].to_pylist(), table["status"].to_pylist(), table["body"].to_pylist()))
-        self.responses = [(status, body) for _, status, body in rows]
-
-    def fetch(self, repo: str, entity: str, cursor: str | None, request: int) -> tuple[int, str] | None:
-        return self.responses[request - 1] if request <= len(self.responses) else None
-
-
 class Listing(InputPartition):
     def __init__(self, repo: str, entity: str):
         super().__init__((repo, entity))
@@ -132,31 +111,22 @@ class ForgeApiReader(DataSourceReader):
     def partitions(self):
         return [Listing(r, e) for r in self.repos for e in self.entities]
 
-    def _transport(self, partition: Listing):
-        if self.options.get("transport", "http") == "replay":
-            return ReplayTransport(self.options["replay_path"], partition.repo, partition.entity)
-        return HttpTransport(self.options.get("endpoint", "https://api.github.com/graphql"), self.options.get("token_env", "FORGE_TOKEN"))
-
     def read(self, partition: Listing):
-        transport = self._transport(partition)
+        transport = HttpTransport(self.options.get("endpoint", "https://api.github.com/graphql"), self.options.get("token_env", "FORGE_TOKEN"))
         cursor, request, failures = None, 1, 0
         while True:
-            got = transport.fetch(partition.repo, partition.entity, cursor, request)
-            if got is None:
-                return
-            status, body = got
+            status, body = transport.fetch(partition.repo, partition.entity, cursor)
             yield (partition.repo, partition.entity, request, dt.datetime.now(dt.timezone.utc), status, body)
             request += 1
             info = page_info(body, partition.entity) if status == 200 else None
             if info is None:
                 failures += 1
-                if isinstance(transport, HttpTransport):
-                    if failures > self.retries:
-                        raise RuntimeError(
-                            f"{partition.repo} {partition.entity}: {failures} requests after cursor {cursor!r} "
-                            f"gave no usable page, the last one status {status}"
-                        )
-                    time.sleep(min(60, 2 ** failures))
+                if failures > self.retries:
+                    raise RuntimeError(
+                        f"{partition.repo} {partition.entity}: {failures} requests after cursor {cursor!r} "
+                        f"gave no usable page, the last one status {status}"
+                    )
+                time.sleep(min(60, 2 ** failures))
                 continue
             failures = 0
             if not info.get("hasNextPage"):

@@ -71,16 +71,6 @@ def test_cached_curated_tables_are_views(spark, data_root, tmp_path):
     cached["gh_stars"].unpersist()
 
 
-def test_api_source_pages_by_replay(spark, data_root):
-    from forgepulse.sources.forge_api import read_api
-
-    tables = f"{data_root}/sf0.01"
-    got = read_api(spark, ["lumenforge/dataloom"], ["history", "stargazers"], transport="replay",
-                   replay_path=f"{tables}/api_responses.parquet").collect()
-    assert got
-    assert {r.entity for r in got} <= {"history", "stargazers"}
-
-
 @pytest.mark.parametrize("body", ["{'data': {}}", '{"data": {"repository": {"forks": {"edges": []}}}} and more'])
 def test_text_that_is_not_json_is_quarantined(spark, body):
     # Made-up response bodies.
@@ -104,9 +94,10 @@ def test_paging_retries_unusable_pages_and_raises_when_they_last(monkeypatch):
     bad = [(502, ""), (200, '{"errors": []}')]
     answers = [*bad, page("true"), *bad, page("false")]
     monkeypatch.setattr(forge_api.time, "sleep", lambda s: None)
-    monkeypatch.setattr(forge_api.HttpTransport, "fetch", lambda self, repo, entity, cursor, request: answers[request - 1])
+    monkeypatch.setattr(forge_api.HttpTransport, "fetch", lambda self, repo, entity, cursor: next(responses))
     reader = forge_api.ForgeApiReader({"repos": "a/b", "entities": "forks"})
+    responses = iter(answers)
     assert len(list(reader.read(reader.partitions()[0]))) == 6
-    answers[:] = [page("true"), *bad, *bad]
+    responses = iter([page("true"), *bad, *bad])
     with pytest.raises(RuntimeError, match="a/b forks.*'c'"):
         list(reader.read(reader.partitions()[0]))
