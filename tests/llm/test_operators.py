@@ -214,6 +214,16 @@ def test_toxicity_finds_made_up_insults(spark):
     assert len(got) > 90 and all((r.score >= 0.5) == (r.row.doc_id % 4 == 0) for r in got if r.row.doc_id < 600)
 
 
+def test_toxicity_does_not_depend_on_what_tasks_hold(spark):
+    rng = random.Random(5)
+    # Made-up texts; the insults are frequent, rare or only in documents without a label.
+    rows = [(k, " ".join(rng.choice(WORDS) + str(rng.randrange(40)) for _ in range(30)) + (f" zork{rng.randrange(99)}" if k % 3 == 0 else "")) for k in range(400)]
+    docs = spark.createDataFrame([*rows, (400, None), (401, ""), (402, "zorkest")], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(400)], "doc_id long, toxic int")
+    whole, joined = ({r.row.doc_id: r.score for r in toxicity.score(docs, labels, n).collect()} for n in (1_000_000, 20))
+    assert len(whole) == 403 and joined == pytest.approx(whole)
+
+
 def test_empty_tables(spark, none):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")
