@@ -1,7 +1,7 @@
 """Scores texts for toxicity with two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
-Both models spell a word from its start, a few bytes at a time, and give each
-step a probability after the beginning so far. So they know whole insults as well
+Both models spell a word from its start to its end, a few bytes at a time, and give
+each step a probability after the beginning so far. So they know whole insults as well
 as stems with many endings. What a model has seen too rarely to trust is
 discounted, and the mass goes to a distribution that both models share: how many
 different words continue that way in any text. A rare expression is thus
@@ -30,6 +30,10 @@ from forgepulse.llm.tables import Scratch, join_slim, read, save
 
 #: Bytes from the start of a word at which the models take a step; all words share the first, empty beginning.
 STEPS = np.array([0, 1, 2, 3, 4, 5, 6, 8])
+#: Bytes of each further step, up to the end of the word.
+LATER_STEP = 4
+#: Where a script has no spaces, a word starts at every character and has this many.
+UNSPACED_CHARACTERS = 4
 #: What is taken off every count and left to the shared distribution.
 DISCOUNT = 2.0
 #: Every task holds at most about this many of the models' beginnings (16 bytes each); the others are joined.
@@ -50,11 +54,32 @@ def _ranges(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of each character of a script without spaces between words."""
+    at = np.flatnonzero(data[:-1] >= 0xE0)
+    a, b = data[at], data[at + 1]
+    thai_lao = (a == 0xE0) & (b >= 0xB8) & (b <= 0xBB)
+    burmese_khmer = (a == 0xE1) & np.isin(b, [0x80, 0x81, 0x82, 0x9E, 0x9F])
+    chinese_japanese = ((a >= 0xE3) & (a <= 0xE9)) | ((a == 0xF0) & (b >= 0xA0) & (b <= 0xB3))
+    at = at[thai_lao | burmese_khmer | chinese_japanese]
+    return at, at + np.where(data[at] == 0xF0, 4, 3)
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The texts' bytes in lower case, each word's first byte and end, and where each text's words start."""
     data, starts = B.flat(texts)
     data = B.LOWER[data]
-    return data, *B.words(data, starts, B.ALPHANUMERIC)
+    first, end, of_doc = B.words(data, starts, B.ALPHANUMERIC)
+    character, after = _unspaced(data)
+    if not len(character):
+        return data, first, end, of_doc
+    run_end = end[np.searchsorted(first, character, "right") - 1]
+    parts = np.union1d(first, np.concatenate([character, after[after < run_end]]))
+    run = np.searchsorted(first, parts, "right") - 1
+    last = np.searchsorted(parts, end[run]) - 1
+    part_end = np.minimum(np.append(parts[1:], len(data)), end[run])
+    reach = np.where(np.isin(parts, character), UNSPACED_CHARACTERS - 1, 0)
+    return data, parts, part_end[np.minimum(np.arange(len(parts)) + reach, last)], np.searchsorted(parts, starts)
 
 
 def _distinct(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,12 +94,13 @@ def _beginnings(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[n
     The last step of a word that is over tells it from longer words.
     """
     size = end - first
-    steps = np.searchsorted(STEPS, size, "right")
-    all_steps = np.minimum(steps + 1, len(STEPS))
+    steps = np.searchsorted(STEPS, size, "right") + np.maximum(size - STEPS[-1], 0) // LATER_STEP
+    all_steps = steps + 1
     k = _ranges(all_steps)
     over = k == np.repeat(steps, all_steps)
     from_ = np.repeat(first, all_steps)
-    to = from_ + np.where(over, np.repeat(size, all_steps), STEPS[np.minimum(k, len(STEPS) - 1)])
+    later = np.maximum(k - len(STEPS) + 1, 0) * LATER_STEP
+    to = from_ + np.where(over, np.repeat(size, all_steps), STEPS[np.minimum(k, len(STEPS) - 1)] + later)
     keys = B.mix(B.SpanHasher(data)(from_, to) + np.where(over, np.uint64(1), np.uint64(2)))
     return keys.view(np.int64), np.concatenate([[0], np.cumsum(all_steps)])
 

@@ -224,6 +224,24 @@ def test_toxicity_does_not_depend_on_what_tasks_hold(spark):
     assert len(whole) == 403 and joined == pytest.approx(whole)
 
 
+@pytest.mark.parametrize("toxic, ordinary", [("extraordinarily{}vile", "extraordinarily{}mild"), ("天地玄黄{}宇宙洪荒", "天地玄黄{}日月盈昃"), ("непереносимо{}злой", "непереносимо{}милый")])
+def test_toxicity_reads_words_to_their_end(spark, toxic, ordinary):
+    # Made-up words that stand for insults and differ from ordinary ones only near their end.
+    rng = random.Random(6)
+    say = lambda k: " ".join(rng.choice(WORDS) for _ in range(20)) + " " + (toxic if k % 3 == 0 else ordinary).format(rng.choice(["", "", "x"]))
+    docs = spark.createDataFrame([(k, say(k)) for k in range(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(300)], "doc_id long, toxic int")
+    got = toxicity.score(docs, labels).where("crc32(cast(row.doc_id as string)) % 5 = 0").collect()
+    assert len(got) > 40 and all((r.score >= 0.5) == (r.row.doc_id % 3 == 0) for r in got)
+
+
+def test_words_of_unspaced_scripts_start_at_every_character():
+    data, first, end, of_doc = toxicity._words(pa.array(["ab天地玄黄宇cd e", None, "ไทย", "𠀀𠀁"]))
+    assert [bytes(data[a:b]).decode() for a, b in zip(first, end)] == [
+        "ab", "天地玄黄", "地玄黄宇", "玄黄宇cd", "黄宇cd", "宇cd", "cd", "e", "ไทย", "ทย", "ย", "𠀀𠀁", "𠀁"]
+    assert of_doc.tolist() == [0, 8, 8, 11, 13]
+
+
 def test_empty_tables(spark, none):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")
