@@ -13,7 +13,8 @@ that occur in them by a join.
 
 A text's features are its log-likelihood ratio per word, over the whole text
 and over its most toxic stretches. A logistic curve turns them into a score.
-It is fitted on labelled texts that the models have not counted.
+It is fitted on labelled texts that the models have not counted; after that the
+models count these as well.
 """
 
 from __future__ import annotations
@@ -122,7 +123,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
                     "ordinary": np.bincount(kind[~toxic], minlength=len(one)), "toxic": np.bincount(kind[toxic], minlength=len(one)),
                 })
 
-    counted = texts.mapInArrow(count, "word binary, ordinary long, toxic long")
+    counted = texts.select("text", "toxic").mapInArrow(count, "word binary, ordinary long, toxic long")
     return counted.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
@@ -293,14 +294,15 @@ def score(docs: DataFrame, labels: DataFrame, held_beginnings: int = HELD_BEGINN
     that says nothing either way. Without any usable label every score is 0.5.
     """
     labels = labels.where((fold(F.col("doc_id")) != 0) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labels = save(labels, "toxicity-labels")
+    labels, may_fit = save(labels, "toxicity-labels"), fold(F.col("doc_id")) == 1
+    share = CURVE_ROWS / max(1, labels.where(may_fit).count())
+    labels = save(labels.withColumn("fits", may_fit & (F.rand(11) < share)), "curve-labels")
     labelled = join_slim(docs.select("doc_id", "text"), labels, "doc_id")
-    models = train(labelled.where(fold(F.col("doc_id")) != 1).select("text", "toxic"))
-    unseen = labels.where(fold(F.col("doc_id")) == 1)
-    unseen = save(unseen.sample(min(1.0, CURVE_ROWS / max(1, unseen.count())), seed=11), "curve-labels")
-    fit = _with_features(join_slim(docs.select("doc_id", "text"), unseen, "doc_id"), models, None, held_beginnings).select("row.toxic", "score").toArrow()
+    fit = _with_features(labelled.where("fits").select("toxic", "text"), train(labelled.where("not fits")), None, held_beginnings)
+    fit = fit.select("row.toxic", "score").toArrow()
     features = np.array(fit["score"].to_pylist(), np.float64).reshape(-1, len(STRETCHES) + 2)
-    return _with_features(docs, models, Curve(features, fit["toxic"].to_numpy().astype(np.float64)), held_beginnings)
+    curve = Curve(features, fit["toxic"].to_numpy().astype(np.float64))
+    return _with_features(docs, train(labelled), curve, held_beginnings)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

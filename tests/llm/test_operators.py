@@ -235,6 +235,17 @@ def test_toxicity_reads_words_to_their_end(spark, toxic, ordinary):
     assert len(got) > 40 and all((r.score >= 0.5) == (r.row.doc_id % 3 == 0) for r in got)
 
 
+def test_toxicity_learns_from_the_texts_that_fit_the_curve(spark):
+    # Made-up texts: one insult is common, the other has labels only where the curve may be fitted.
+    rng = random.Random(7)
+    part = lambda k: zlib.crc32(str(k).encode()) % 5
+    insult = lambda k: "" if k % 3 else " blarg blarg" if part(k) == 1 and k % 2 or k >= 600 else " zork zork"
+    rows = [(k, " ".join(rng.choice(WORDS) for _ in range(20)) + insult(k)) for k in range(660)]
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(600)], "doc_id long, toxic int")
+    got = toxicity.score(spark.createDataFrame(rows, "doc_id long, text string"), labels).where("row.doc_id >= 600").collect()
+    assert len(got) == 60 and all((r.score >= 0.5) == (r.row.doc_id % 3 == 0) for r in got)
+
+
 def test_words_of_unspaced_scripts_start_at_every_character():
     data, first, end, of_doc = toxicity._words(pa.array(["ab天地玄黄宇cd e", None, "ไทย", "𠀀𠀁"]))
     assert [bytes(data[a:b]).decode() for a, b in zip(first, end)] == [
