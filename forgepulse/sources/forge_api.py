@@ -2,10 +2,11 @@
 
 One input partition per (repository, entity), so many repositories page in
 parallel on the executors while each listing stays sequential (a page's
-cursor comes from the page before). Every response is yielded as one row,
-failed ones included, so the landing job can quarantine them:
-``repo, entity, page, fetched_at, status, body``. ``page`` counts requests
-within a listing. A request without a usable page (an error status, or a body
+cursor comes from the page before). Every page is yielded as one row, and so is
+every failed response, so the landing job can quarantine them:
+``repo, entity, page, fetched_at, status, body``. ``page`` counts the rows
+of a listing. An issue's comments beyond its first 100 are fetched page by page
+and put into the issue's row before it is yielded. A request without a usable page (an error status, or a body
 without the connection) is retried with the same cursor; when ``retries`` run
 out the read fails and names the listing, so no listing is cut short silently.
 Recorded exchanges are read by ``forgepulse.sources.exchanges`` instead.
@@ -18,11 +19,13 @@ variable holding the token) and ``retries`` (default 2).
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import os
 import time
 import urllib.error
 import urllib.request
+from collections.abc import Callable, Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -31,6 +34,7 @@ SCHEMA = "repo STRING, entity STRING, page INT, fetched_at TIMESTAMP, status INT
 ENTITIES = ("stargazers", "watchers", "forks", "issues", "pullRequests", "history")
 
 # Field selections of one edge per connection, as the API names them.
+COMMENT_FIELDS = "{ edges { node { body author { login } } } pageInfo { endCursor hasNextPage } }"
 LABELS = "labels(first: 100) { edges { node { name } } }"
 EDGE_FIELDS = {
     "stargazers": "starredAt node { id login name bio company createdAt updatedAt }",
@@ -38,7 +42,7 @@ EDGE_FIELDS = {
     "forks": "node { owner { login } name createdAt updatedAt }",
     "issues": (
         f"node {{ title number id url {LABELS} state stateReason closed body "
-        "comments(first: 100) { edges { node { body author { login } } } } "
+        f"comments(first: {PAGE_SIZE}) {COMMENT_FIELDS} "
         "createdAt updatedAt closedAt author { login } }"
     ),
     "pullRequests": f"node {{ title number id url {LABELS} createdAt updatedAt closedAt mergedAt author {{ login }} }}",
@@ -49,6 +53,13 @@ EDGE_FIELDS = {
 }
 
 
+#: The paging query of one issue's comments.
+COMMENTS_QUERY = (
+    "query($issue: ID!, $cursor: String) { node(id: $issue) { ... on Issue "
+    f"{{ comments(first: {PAGE_SIZE}, after: $cursor) {COMMENT_FIELDS} }} }} }}"
+)
+
+
 def graphql_query(entity: str) -> str:
     """The paging query of one connection, 100 edges after ``$cursor``."""
     conn = (
@@ -75,6 +86,15 @@ def page_info(body: str, entity: str) -> dict | None:
         return None
 
 
+def comments_page(body: str) -> dict | None:
+    """The comments connection of an answer to ``COMMENTS_QUERY``, or None when it has no usable one."""
+    try:
+        comments = json.loads(body)["data"]["node"]["comments"]
+        return comments if isinstance(comments["edges"], list) and comments["pageInfo"] else None
+    except (ValueError, KeyError, TypeError):
+        return None
+
+
 class HttpTransport:
     def __init__(self, endpoint: str, token_env: str):
         self.endpoint = endpoint
@@ -82,9 +102,14 @@ class HttpTransport:
 
     def fetch(self, repo: str, entity: str, cursor: str | None) -> tuple[int, str]:
         owner, name = repo.split("/", 1)
-        payload = json.dumps({"query": graphql_query(entity), "variables": {"owner": owner, "name": name, "cursor": cursor}})
+        return self._post(graphql_query(entity), {"owner": owner, "name": name, "cursor": cursor})
+
+    def fetch_comments(self, issue: str, cursor: str | None) -> tuple[int, str]:
+        return self._post(COMMENTS_QUERY, {"issue": issue, "cursor": cursor})
+
+    def _post(self, query: str, variables: dict) -> tuple[int, str]:
         req = urllib.request.Request(
-            self.endpoint, data=payload.encode(), method="POST",
+            self.endpoint, data=json.dumps({"query": query, "variables": variables}).encode(), method="POST",
             headers={"Authorization": f"bearer {self.token}", "Content-Type": "application/json"},
         )
         try:
@@ -113,22 +138,46 @@ class ForgeApiReader(DataSourceReader):
 
     def read(self, partition: Listing):
         transport = HttpTransport(self.options.get("endpoint", "https://api.github.com/graphql"), self.options.get("token_env", "FORGE_TOKEN"))
-        cursor, request, failures = None, 1, 0
-        while True:
-            status, body = transport.fetch(partition.repo, partition.entity, cursor)
-            yield (partition.repo, partition.entity, request, dt.datetime.now(dt.timezone.utc), status, body)
-            request += 1
-            info = page_info(body, partition.entity) if status == 200 else None
-            if info is None:
-                failures += 1
+        repo, entity, numbers = partition.repo, partition.entity, itertools.count(1)
+
+        def ask(fetch: Callable[[], tuple[int, str]], find: Callable[[str], dict | None], after: str) -> Iterator[tuple]:
+            """Yields a row for each failed answer; returns the usable one's time and body, and what ``find`` sees in it."""
+            for failures in itertools.count(1):
+                status, body = fetch()
+                at = dt.datetime.now(dt.timezone.utc)
+                found = find(body) if status == 200 else None
+                if found is not None:
+                    return at, body, found
+                yield repo, entity, next(numbers), at, status, body
                 if failures > self.retries:
                     raise RuntimeError(
-                        f"{partition.repo} {partition.entity}: {failures} requests after cursor {cursor!r} "
-                        f"gave no usable page, the last one status {status}"
+                        f"{repo} {entity}: {failures} requests after {after} gave no usable page, the last one status {status}"
                     )
                 time.sleep(min(60, 2 ** failures))
-                continue
-            failures = 0
+
+        def with_all_comments(body: str) -> Iterator[tuple]:
+            """Returns the page with the further comments of its issues; yields as ``ask`` does."""
+            page, changed = json.loads(body), False
+            for edge in page["data"]["repository"]["issues"].get("edges") or []:
+                issue = (edge or {}).get("node") or {}
+                comments = issue.get("comments") or {}
+                while (comments.get("pageInfo") or {}).get("hasNextPage"):
+                    cursor = comments["pageInfo"]["endCursor"]
+                    _, _, more = yield from ask(
+                        lambda: transport.fetch_comments(issue["id"], cursor), comments_page, f"comment cursor {cursor!r} of issue {issue['id']}"
+                    )
+                    comments["edges"] += more["edges"]
+                    comments["pageInfo"], changed = more["pageInfo"], True
+            return json.dumps(page) if changed else body
+
+        cursor = None
+        while True:
+            at, body, info = yield from ask(
+                lambda: transport.fetch(repo, entity, cursor), lambda body: page_info(body, entity), f"cursor {cursor!r}"
+            )
+            if entity == "issues":
+                body = yield from with_all_comments(body)
+            yield repo, entity, next(numbers), at, 200, body
             if not info.get("hasNextPage"):
                 return
             cursor = info.get("endCursor")

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from forgepulse.jobs import landing as J
@@ -101,3 +103,24 @@ def test_paging_retries_unusable_pages_and_raises_when_they_last(monkeypatch):
     responses = iter([page("true"), *bad, *bad])
     with pytest.raises(RuntimeError, match="a/b forks.*'c'"):
         list(reader.read(reader.partitions()[0]))
+
+
+def test_paging_fetches_all_comments_of_an_issue(monkeypatch):
+    # Made-up issues: one with 250 comments, one with a single comment, one without any.
+    def comments(n, start=0):
+        end = min(n, start + 100)
+        edges = [{"node": {"body": f"comment {k}", "author": None}} for k in range(start, end)]
+        return {"edges": edges, "pageInfo": {"endCursor": str(end), "hasNextPage": end < n}}
+
+    sizes = {"i1": 250, "i2": 1, "i3": 0}
+    issues = {"edges": [{"node": {"id": i, "comments": comments(n)}} for i, n in sizes.items()], "pageInfo": {"endCursor": "c", "hasNextPage": False}}
+    failures = [(502, "")]
+    answer = lambda self, issue, cursor: failures.pop() if failures else (200, json.dumps({"data": {"node": {"comments": comments(sizes[issue], int(cursor))}}}))
+    monkeypatch.setattr(forge_api.time, "sleep", lambda s: None)
+    monkeypatch.setattr(forge_api.HttpTransport, "fetch", lambda self, repo, entity, cursor: (200, json.dumps({"data": {"repository": {"issues": issues}}})))
+    monkeypatch.setattr(forge_api.HttpTransport, "fetch_comments", answer, raising=False)
+    reader = forge_api.ForgeApiReader({"repos": "a/b", "entities": "issues"})
+    failed, page = reader.read(reader.partitions()[0])
+    assert (failed[2], failed[4], page[2], page[4]) == (1, 502, 2, 200)
+    found = [e["node"]["comments"]["edges"] for e in json.loads(page[5])["data"]["repository"]["issues"]["edges"]]
+    assert [[c["node"]["body"] for c in edges] for edges in found] == [[f"comment {k}" for k in range(n)] for n in sizes.values()]
