@@ -1,7 +1,9 @@
-"""Every dashboard figure of every repository and package, as rows of one table.
+"""The dashboard's default figures of every repository and package, as rows of one table.
 
 Each figure is a row ``subject, panel, at, series, value``. The panels hold
-what the per-repository and per-package metrics of the same names return.
+what the per-repository and per-package metrics of the same names return with
+their default choices: stars by day, and downloads by major version. The
+metrics themselves give other periods, companies and dimensions.
 """
 
 from __future__ import annotations
