@@ -84,14 +84,14 @@ def render(role: str, text: str) -> tuple[str, int, int]:
 
 
 def format_turns(conversations: DataFrame, learn_from: str = "assistant") -> DataFrame:
-    """One row per turn of ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``, any others), in order.
+    """One row per turn of ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``, any others).
 
     Returns ``conv_id``, ``turn``, ``formatted``, and ``loss_start`` and
     ``loss_end``: the characters of ``formatted`` that bear loss, none but for
     the role ``learn_from``. A conversation is its turns' ``formatted`` in a
-    row. A null text or role is empty. Turns that share a number are ordered by
-    role and text; repeated rows are repeated turns. One task streams through a
-    conversation turn by turn, however long it is.
+    row, by ``turn``. A null text or role is empty; repeated rows are repeated
+    turns. Turns are formatted where they are read, so a long conversation
+    spreads over many tasks and its rows come in no order.
     """
     kind, turn = (conversations.schema[c].dataType.simpleString() for c in ("conv_id", "turn"))
 
@@ -108,8 +108,7 @@ def format_turns(conversations: DataFrame, learn_from: str = "assistant") -> Dat
                 ], names=["conv_id", "turn", "formatted", "loss_start", "loss_end"])
 
     empty = lambda c: F.coalesce(F.col(c), F.lit("")).alias(c)
-    ordered = conversations.select("conv_id", "turn", empty("role"), empty("text")).repartition("conv_id")
-    return ordered.sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(
+    return conversations.select("conv_id", "turn", empty("role"), empty("text")).mapInArrow(
         run, f"conv_id {kind}, turn {turn}, formatted string, loss_start long, loss_end long"
     )
 
@@ -118,11 +117,29 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Reads conversations back from ``format_turns``: their turns, and what bears loss, as digests.
 
     ``turns_sha256`` covers role, line end, text and line end of each turn;
-    ``loss_sha256`` the texts under the loss mask without escapes.
+    ``loss_sha256`` the texts under the loss mask without escapes. Turns that
+    share a number are ordered by role and text. Turns are parsed where they
+    are; only the running digests need a conversation in one task, which
+    streams through it however long it is.
     """
-    kind = formatted.schema["conv_id"].dataType.simpleString()
+    kind, turn = (formatted.schema[c].dataType.simpleString() for c in ("conv_id", "turn"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            turns, learns = [], []
+            texts = batch["formatted"].to_pylist()
+            for text, start, end in zip(texts, batch["loss_start"].to_pylist(), batch["loss_end"].to_pylist()):
+                [(role, said, _, _)] = parse(text)
+                if unescape(text[start:end]) != (said if end > start else ""):
+                    raise ValueError(f"the loss mask of a turn of {role!r} doesn't cover its text")
+                turns.append((role, said))
+                learns.append(end > start)
+            yield pa.RecordBatch.from_arrays([
+                batch["conv_id"], batch["turn"], pa.array([t[0] for t in turns], pa.string()), pa.array([t[1] for t in turns], pa.string()),
+                pa.array(learns, pa.bool_()), pa.array([len(t) for t in texts], pa.int64()),
+            ], names=["conv_id", "turn", "role", "text", "learns", "chars"])
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_: list | None = None
 
         def row(c: list) -> list:
@@ -135,22 +152,23 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         like = None
         for batch in batches:
             done, like = [], batch["conv_id"].type
-            for conv, text, start, end in zip(*(batch[c].to_pylist() for c in ("conv_id", "formatted", "loss_start", "loss_end"))):
+            for conv, role, said, learns, chars in zip(*(batch[c].to_pylist() for c in ("conv_id", "role", "text", "learns", "chars"))):
                 if open_ is None or open_[0] != conv:
                     if open_:
                         done.append(row(open_))
                     open_ = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                for role, said, _, _ in parse(text):
-                    open_[1] += 1
-                    open_[2].update(f"{role}\n{said}\n".encode())
-                learnt = unescape(text[start:end])
-                open_[3] += len(learnt)
-                open_[4].update(learnt.encode())
-                open_[5] += len(text)
+                open_[1] += 1
+                open_[2].update(f"{role}\n{said}\n".encode())
+                if learns:
+                    open_[3] += len(said)
+                    open_[4].update(said.encode())
+                open_[5] += chars
             if done:
                 yield batch_of(done, like)
         if open_:
             yield batch_of([row(open_)], like)
 
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    return formatted.mapInArrow(run, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    turns = formatted.mapInArrow(parsed, f"conv_id {kind}, turn {turn}, role string, text string, learns boolean, chars long")
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    return ordered.mapInArrow(digest, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

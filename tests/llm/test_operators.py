@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forgepulse.llm import chat, decontaminate, near_duplicates, packing, quality, repeats, token_counts, token_files, tokens, toxicity, warc
@@ -205,6 +206,15 @@ def test_chat_round_trip(spark):
     assert (got[2].n_turns, got[2].loss_chars) == (1, 0)
 
 
+def test_turns_of_one_conversation_are_formatted_by_many_tasks(spark):
+    # Made-up turns, all without a conversation id.
+    rows = spark.range(0, 400, 1, 4).selectExpr("cast(null as long) conv_id", "id turn", "'user' role", "concat('turn ', id) text")
+    formatted = chat.format_turns(rows)
+    assert formatted.select(F.spark_partition_id()).distinct().count() == 4
+    said = "".join(f"user\nturn {k}\n" for k in range(400))
+    assert [(r.n_turns, r.turns_sha256) for r in chat.conversation_digests(formatted).collect()] == [(400, hashlib.sha256(said.encode()).hexdigest())]
+
+
 def test_toxicity_finds_made_up_insults(spark):
     rng = random.Random(3)
     rows = [(k, " ".join(rng.choice(WORDS) + str(rng.randrange(40)) for _ in range(40)) + (f" zork{rng.randrange(99)}" * 3 if k % 4 == 0 else "")) for k in range(600)]
