@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.llm import bytesops as B
-from forgepulse.llm.tables import read
+from forgepulse.llm.tables import Scratch, read
 
 WINDOW = 13
 #: Test items are sent to the documents in blocks of about this many bytes of text.
@@ -184,7 +184,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, block
         F.struct("*").alias("row"), "text", F.lit(0).cast("long").alias("n_words"),
         *(F.array().cast(t).alias(c) for c, t in (("hit_starts", "array<long>"), ("hit_ends", "array<long>"), ("items", "array<string>"))),
     )
+    scratch, columns = Scratch(docs.sparkSession), found.columns
     for k in range(blocks):
+        if k:  # Saving the hits so far lets go of the block before, here and in the tasks.
+            saved = scratch.save(found.drop("text"), "benchmark-hits")
+            scratch.keep_only(saved)
+            found = saved.withColumn("text", F.col("row.text")).select(columns)
         block = source.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).toArrow()
         passages = Passages(block, window)
 

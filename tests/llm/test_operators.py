@@ -113,6 +113,14 @@ def test_decontamination(spark, docs):
             assert {k for a, b in zip(got[i].hit_starts, got[i].hit_ends) for k in range(a, b)} == hit
 
 
+def test_decontamination_holds_one_block_of_the_benchmark(spark, docs):
+    items = docs.where("length(text) > 100").selectExpr("doc_id item_id", "text")
+    whole, blocks = (decontaminate.find_passages(docs, items, block_bytes=n) for n in (1 << 24, 20_000))
+    assert blocks._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    rows = lambda found: sorted(map(repr, found.select("row.doc_id", "n_words", "hit_starts", "hit_ends", "items").collect()))
+    assert rows(blocks) == rows(whole)
+
+
 def test_quality(docs):
     text = docs.text
     got = docs.select("doc_id", quality.repeated_words(quality.words(text)).alias("again"), quality.repeated_lines(text).alias("lines"), quality.word_chars(text).alias("chars")).collect()
