@@ -6,7 +6,6 @@ Two different strings share one with a chance of about 2**-64 a pair.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,24 +56,38 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@functools.lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, _BASE, np.uint64), np.full(size, _INVERSE, np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+#: Powers of the base are held for one block of bytes, and for the starts of blocks.
+_BLOCK = 1 << 16
+
+
+def _powers(base: int, size: int) -> np.ndarray:
+    out = np.full(size, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+_UP, _DOWN = _powers(_BASE, _BLOCK), _powers(_INVERSE, _BLOCK)
 
 
 class SpanHasher:
     """Hashes any byte ranges of ``data`` after one pass over it."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(20, int(len(data)).bit_length())
-        up, self._down = _powers(size)
+        blocks = len(data) // _BLOCK + 1
+        self._down = _powers(pow(_INVERSE, _BLOCK, 2**64), blocks)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=self._sums[1:])
+        for k, up in enumerate(_powers(pow(_BASE, _BLOCK, 2**64), blocks)):
+            at = k * _BLOCK
+            part = _BYTE_VALUES[data[at : at + _BLOCK]]
+            part *= _UP[: len(part)]
+            part *= up
+            sums = self._sums[at + 1 : at + 1 + len(part)]
+            np.cumsum(part, out=sums)
+            sums += self._sums[at]
 
     def __call__(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self._sums[end] - self._sums[first]) * self._down[first])
+        down = _DOWN[first % _BLOCK] * self._down[first // _BLOCK]
+        return mix((self._sums[end] - self._sums[first]) * down)
 
 
 def words(data: np.ndarray, starts: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
