@@ -1,4 +1,4 @@
-"""Whole-lake jobs: refresh every curated table from fetched listings, and compute every dashboard figure."""
+"""Whole-lake jobs: fetch listings from the API, refresh every curated table from them, and compute every dashboard figure."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 
 from forgepulse.jobs.activity import raw_tables
 from forgepulse.jobs.curation import curate_all
@@ -18,8 +19,9 @@ from forgepulse.plans.curate import DEFAULT_STAMP, ORDER
 from forgepulse.schemas import API_ENTITY, ENTITIES
 from forgepulse.session import lake_root, use_utc
 from forgepulse.sources.exchanges import listing_pages, read_exchanges, write_listing_pages
+from forgepulse.sources.forge_api import ForgeApiDataSource, stream_api
 from forgepulse.sources.pages import read_pages
-from forgepulse.sources.tables import read_downloads
+from forgepulse.sources.tables import read_downloads, table_path
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,32 @@ def fetch_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fetch_listings(
+    spark: SparkSession, tables_dir: str, repos: list[str], entities: list[str] | None = None,
+    source: type[DataSource] = ForgeApiDataSource, **options: str,
+) -> DataFrame:
+    """Fetches whole listings of ``repos`` from the live API into ``<tables_dir>/api_exchanges.parquet``.
+
+    ``refresh_lake`` then curates what lies there. A fetch that was stopped, or
+    that failed because the API gave no usable answer, goes on after the last
+    landed page when the job runs again with the same folder and repositories.
+    Once every listing has ended, a further run fetches nothing; a new fetch
+    takes a new folder. ``options`` are those of ``forgepulse.sources.forge_api``.
+    """
+    use_utc(spark)
+    query = (
+        stream_api(spark, repos, entities, source, **options).writeStream.format("parquet")
+        .option("path", table_path(tables_dir, "api_exchanges"))
+        .option("checkpointLocation", f"{tables_dir.rstrip('/')}/_fetch")
+        .start()
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return read_exchanges(spark, tables_dir)
+
+
 def _curated_summary(table: DataFrame, entity: str) -> DataFrame:
     time, person = F.col(ORDER[entity][1]), "email" if entity == "commits" else "login"
     return table.groupBy("repo").agg(
