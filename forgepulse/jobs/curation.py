@@ -1,11 +1,13 @@
 """Curation jobs: raw edge tables -> validated, deduplicated curated snapshots.
 
-Curated tables live under ``<lake>/curated/<entity>``, where ``<lake>`` is
-``lake_dir`` when given, else ``forgepulse.session.lake_root``.
+Curated tables live under ``<lake>/curated/<entity>/run=<id>``, where ``<lake>`` is
+``lake_dir`` when given, else ``forgepulse.session.lake_root``. The latest commit
+says which run's folder is current (``forgepulse.sources.lake``).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +17,29 @@ from forgepulse.operators.dedupe import payload_digest
 from forgepulse.operators.quality import EmptyTableError, count_tables, require_rows, stage_report
 from forgepulse.plans.curate import CURATE, DEFAULT_STAMP
 from forgepulse.schemas import EDGE_COLUMNS, ENTITIES
-from forgepulse.session import fresh_work_folder, lake_root, remove_own_folder, use_utc
-from forgepulse.sources.lake import read_snapshot, write_snapshot
+from forgepulse.session import lake_root, remove_own_folder, use_utc
+from forgepulse.sources.lake import commit_folders, committed_folders, read_snapshot, write_snapshot
 from forgepulse.sources.tables import check_raw_schema, read_raw
 
 
+def _lake(spark: SparkSession, lake_dir: str | None) -> str:
+    return (lake_dir or lake_root(spark)).rstrip("/")
+
+
 def curated_path(spark: SparkSession, entity: str, lake_dir: str | None = None) -> str:
-    return f"{(lake_dir or lake_root(spark)).rstrip('/')}/curated/{entity}"
+    """Folder of the entity's current snapshot."""
+    lake = _lake(spark, lake_dir)
+    return f"{lake}/{committed_folders(spark, lake)[entity]}"
 
 
 def _curate_one(spark, tables_dir, entity, extracted_at, lake_dir):
     use_utc(spark)
+    check_raw_schema(spark, tables_dir, entity)
     raw = require_rows(read_raw(spark, tables_dir, entity), entity)
-    curated = CURATE[entity](raw, extracted_at)
-    path = curated_path(spark, entity, lake_dir)
-    write_snapshot(curated, path)
-    return read_snapshot(spark, path, curated.schema)
+    lake = _lake(spark, lake_dir)
+    folders, tables = write_curated(spark, {entity: raw}, extracted_at, lake)
+    commit_folders(spark, lake, folders)
+    return tables[entity]
 
 
 def curate_commits(spark, tables_dir, extracted_at=DEFAULT_STAMP, lake_dir=None):
@@ -119,45 +128,56 @@ def duplicate_edges_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def write_curated(
+    spark: SparkSession, raws: Mapping[str, DataFrame], extracted_at: str, lake: str
+) -> tuple[dict[str, str], dict[str, DataFrame]]:
+    """Curates each entity of ``raws`` into a new folder; readers see none of it before it is committed.
+
+    Returns the folders, relative to ``lake``, and the tables read back. If one
+    fails, the folders written so far are removed.
+    """
+    run, folders, tables = uuid.uuid4().hex, {}, {}
+    try:
+        for e in (e for e in ENTITIES if e in raws):
+            folders[e] = f"curated/{e}/run={run}"
+            curated = CURATE[e](raws[e], extracted_at)
+            write_snapshot(curated, f"{lake}/{folders[e]}")
+            tables[e] = read_snapshot(spark, f"{lake}/{folders[e]}", curated.schema)
+    except BaseException:
+        _discard(spark, lake, folders)
+        raise
+    return folders, tables
+
+
+def _discard(spark: SparkSession, lake: str, folders: dict[str, str]) -> None:
+    for folder in folders.values():
+        remove_own_folder(spark, f"{lake}/{folder}")
+
+
 def curate_all(
     spark: SparkSession, raws: Mapping[str, DataFrame], extracted_at: str = DEFAULT_STAMP, lake_dir: str | None = None
 ) -> tuple[list[tuple], dict[str, DataFrame]]:
-    """Validates, curates, validates again and writes a table for each entity of ``raws``.
+    """Validates, curates, validates again and switches to the new tables for each entity of ``raws``.
 
     Returns the validation report's rows and the written tables.
 
-    Each curation runs once and is staged as plain parquet in a fresh folder
-    under the shared work folder, outside the lake. The transform counts
-    then come from the staged files' footers, and the lake tables are
-    replaced from the staged files by a scan and a write, with no shuffle.
-    Staged files are durable, so a lost executor costs only its running
-    tasks, where cached blocks would send the whole curation back through
-    its shuffles. No lake table is touched unless every check passes;
-    the staging folder is removed once the lake holds the snapshot.
+    Each curation runs once, straight into its place in the lake, and is counted
+    from the files' footers. The files are durable, so a lost executor costs only
+    its running tasks. All tables become current with one commit after every
+    check has passed; until then, and if the run stops anywhere, readers keep
+    the snapshot before.
     """
-    entities = [e for e in ENTITIES if e in raws]
+    lake, entities = _lake(spark, lake_dir), [e for e in ENTITIES if e in raws]
     extract_counts = count_tables(raws)
     _, extract_rows, empty = stage_report(spark, "extract", extract_counts, entities)
     if empty:
         raise EmptyTableError(empty, extract_rows)
-    staging = fresh_work_folder(spark, "staging/curation")
-    try:
-        staged = {}
-        for e in entities:
-            curated = CURATE[e](raws[e], extracted_at)
-            curated.write.mode("overwrite").parquet(f"{staging}/{e}")
-            staged[e] = read_snapshot(spark, f"{staging}/{e}", curated.schema)
-        transform_counts = count_tables(staged)
-        _, transform_rows, empty = stage_report(spark, "transform", transform_counts, entities)
-        if empty:
-            raise EmptyTableError(empty, extract_rows + transform_rows)
-        tables = {}
-        for e in entities:
-            path = curated_path(spark, e, lake_dir)
-            write_snapshot(staged[e], path)
-            tables[e] = read_snapshot(spark, path, staged[e].schema)
-    finally:
-        remove_own_folder(spark, staging)
+    folders, tables = write_curated(spark, raws, extracted_at, lake)
+    _, transform_rows, empty = stage_report(spark, "transform", count_tables(tables), entities)
+    if empty:
+        _discard(spark, lake, folders)
+        raise EmptyTableError(empty, extract_rows + transform_rows)
+    commit_folders(spark, lake, folders)
     return extract_rows + transform_rows, tables
 
 
@@ -175,8 +195,9 @@ def resume_curation(spark: SparkSession, tables_dir: str, extracted_at: str = DE
     """
     curate_all(spark, _raws(spark, tables_dir), extracted_at, lake_dir)
     parts = []
-    for e in ENTITIES:
-        table = spark.read.schema("extracted_at STRING").parquet(curated_path(spark, e, lake_dir))
+    lake = _lake(spark, lake_dir)
+    for e, folder in committed_folders(spark, lake).items():
+        table = spark.read.schema("extracted_at STRING").parquet(f"{lake}/{folder}")
         parts.append(
             table.agg(
                 F.count_distinct("extracted_at").cast("bigint").alias("stamps"),

@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 
 from forgepulse.schemas import API_ENTITY
 from forgepulse.sources.api import parse_responses
-from forgepulse.sources.layout import clustered_for_folders
+from forgepulse.sources.pages import write_page_files
 from forgepulse.sources.tables import table_path
 
 EXCHANGES_DDL = (
     "exchange_id BIGINT, listing_id BIGINT, repo STRING, entity STRING, after_cursor STRING, attempt INT, "
     "fetched_at TIMESTAMP, status INT, body STRING"
 )
-_STEPS_DDL = "listing_id BIGINT, exchange_id BIGINT, page INT, edges INT, cut_short BOOLEAN"
+_STEPS_DDL = "listing_id BIGINT, exchange_id BIGINT, page INT, edges INT, next_cursor STRING, cut_short BOOLEAN"
+#: One row per landed page; ``next_cursor`` is null after a listing's last page.
+PAGES_DDL = "listing_id BIGINT, repo STRING, entity STRING, exchange_id BIGINT, page INT, edges INT, next_cursor STRING, cut_short BOOLEAN"
 
 
 def read_exchanges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,20 +32,31 @@ def read_exchanges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(EXCHANGES_DDL).parquet(table_path(tables_dir, "api_exchanges"))
 
 
-def _follow(answers: pd.DataFrame) -> pd.DataFrame:
-    """One listing's pages in order; a listing without a first page gives one row without an exchange."""
+def _follow(answers: pd.DataFrame, at_most: float) -> pd.DataFrame:
+    """One listing's next pages in order; a listing without a further page gives one row without an exchange."""
     by_cursor = {a.after_cursor: a for a in answers.itertuples() if a.usable}
-    steps, cursor, more = [], "", True
-    while more and cursor in by_cursor:
+    cursor, landed = answers.start_cursor.iloc[0], int(answers.landed.iloc[0])
+    steps = []
+    while cursor in by_cursor and len(steps) < at_most:
         answer = by_cursor.pop(cursor)
-        steps.append([answer.exchange_id, len(steps) + 1, answer.edges])
-        cursor, more = answer.end_cursor, answer.has_next_page
-    pages = pd.DataFrame(steps or [[None, 0, 0]], columns=["exchange_id", "page", "edges"])
-    return pages.assign(listing_id=answers.listing_id.iloc[0], cut_short=bool(more))
+        cursor = answer.end_cursor if answer.has_next_page else None
+        steps.append([answer.exchange_id, landed + len(steps) + 1, answer.edges, cursor])
+    pages = pd.DataFrame(steps or [[None, 0, 0, cursor]], columns=["exchange_id", "page", "edges", "next_cursor"])
+    return pages.assign(listing_id=answers.listing_id.iloc[0], cut_short=cursor is not None and len(steps) < at_most)
 
 
-def listing_pages(exchanges: DataFrame) -> DataFrame:
-    """``listing_id, repo, entity, exchange_id, page, edges, cut_short``: each listing's pages, numbered from 1.
+def positions(pages: DataFrame) -> DataFrame:
+    """Where each listing's next page is, given its landed ones: ``start_cursor`` (null: there is none) and ``landed`` pages."""
+    last = pages.groupBy("listing_id").agg(F.max(F.struct("page", "next_cursor")).alias("last"))
+    return last.select("listing_id", F.col("last.next_cursor").alias("start_cursor"), F.col("last.page").alias("landed"))
+
+
+def listing_pages(exchanges: DataFrame, landed: DataFrame | None = None, at_most: int | None = None) -> DataFrame:
+    """Each listing's pages, numbered from 1, with the columns of ``PAGES_DDL``.
+
+    With ``landed`` (such rows of earlier runs) a listing goes on after its last
+    landed page, and complete ones are left out. ``at_most`` stops each listing
+    after so many new pages.
 
     ``cut_short`` marks all rows of a listing that broke off before its last
     page; one that never got a first page has a single row, page 0. Only
@@ -59,9 +72,16 @@ def listing_pages(exchanges: DataFrame) -> DataFrame:
         ).alias("answer"),
     )
     first = answers.groupBy("listing_id", "repo", "entity", "usable", "after_cursor").agg(F.min("answer").alias("answer"))
-    steps = first.select("listing_id", "usable", "after_cursor", "answer.*").drop("fetched_at").groupBy("listing_id").applyInPandas(_follow, _STEPS_DDL)
+    if landed is None:
+        first = first.withColumns({"start_cursor": F.lit(""), "landed": F.lit(0)})
+    else:
+        first = first.join(positions(landed).withColumn("known", F.lit(True)), "listing_id", "left").where("known IS NULL OR start_cursor IS NOT NULL")
+        first = first.withColumns({"start_cursor": F.coalesce("start_cursor", F.lit("")), "landed": F.coalesce("landed", F.lit(0))})
+    limit = float("inf") if at_most is None else at_most
+    answers = first.select("listing_id", "usable", "after_cursor", "start_cursor", "landed", "answer.*").drop("fetched_at")
+    steps = answers.groupBy("listing_id").applyInPandas(lambda group: _follow(group, limit), _STEPS_DDL)
     listings = first.groupBy("listing_id").agg(F.min("repo").alias("repo"), F.min("entity").alias("entity"))
-    return listings.join(steps, "listing_id")
+    return listings.join(steps, "listing_id").select("listing_id", "repo", "entity", "exchange_id", "page", "edges", "next_cursor", "cut_short")
 
 
 def write_listing_pages(exchanges: DataFrame, pages: DataFrame, pages_dir: str) -> None:
@@ -70,10 +90,6 @@ def write_listing_pages(exchanges: DataFrame, pages: DataFrame, pages_dir: str)
     for name in API_ENTITY.values():
         path = "defaultBranchRef.target.history" if name == "history" else name
         edges = F.when(F.col("entity") == name, F.get_json_object("body", f"$.data.repository.{path}.edges")).otherwise(edges)
-    bodies = exchanges.select("exchange_id", "fetched_at", edges.alias("value"))
-    files = pages.filter("page > 0").join(bodies, "exchange_id").select(
-        "entity", "repo", F.concat_ws("-", "listing_id", "page").alias("page"),
-        F.date_format("fetched_at", "yyyyMMdd'T'HHmmssSSSSSS'Z'").alias("fetched_at"), F.coalesce("value", F.lit("[]")).alias("value"),
-    )
-    folders = ["entity", "repo", "page", "fetched_at"]
-    clustered_for_folders(files, folders).write.partitionBy(*folders).text(pages_dir)
+    bodies = exchanges.select("exchange_id", edges.alias("value"))
+    files = pages.filter("page > 0").join(bodies, "exchange_id").select("entity", "repo", "listing_id", "page", F.coalesce("value", F.lit("[]")).alias("value"))
+    write_page_files(files, ["entity", "repo"], ["listing_id", "page"], pages_dir, "append")

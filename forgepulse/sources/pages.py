@@ -1,9 +1,8 @@
 """Landed page files: one JSON array of edges per fetched API page.
 
-Layout: ``<entity_dir>/repo=<owner%2Fname>/page=<n>/fetched_at=<stamp>/*.json``;
-each file holds one page, an (indented) JSON array of edges whose times are
-ISO text ending in ``Z``. Folder names carry the landing columns, so readers
-recover them by partition discovery.
+Layout: one folder per repository, ``<entity_dir>/repo=<owner%2Fname>``, with one
+file per page: an (indented) JSON array of edges whose times are ISO text ending
+in ``Z``. Readers recover ``repo`` from the folder by partition discovery.
 """
 
 from __future__ import annotations
@@ -24,19 +23,24 @@ def write_pages(edges: DataFrame, entity: str, entity_dir: str, indent: bool = T
 
     A page holds at most the API's page size of edges, so collecting one page
     into one array is bounded. Edges are sorted within the page, so a
-    rewritten page (a retried task) is byte for byte the same. Pages are
-    range-clustered on their folder keys, so each task writes a run of
-    neighbouring folders.
+    rewritten page (a retried task) is byte for byte the same.
     """
     cols = EDGE_COLUMNS[entity]
     options = {"timestampFormat": ISO_Z, "pretty": str(indent).lower()}
     pages = edges.groupBy("repo", "page", "fetched_at").agg(
         F.to_json(F.array_sort(F.collect_list(F.struct(*cols))), options).alias("value")
     )
-    stamp = F.date_format("fetched_at", "yyyyMMdd'T'HHmmssSSSSSS'Z'")
-    folders = ["repo", "page", "fetched_at"]
-    clustered = clustered_for_folders(pages.select("repo", "page", stamp.alias("fetched_at"), "value"), folders)
-    clustered.write.mode("overwrite").partitionBy(*folders).text(entity_dir)
+    write_page_files(pages, ["repo"], ["page", "fetched_at"], entity_dir, "overwrite")
+
+
+def write_page_files(pages: DataFrame, folders: list[str], spread: list[str], path: str, mode: str) -> None:
+    """Writes each row's ``value`` as a file of its own in the folder that ``folders`` name.
+
+    Rows are range-clustered on ``folders`` and ``spread``, so a task writes a run
+    of neighbouring folders and a large repository's pages come from many tasks.
+    """
+    clustered = clustered_for_folders(pages, folders, spread).select(*folders, "value")
+    clustered.write.mode(mode).option("maxRecordsPerFile", 1).partitionBy(*folders).text(path)
 
 
 def read_pages(
@@ -53,7 +57,7 @@ def read_pages(
     edge at all (no files, or only ``[]`` pages) raises an error naming it.
     Times are parsed as UTC; ``repo`` comes from the folder names.
     """
-    schema = f"{edge_schema(entity)}, repo STRING, page STRING, fetched_at STRING"
+    schema = f"{edge_schema(entity)}, repo STRING"
     df = (
         spark.read.schema(schema)
         .option("multiLine", multi_line)
