@@ -23,9 +23,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.jobs import activity, community, curation, downloads, lake, landing, streams
+from forgepulse.jobs import activity, community, curation, downloads, lake, landing, streams, trackers
 
-_MODULES = (downloads, activity, community, curation, lake, landing, streams)
+_MODULES = (downloads, activity, community, curation, lake, landing, streams, trackers)
 
 
 def jobs_by_name() -> dict[str, Callable[..., DataFrame]]:

@@ -120,6 +120,11 @@ def approx_total_versions_all_projects(spark, tables_dir, start=P.DEFAULT_START,
     return P.approx_total_versions_all_projects(_downloads(spark, tables_dir), start, end)
 
 
+def release_adoption(spark, tables_dir):
+    """How fast each major version of every package was taken up."""
+    return P.release_adoption(_downloads(spark, tables_dir))
+
+
 def export_download_chunks(spark, tables_dir, project=P.DEFAULT_PROJECT, out_dir: str | None = None):
     """Writes one package's rows as 7-day chunks, one folder per non-empty chunk.
 

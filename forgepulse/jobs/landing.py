@@ -14,7 +14,8 @@ from forgepulse.sources.snapshots import current_version, read_version, write_ve
 from forgepulse.sources.tables import read_api_responses, read_raw
 
 
-def _source_key(tables_dir: str) -> str:
+def source_key(tables_dir: str) -> str:
+    """A folder name for what is kept of one folder of tables."""
     return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
@@ -25,7 +26,7 @@ def land_api_pages(spark: SparkSession, tables_dir: str, raw_zone: str | None =
     under ``<raw_zone>/quarantine``; returns the landed edges read back.
     """
     use_utc(spark)
-    zone = raw_zone or f"{lake_root(spark)}/raw_zone/{_source_key(tables_dir)}"
+    zone = raw_zone or f"{lake_root(spark)}/raw_zone/{source_key(tables_dir)}"
     parsed = api.parse_responses(read_api_responses(spark, tables_dir))
     edges = api.unwrap_edges(parsed)
     clustered = clustered_for_folders(edges, ["repo", "entity"], ["response_id", "edge_index"])
@@ -45,7 +46,7 @@ def _upsert(spark, versions: DataFrame, columns, ddl: str, path: str) -> DataFra
 def upsert_issue_snapshot(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Merges landed issue edges into the current-state issue table; returns it."""
     use_utc(spark)
-    path = snapshot_dir or f"{lake_root(spark)}/snapshots/issues/{_source_key(tables_dir)}"
+    path = snapshot_dir or f"{lake_root(spark)}/snapshots/issues/{source_key(tables_dir)}"
     versions = S.issue_versions(read_raw(spark, tables_dir, "issues"))
     return _upsert(spark, versions, S.ISSUE_COLUMNS, S.ISSUE_DDL, path)
 
@@ -53,6 +54,6 @@ def upsert_issue_snapshot(spark: SparkSession, tables_dir: str, snapshot_dir: st
 def upsert_pull_snapshot(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Merges landed pull-request edges into the current-state pull table; returns it."""
     use_utc(spark)
-    path = snapshot_dir or f"{lake_root(spark)}/snapshots/pulls/{_source_key(tables_dir)}"
+    path = snapshot_dir or f"{lake_root(spark)}/snapshots/pulls/{source_key(tables_dir)}"
     versions = S.pull_versions(read_raw(spark, tables_dir, "pulls"))
     return _upsert(spark, versions, S.PULL_COLUMNS, S.PULL_DDL, path)

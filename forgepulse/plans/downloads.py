@@ -138,6 +138,33 @@ def downloads_by_major_all_projects(df: DataFrame, start: DateLike = DEFAULT_STA
     return by_major(in_range(df, start, end), by=["project"]).select("project", "version", "downloads")
 
 
+def release_adoption(df: DataFrame, days: int = 28) -> DataFrame:
+    """Per package and major version: its downloads, its greatest share of ``days`` days, and when it first had most of them.
+
+    Shares are taken on the days on which the package has downloads of any major.
+    Both sums run over daily series; a major's series goes on for ``days`` days
+    after its last download, when its share is zero for good.
+    """
+    major = V.major(F.col("version"))
+    kept = df.select("project", major.alias("major"), "date", "count").where(F.col("major").isNotNull() & ~V.is_prefixed(F.col("major")))
+    daily_major = kept.groupBy("project", "major", "date").agg(F.sum("count").alias("n"))
+    total = rolling_days(daily_major.groupBy("project", "date").agg(F.sum("n").alias("n")), ["project"], "date", "n", "all", days).drop("n")
+    majors = daily_major.groupBy("project", "major").agg(F.min("date").alias("first_date"), F.max("date").alias("last"), F.sum("n").alias("downloads"))
+    series = majors.select("project", "major", F.explode(F.sequence("first_date", F.date_add("last", days - 1))).alias("date"))
+    series = series.join(total.where("all > 0"), ["project", "date"], "left").join(daily_major, ["project", "major", "date"], "left")
+    series = rolling_days(series, ["project", "major"], "date", "n", "own", days).where("all IS NOT NULL")
+    own = F.coalesce("own", F.lit(0))
+    peaks = series.groupBy("project", "major").agg(
+        F.max(own / F.col("all")).alias("peak"), F.min(F.when(2 * own > F.col("all"), F.col("date"))).alias("majority_on")
+    )
+    # On all other days of the package the share is zero.
+    any_share = total.groupBy("project").agg(F.when(F.max("all") > 0, F.lit(0.0)).alias("zero"))
+    return majors.join(peaks, ["project", "major"], "left").join(any_share, "project").select(
+        "project", "major", "first_date", "downloads", F.coalesce("peak", "zero").alias("peak_share"), "majority_on",
+        F.datediff("majority_on", "first_date").alias("days_to_majority"),
+    )
+
+
 def by_dimension(df: DataFrame, dimension: str | None, by: Sequence[str] = ()) -> DataFrame:
     """Daily downloads split by major version, a stored column, or nothing.
 
@@ -497,6 +524,22 @@ SELECT project, date, version,
 FROM s WHERE version IS NOT NULL AND NOT starts_with(version, 'v') AND strpos(version, 'dev') = 0
 """
 
+RELEASE_ADOPTION_SQL = """
+WITH k AS (
+  SELECT project, split_part(version, '.', 1) AS major, date, sum(count) AS n FROM downloads
+  WHERE version IS NOT NULL AND NOT starts_with(version, 'v') GROUP BY ALL),
+d AS (SELECT project, date, sum(n) AS n FROM k GROUP BY ALL),
+t AS (SELECT project, date, sum(n) OVER (PARTITION BY project ORDER BY date RANGE BETWEEN INTERVAL 27 DAY PRECEDING AND CURRENT ROW) AS total FROM d),
+m AS (SELECT project, major, min(date) AS first_date, CAST(sum(n) AS BIGINT) AS downloads FROM k GROUP BY ALL),
+s AS (
+  SELECT m.project, m.major, t.date, total, coalesce(sum(k.n), 0) AS own
+  FROM m JOIN t ON t.project = m.project AND total > 0
+  LEFT JOIN k ON k.project = m.project AND k.major = m.major AND k.date BETWEEN t.date - 27 AND t.date GROUP BY ALL),
+p AS (SELECT project, major, max(own / total) AS peak_share, min(date) FILTER (2 * own > total) AS majority_on FROM s GROUP BY ALL)
+SELECT project, major, first_date, downloads, peak_share, majority_on, CAST(majority_on - first_date AS INTEGER) AS days_to_majority
+FROM m LEFT JOIN p USING (project, major)
+"""
+
 EXPORT_DOWNLOAD_CHUNKS_SQL = """
 WITH p AS (SELECT * FROM downloads WHERE project = 'dataloom'),
 lo AS (SELECT min(date) AS lo FROM p)

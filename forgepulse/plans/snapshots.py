@@ -36,14 +36,14 @@ PULL_DDL = (
 )
 
 
-def issue_versions(raw_issues: DataFrame) -> DataFrame:
-    """One row per landed issue edge with a node id, in snapshot columns."""
+def issue_versions(raw_issues: DataFrame, *more: str) -> DataFrame:
+    """One row per landed issue edge with a node id, in snapshot columns, and ``more`` columns of ``raw_issues``."""
     n = F.col("node")
     return raw_issues.filter(n["id"].isNotNull()).select(
         "repo", n["id"].alias("id"), n["number"].alias("number"), n["title"].alias("title"),
         n["author"]["login"].alias("login"), issue_state(n["closedAt"]).alias("state"),
         n["createdAt"].alias("created_at"), n["updatedAt"].alias("updated_at"),
-        n["closedAt"].alias("closed_at"), "fetched_at",
+        n["closedAt"].alias("closed_at"), "fetched_at", *more,
     )
 
 

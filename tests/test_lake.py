@@ -5,6 +5,7 @@ import duckdb
 import pytest
 
 from forgepulse.jobs import activity as A
+from forgepulse.jobs import curation as C
 from forgepulse.jobs import downloads as D
 from forgepulse.jobs import lake as J
 from forgepulse.operators.quality import EmptyTableError
@@ -12,6 +13,7 @@ from forgepulse.plans.curate import CURATE
 from forgepulse.schemas import API_ENTITY
 from forgepulse.sources.exchanges import EXCHANGES_DDL
 from forgepulse.sources.forge_api import page_info
+from forgepulse.sources.lake import restore_commit
 from tests.compare import rows_of, spark_rows
 
 
@@ -100,3 +102,49 @@ def test_dashboards_hold_the_rows_of_each_metric(spark, data_root, folder, tmp_p
             got = all_rows.filter((all_rows.subject == subject) & (all_rows.panel == metric.__name__)).select("at", "series", "value")
             assert spark_rows(got) == rows_of(want), (metric.__name__, subject)
     all_rows.unpersist()
+
+
+def test_a_stopped_refresh_goes_on_where_it_was(spark, data_root, tmp_path):
+    tables = f"{data_root}/sf0.01"
+    runs = [J.resume_lake_refresh(spark, tables, stop, lake_dir=str(tmp_path / str(stop))).collect() for stop in (1, 4)]
+    want = {}
+    for (repo, entity), pages in walked(tables).items():
+        want[repo, entity] = len(pages), sum(len(p) for p in pages)
+    for stop, rows in zip((1, 4), runs):
+        got = {}
+        for r in rows:
+            pages, edges = got.get((r.repo, r.entity), (0, 0))
+            got[r.repo, r.entity] = pages + r.pages_first + r.pages_second, edges + r.edges
+            assert r.pages_first <= stop and (r.pages_first == stop or r.pages_second == 0)
+            assert r.complete == (r.next_cursor is None) and (r.resumed_at is None) == (r.complete and r.pages_second == 0)
+        assert {k: v for k, v in got.items() if v[0]} == want
+    fixed = [{(r.listing_id, r.pages_first + r.pages_second, r.edges, r.next_cursor, r.complete) for r in rows} for rows in runs]
+    assert fixed[0] == fixed[1] and any(r.pages_second for r in runs[0]) and any(not r.complete for r in runs[0])
+
+
+def test_a_run_stopped_between_its_tables_leaves_the_old_snapshot_whole(spark, data_root, tmp_path, monkeypatch):
+    tables, lake = f"{data_root}/sf0.001", str(tmp_path)
+
+    def stamps():
+        return {e: {r.extracted_at for r in spark.read.parquet(C.curated_path(spark, e, lake)).select("extracted_at").distinct().collect()} for e in CURATE}
+
+    C.run_curation(spark, tables, "old", lake_dir=lake)
+    write, done = C.write_snapshot, []
+
+    def stop_at_the_fourth(df, path):
+        if len(done) == 3:
+            raise KeyboardInterrupt
+        done.append(path)
+        write(df, path)
+
+    monkeypatch.setattr(C, "write_snapshot", stop_at_the_fourth)
+    with pytest.raises(KeyboardInterrupt):
+        C.run_curation(spark, tables, "new", lake_dir=lake)
+    assert stamps() == {e: {"old"} for e in CURATE} and not any(os.path.exists(p) for p in done)
+    monkeypatch.setattr(C, "write_snapshot", write)
+    C.run_curation(spark, tables, "new", lake_dir=lake)
+    assert stamps() == {e: {"new"} for e in CURATE}
+    C.curate_stars(spark, tables, "later", lake_dir=lake)
+    assert stamps() == {e: {"later" if e == "stars" else "new"} for e in CURATE}
+    restore_commit(spark, lake, 0)
+    assert stamps() == {e: {"old"} for e in CURATE}
