@@ -146,14 +146,30 @@ def _compare(entries: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame
     one = F.min(F.struct("at", "place", "first", "last"))
     contexts = scratch.save(entries.groupBy("suffix", "context").agg(F.count("*").alias("n"), one.alias("one")), "contexts")
     same = entries.join(contexts.where("n > 1").select("suffix", "context"), ["suffix", "context"], "left_semi")
-    same = save(same.select("at", "first", "last"), "removed-places")
+    same = scratch.save(same.select("at", "first", "last"), "removed-places")
     differing = contexts.groupBy("suffix").agg(F.count("*").alias("contexts")).where("contexts > 1")
     places = contexts.join(differing, "suffix", "left_semi").select("one.*")
-    places = save(places.groupBy("at").agg(F.collect_set(F.struct("place", "first", "last")).alias("places")), "places")
+    places = scratch.save(places.groupBy("at").agg(F.collect_set(F.struct("place", "first", "last")).alias("places")), "places")
     scratch.drop(entries, contexts)
     return same, places
 
 
+def _joined(batch: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """Joins places whose strings overlap or touch, so a text has one for each passage that goes."""
+    places = batch["places"]
+    row = B.owners(places.offsets.to_numpy().astype(np.int64))
+    first, last = (places.flatten().field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("first", "last"))
+    order = np.lexsort((first, row))
+    # Texts are put in a row, further apart than any text is long.
+    base = row[order] << 32
+    first, reach = first[order] + base, np.maximum.accumulate(last[order] + base)
+    new = np.flatnonzero(np.concatenate([[True], first[1:] > reach[:-1] + min_bytes])) if len(first) else order
+    ends = reach[np.concatenate([new[1:] - 1, [len(reach) - 1]])] if len(first) else reach
+    base = base[new]
+    joined = pa.StructArray.from_arrays([pa.array((x - base).astype(np.int32)) for x in (first[new], ends)], names=["first", "last"])
+    return pa.RecordBatch.from_arrays([batch["at"], B.list_array(joined, np.searchsorted(base >> 32, np.arange(batch.num_rows + 1)))], names=["at", "places"])
+
+
 def _cut(docs: DataFrame, min_bytes: int, whole_characters: bool) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,7 +228,9 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATC
     for size in BLOCKS:
         more, places = _compare(_blocks(texts, places, min_bytes, size, scratch), scratch)
         gone = gone.unionAll(more)
-    gone = save(gone.groupBy("at").agg(F.collect_set(F.struct("first", "last")).alias("places")), "removed-places")
+    gone = gone.groupBy("at").agg(F.collect_set(F.struct("first", "last")).alias("places"))
+    gone = save(gone.mapInArrow(lambda batches: (_joined(b, min_bytes) for b in batches), gone.schema), "removed-places")
+    scratch.keep_only()
     return _cut(join_slim(docs, gone, "at", "left", F.size("places")).select("row", "text", "places"), min_bytes, whole_characters)
 
 
