@@ -5,11 +5,13 @@ Each curation makes the rows distinct on the repository and the edge columns
 numbers the rows per repository in event-time order and stamps the run.
 
 Plan shape, chosen for a repository, an hour or a single timestamp holding
-a third of the rows: the dedupe shuffles on the whole payload; numbering
-range-partitions the distinct rows on (repo, event time, ties, row hash),
-so sampled bounds split any hot group over many tasks. First-author flags
-come from a partial aggregate and join back on a row hash, so a bot account
-with a million issues never lands in one task.
+a third of the rows: the dedupe shuffles on the whole payload. Numbers and
+first-author flags are then found on slim rows (keys, times and a row hash) and
+join the distinct edges once, so long bodies pass a single further shuffle, or
+none where the slim side is small. Numbering range-partitions the slim rows on
+(repo, event time, ties, row hash), so sampled bounds split any hot group over
+many tasks. First-author flags come from a partial aggregate, so a bot account with
+a million issues never lands in one task.
 """
 
 from __future__ import annotations
@@ -54,15 +56,24 @@ def distinct_edges(raw: DataFrame, entity: str) -> DataFrame:
     return deduped.select("*", *row_hashes("repo", *cols))
 
 
-def _number(df: DataFrame, entity: str) -> DataFrame:
-    """Running number by event time and the entity's ties, then the payload's row hash.
+def _number(df: DataFrame, entity: str, first: str | None = None) -> DataFrame:
+    """Running number by event time and the entity's ties, then the payload's row hash; with ``first``, a flag on each author's first row.
 
     The hash only orders rows tied on time and every tie column (edited
     copies of one object), so numbering is a function of the data alone
-    and a recomputed task gives every row the number it had before.
+    and a recomputed task gives every row the number it had before. The
+    distinct edges are saved to the shared checkpoint folder, as both the slim
+    rows and the result need them.
     """
     _, time_col, ties, out = ORDER[entity]
-    return running_number(df, ["repo"], time_col, [*ties, "_h1", "_h2"], out)
+    df = df.checkpoint()
+    slim = df.select("repo", time_col, *ties, *(["login"] if first else []), "_h1", "_h2")
+    slim = running_number(slim, ["repo"], time_col, [*ties, "_h1", "_h2"], out)
+    if first:
+        slim = slim.select("*", F.col("_h1").alias("_row1"), F.col("_h2").alias("_row2"))
+        slim = flag_first(slim, ["repo", "login"], [time_col, "id"], [], first, hashes=("_h1", "_h2"))
+        slim = slim.withColumnsRenamed({"_row1": "_h1", "_row2": "_h2"})
+    return df.join(slim.select("_h1", "_h2", out, *([first] if first else [])), ["_h1", "_h2"])
 
 
 def _finish(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -85,11 +96,8 @@ def curate_issues(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFram
     df = stamp_extraction(distinct_edges(raw, "issues"), extracted_at)
     df = snake_case_columns(unpack(unpack(df, "node"), "author"))
     df = df.withColumn("is_closed", F.col("closed_at").isNotNull())
-    df = _number(df, "issues")
+    df = _number(df, "issues", "is_first_issue")
     df = df.withColumn("state", issue_state(F.col("closed_at")))
-    df = flag_first(
-        df, ["repo", "login"], ["created_at", "id"], [], "is_first_issue", hashes=("_h1", "_h2")
-    )
     df = relocate(df, ["is_first_issue", "login", "created_at"])
     return _finish(df, [
         "is_first_issue", "login", "created_at", "extracted_at", "repo", "title", "number", "id", "url",
@@ -107,11 +115,8 @@ def curate_pulls(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFrame
     df = snake_case_columns(unpack(unpack(df, "node"), "author"))
     df = df.withColumn("is_merged", F.col("merged_at").isNotNull())
     df = df.withColumn("is_closed", F.col("closed_at").isNotNull())
-    df = _number(df, "pulls")
+    df = _number(df, "pulls", "is_first_pull")
     df = df.withColumn("state", pull_state(F.col("merged_at"), F.col("closed_at")))
-    df = flag_first(
-        df, ["repo", "login"], ["created_at", "id"], [], "is_first_pull", hashes=("_h1", "_h2")
-    )
     return _finish(df, [
         "is_first_pull", "login", "created_at", "extracted_at", "repo", "title", "number", "id", "url",
         "labels", "updated_at", "closed_at", "merged_at", "is_merged", "is_closed", "total_pulls", "state",

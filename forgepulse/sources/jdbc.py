@@ -1,7 +1,9 @@
 """The download table read in place from a database over JDBC.
 
-Download counts often live in an analytics database rather than in files.
-The reader splits the date range into strides read by parallel tasks, and
+Download counts often live in an analytics database rather than in files. Where a
+session names a catalog table in ``forgepulse.downloads.table``, every download job
+reads that one (``forgepulse.sources.tables``), and the database computes the sums.
+For metrics that need whole rows of a large table, the reader here splits the date range into strides read by parallel tasks, and
 pushes the package filter into each task's query, so the database returns
 only that package's rows and no single connection carries the whole table.
 """
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from forgepulse import schemas
 
 
-def _declared(df: DataFrame) -> DataFrame:
+def as_downloads(df: DataFrame) -> DataFrame:
     """Columns named and typed as the declared download schema, matched case-insensitively.
 
     Only a column whose type differs is cast: a filter on a cast column
@@ -79,7 +81,7 @@ def read_downloads_jdbc(
                 .option("upperBound", (hi + dt.timedelta(days=1)).isoformat())
                 .option("numPartitions", partitions)
             )
-    df = _declared(reader.load())
+    df = as_downloads(reader.load())
     if project is not None:
         df = df.filter(F.col("project") == F.lit(project))
     return df

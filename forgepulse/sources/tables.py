@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from forgepulse import schemas
+from forgepulse.sources.jdbc import as_downloads
+
+#: Names a catalog table that holds the downloads, such as one in a database.
+DOWNLOADS_TABLE_KEY = "forgepulse.downloads.table"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -54,9 +58,15 @@ def check_raw_schema(spark: SparkSession, tables_dir: str, entity: str) -> None:
 def read_downloads(spark: SparkSession, tables_dir: str, project: str | None = None) -> DataFrame:
     """The daily download table; with ``project``, only that package's rows.
 
-    The project filter is pushed into the parquet scan.
+    A session that sets ``forgepulse.downloads.table`` reads that catalog table
+    instead of a file. In a JDBC catalog with ``pushDownAggregate``, filters and sums
+    then run in the database and only results travel. The project filter is
+    pushed into the scan either way.
     """
-    df = spark.read.schema(schemas.DOWNLOADS_DDL).parquet(table_path(tables_dir, "downloads"))
+    if table := spark.conf.get(DOWNLOADS_TABLE_KEY, None):
+        df = as_downloads(spark.table(table))
+    else:
+        df = spark.read.schema(schemas.DOWNLOADS_DDL).parquet(table_path(tables_dir, "downloads"))
     if project is not None:
         df = df.filter(F.col("project") == F.lit(project))
     return df
