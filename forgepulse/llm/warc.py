@@ -20,8 +20,9 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ from forgepulse.session import fresh_work_folder
 REVISIT_BYTES = 1000
 #: Compressed size after which the next record starts a new archive.
 ARCHIVE_BYTES = 64 << 20
+#: Text of a shard, on average, unless that makes more than MAX_SHARDS; and rows whose ids decide where each begins.
+SHARD_BYTES, MAX_SHARDS, BOUND_ROWS = 16 << 20, 10_000, 20
 #: Date of the records of pages that have no date of their own.
 DATE = "1970-01-01T00:00:00Z"
 MANIFEST = "part int, number int, file string, records long, bytes long"
@@ -70,6 +73,35 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return gzip.compress(head.encode() + block + b"\r\n\r\n", 6, mtime=0)
 
 
+def _with_shard(pages: DataFrame) -> DataFrame:
+    """Adds ``shard``: ranges of ``page_id``, then ``order``, of about equal size.
+
+    The bounds come from the rows with the smallest hashes, not from a random
+    sample, so the same pages always get the same shards. Rows alike in both
+    columns share one.
+    """
+    n = min(MAX_SHARDS, (pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0) // SHARD_BYTES + 1)
+    sample = pages.select("page_id", "order", F.xxhash64("page_id", "order").alias("h")).orderBy("h", "page_id", "order").limit(n * BOUND_ROWS)
+
+    def keys(page_id: pa.Array, order: pa.Array) -> np.ndarray:
+        """Both numbers as bytes that compare like them; pages without an id come first."""
+        out = np.zeros((len(page_id), 3), ">u8")
+        for k, column in enumerate((page_id, order)):
+            out[:, k + 1] = pc.fill_null(column, 0).to_numpy(zero_copy_only=False).view(np.uint64) ^ np.uint64(1 << 63)
+        out[:, 0] = page_id.is_valid().to_numpy(zero_copy_only=False)
+        return out.view("S24").ravel()
+
+    sample = sample.toArrow()
+    bounds = np.sort(keys(sample["page_id"].combine_chunks(), sample["order"].combine_chunks()))
+    bounds = bounds[[len(bounds) * k // n for k in range(1, n)]]
+
+    @F.arrow_udf("int")
+    def shard(page_id: pa.Array, order: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, keys(page_id, order), "left").astype(np.int32))
+
+    return pages.withColumn("shard", shard("page_id", "order"))
+
+
 def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Writes a record for each row of ``pages`` (``page_id``, ``url``, ``html``, any others); returns the manifest.
 
@@ -83,14 +115,17 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     pages = join_slim(pages, save(originals.where("n > 1").drop("n"), "repeated-payloads"), "digest", "left").drop("digest")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, last = TaskContext.get().partitionId(), 0, None
-        rows = (row for batch in batches for piece in B.slices(batch, "html") for row in zip(*(piece[c].to_pylist() for c in ("page_id", "url", "html", "original"))))
+        part, number, last = None, 0, None
+        columns = ("shard", "page_id", "url", "html", "original")
+        rows = (row for batch in batches for piece in B.slices(batch, "html") for row in zip(*(piece[c].to_pylist() for c in columns)))
         row = next(rows, None)
         while row:
+            if row[0] != part:
+                part, number, last = row[0], 0, None
             name, size, records = f"part-{part:06d}-{number:04d}.warc.gz", 0, 0
             with committed(folder, name) as out:
-                while row and size < archive_bytes:
-                    page_id, url, html, original = row
+                while row and row[0] == part and size < archive_bytes:
+                    _, page_id, url, html, original = row
                     revisit = page_id is not None and original is not None and (page_id != original or last == (page_id, html))
                     last = (page_id, html) if page_id is not None and page_id == original else None
                     data = record(page_id, url, html.encode(), original, revisit)
@@ -102,8 +137,8 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
             })
             number += 1
 
-    order = ["page_id", F.xxhash64("html", "url")]
-    pages.repartitionByRange(*order).sortWithinPartitions("page_id", F.xxhash64("html"), "url").mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
+    pages = _with_shard(pages.withColumn("order", F.xxhash64("html")))
+    pages.repartition("shard").sortWithinPartitions("shard", "page_id", "order", "url").mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forgepulse.llm import periods, vector_search, whitening
+from forgepulse.llm import periods, vector_search, warc, whitening
 
 VECTORS = "vec_id long, vector array<long>, at string, row int"
 
@@ -166,3 +166,16 @@ def test_documents_lose_repeated_rounds(spark):
             digest("".join(f"{s},{n},{p}\n" for s, n, p in runs)), digest(kept), len(words),
         )
     assert periods.find_runs(docs.limit(0)).collect() == []
+
+
+def test_archives_of_many_pages_are_the_same_every_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "SHARD_BYTES", 200_000)
+    # Made-up pages: many distinct ones, copies, and thousands without an id.
+    pages = spark.range(50_000).selectExpr(
+        "CASE WHEN id % 10 = 0 THEN NULL ELSE id END AS page_id", "concat('http://a/', id) AS url", "repeat(concat('page ', id % 20000, ' '), 1 + id % 3) AS html")
+    content = []
+    for name, parts in (("a", 3), ("b", 11)):
+        manifest = warc.write_archives(pages.repartition(parts), str(tmp_path / name), 100_000)
+        assert manifest.agg(F.sum("records")).first()[0] == 50_000 and manifest.select("part").distinct().count() > 3
+        content.append({p.name: p.read_bytes() for p in (tmp_path / name).glob("*.warc.gz")})
+    assert content[0] == content[1]
