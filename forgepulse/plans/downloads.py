@@ -35,6 +35,8 @@ DEFAULT_END = "2025-12-31"
 DEFAULT_AS_OF = "2026-11-30"
 DIMENSIONS = (None, "version", "country_code", "installer", "type")
 RSD = 0.02
+#: Parts into which the rows of one package are dealt to find their chunks.
+ANCHOR_SHARES = 16
 
 
 def for_project(df: DataFrame, project: str) -> DataFrame:
@@ -357,18 +359,20 @@ def rank_versions(df: DataFrame, project: str = DEFAULT_PROJECT) -> DataFrame:
 def assign_week_chunks(df: DataFrame, by: Sequence[str] = ("project",)) -> DataFrame:
     """Adds ``start_date``: the start of the row's 7-day chunk anchored at its group's first date.
 
-    The anchors are one row per group from a partial aggregate; they join back
-    on the group key (AQE broadcasts them when they are small and splits a
-    hot package's partition when they are not). With ``by`` empty all rows
-    share one anchor, a scalar subquery, so no row is shuffled for it.
+    The anchors are one row per group from a partial aggregate. They join back
+    on the group key and a share of the dates, so a package with a third of the
+    rows spreads over up to ``ANCHOR_SHARES`` tasks. With ``by`` empty all rows share
+    one anchor, a scalar subquery, so no row is shuffled for it.
     """
     by = list(by)
     if not by:
         anchor = df.agg(F.min("date")).scalar()
         return df.withColumn("start_date", F.date_sub("date", F.pmod(F.datediff("date", anchor), F.lit(7))))
     anchors = df.groupBy(*by).agg(F.min("date").alias("_lo"))
+    anchors = anchors.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(ANCHOR_SHARES - 1))))
+    df = df.withColumn("_share", F.pmod(F.hash("date"), F.lit(ANCHOR_SHARES)))
     offset = (F.floor(F.datediff(F.col("date"), F.col("_lo")) / 7) * 7).cast("int")
-    return df.join(anchors, by).withColumn("start_date", F.date_add(F.col("_lo"), offset)).drop("_lo")
+    return df.join(anchors, [*by, "_share"]).withColumn("start_date", F.date_add(F.col("_lo"), offset)).drop("_lo", "_share")
 
 
 def chunk_summary(chunked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
