@@ -19,6 +19,7 @@ their core and still differ string by string. The result is exact to the byte
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ from forgepulse.llm.tables import Scratch, join_slim, read, save
 MIN_BYTES = 200
 GRAM = 48
 BATCHES = 4
+#: Parts in which suffixes are compared, one after the other, which bounds the disk that shuffles take.
+TURNS = 4
 #: Neighbouring strings compared as one, ever fewer.
 BLOCKS = (8, 1)
 #: Low bits that hold a position while the smallest hash of a window is sought.
@@ -141,17 +144,24 @@ def _blocks(docs: DataFrame, places: DataFrame, min_bytes: int, size: int, scrat
 def _compare(entries: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Places whose whole context occurs twice, and by text one place of each context that shares its suffix with another.
 
+    Suffixes are taken in turns, so only a part of them is shuffled at a time.
     ``entries`` is deleted afterwards.
     """
     one = F.min(F.struct("at", "place", "first", "last"))
-    contexts = scratch.save(entries.groupBy("suffix", "context").agg(F.count("*").alias("n"), one.alias("one")), "contexts")
-    same = entries.join(contexts.where("n > 1").select("suffix", "context"), ["suffix", "context"], "left_semi")
-    same = scratch.save(same.select("at", "first", "last"), "removed-places")
-    differing = contexts.groupBy("suffix").agg(F.count("*").alias("contexts")).where("contexts > 1")
-    places = contexts.join(differing, "suffix", "left_semi").select("one.*")
-    places = scratch.save(places.groupBy("at").agg(F.collect_set(F.struct("place", "first", "last")).alias("places")), "places")
-    scratch.drop(entries, contexts)
-    return same, places
+    same, places = [], []
+    for turn in range(TURNS):
+        some = entries.where(F.pmod("suffix", F.lit(TURNS)) == turn)
+        contexts = scratch.save(some.groupBy("suffix", "context").agg(F.count("*").alias("n"), one.alias("one")), "contexts")
+        again = some.join(contexts.where("n > 1").select("suffix", "context"), ["suffix", "context"], "left_semi")
+        same.append(scratch.save(again.select("at", "first", "last"), "removed-places"))
+        differing = contexts.groupBy("suffix").agg(F.count("*").alias("contexts")).where("contexts > 1")
+        places.append(scratch.save(contexts.join(differing, "suffix", "left_semi").select("one.*"), "places"))
+        scratch.drop(contexts)
+    scratch.drop(entries)
+    by_text = reduce(DataFrame.unionAll, places).groupBy("at").agg(F.collect_set(F.struct("place", "first", "last")).alias("places"))
+    by_text = scratch.save(by_text, "places")
+    scratch.drop(*places)
+    return reduce(DataFrame.unionAll, same), by_text
 
 
 def _joined(batch: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
