@@ -28,13 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from forgepulse.llm import bytesops as B
-from forgepulse.llm.tables import Scratch, join_slim, read, save
+from forgepulse.llm.tables import TURNS, Scratch, join_slim, read, save
 
 MIN_BYTES = 200
 GRAM = 48
 BATCHES = 4
-#: Parts in which suffixes are compared, one after the other, which bounds the disk that shuffles take.
-TURNS = 4
 #: Neighbouring strings compared as one, ever fewer.
 BLOCKS = (8, 1)
 #: Low bits that hold a position while the smallest hash of a window is sought.
@@ -137,8 +135,8 @@ def _blocks(docs: DataFrame, places: DataFrame, min_bytes: int, size: int, scrat
                     "last": last.astype(np.int32), "suffix": core.view(np.int64), "context": spans(base + first, base + last + min_bytes).view(np.int64),
                 })
 
-    found = join_slim(docs, places, "at", weight=F.size("places")).select("text", "at", "places")
-    return scratch.save(found.mapInArrow(cut, f"at long, {PLACE}, suffix long, context long"), "blocks")
+    blocks = lambda found: found.select("text", "at", "places").mapInArrow(cut, f"at long, {PLACE}, suffix long, context long")
+    return scratch.save_joined(docs, places, "at", blocks, "blocks", F.size("places"))
 
 
 def _compare(entries: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -232,7 +230,7 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATC
     suffixes = scratch.save(_index(texts, min_bytes).withColumn("batch", F.pmod("at", F.lit(batches))), "suffixes")
     repeated = _repeated_suffixes(suffixes, batches, scratch)
     scratch.keep_only(suffixes, repeated)
-    entries = scratch.save(join_slim(suffixes.drop("batch"), repeated, "suffix"), "repeated-entries")
+    entries = scratch.save_joined(suffixes.drop("batch"), repeated, "suffix", lambda found: found, "repeated-entries")
     scratch.keep_only(entries)
     gone, places = _compare(entries, scratch)
     for size in BLOCKS:

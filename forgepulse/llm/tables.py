@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from forgepulse.session import fresh_work_folder, remove_own_folder
 
 #: A join side of at most this many slim rows (a few numbers each) is copied to every executor.
 BROADCAST_ROWS = 500_000
+#: Parts in which large tables are joined or compared, one after the other, which bounds the disk that shuffles take.
+TURNS = 4
 #: Makes Spark delete a query's shuffle files when the query ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -54,6 +58,22 @@ class Scratch:
         self.folders[id(saved)] = saved, path
         return saved
 
+    def save_joined(self, wide: DataFrame, slim: DataFrame, on: str, then: Callable[[DataFrame], DataFrame], purpose: str, weight: Column | None = None) -> DataFrame:
+        """Saves what ``then`` makes of ``wide`` joined with ``slim`` (see ``join_slim``).
+
+        If ``slim`` is too large to broadcast, keys are taken in turns, so only a
+        part of ``wide`` is shuffled at a time.
+        """
+        total = slim.agg(F.sum(F.lit(1) if weight is None else 1 + weight)).first()[0] or 0
+        turns = 1 if total <= BROADCAST_ROWS else TURNS
+        path, turn = fresh_work_folder(self.spark, purpose), F.pmod(F.hash(on), F.lit(turns))
+        for k in range(turns):
+            part = then(join_slim(wide.where(turn == k), slim.where(turn == k), on, weight=weight))
+            _write(part, f"{path}/{k}")
+        saved = self.spark.read.schema(part.schema).parquet(*(f"{path}/{k}" for k in range(turns)))
+        self.folders[id(saved)] = saved, path
+        return saved
+
     def drop(self, *tables: DataFrame) -> None:
         """Deletes what ``save`` wrote for ``tables``; nothing may read them any more."""
         for table in tables:

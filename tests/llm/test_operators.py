@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forgepulse.llm import chat, decontaminate, near_duplicates, packing, quality, repeats, token_counts, token_files, tokens, toxicity, warc
+from forgepulse.llm import chat, decontaminate, near_duplicates, packing, quality, repeats, tables, token_counts, token_files, tokens, toxicity, warc
 
 WORDS = ["alpha", "Beta", "gamma,", "délta", "eps-ilon", "日本", "eta.", "theta", "iota", "kappa"]
 DDL = "doc_id long, text string, row string, at long"
@@ -280,3 +280,9 @@ def test_empty_tables(spark, none):
     assert quality.keep_good(none).count() == 0
     assert packing.pack(none, tokenizer_path("word_bpe_49k.json")).count() == 0
     assert toxicity.score(none, labels).count() == 0
+
+
+def test_repeats_are_the_same_when_joined_in_turns(docs, monkeypatch):
+    whole = {r.row.doc_id: r.kept for r in repeats.cut_repeats(docs).collect()}
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 3)
+    assert {r.row.doc_id: r.kept for r in repeats.cut_repeats(docs).collect()} == whole
