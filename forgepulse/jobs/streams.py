@@ -10,15 +10,14 @@ Daily counts, daily download sums, the issue snapshot and per-pull minima
 are streaming aggregations whose state is the result: a batch costs its
 changed keys, not the table, and the returned table is read from (or
 aggregated over) the committed state. Their changed rows also land under
-``<output>/changes/batch=<id>``. Curated stars land each batch's new
-distinct edges and are numbered when read. No batch rewrites a table.
+``<output>/changes/batch=<id>``. Curated stars are numbered within their day,
+so a batch rewrites only the days it touches. No batch rewrites a table.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +28,7 @@ from forgepulse.sources import api
 from forgepulse.streaming import activity as SA
 from forgepulse.streaming import stateful as ST
 from forgepulse.operators.windows import rolling_rows
+from forgepulse.streaming.numbering import number_touched_days, numbered_stars
 from forgepulse.streaming.tables import (
     aggregate_state,
     read_stream,
@@ -41,7 +41,7 @@ from forgepulse.streaming.tables import (
 # Layout version of every job's checkpoint and output. A checkpoint resumes
 # only the query that wrote it, so this changes whenever a job's query
 # changes shape; the new version then starts from the first input file.
-LAYOUT = "v3"
+LAYOUT = "v4"
 
 
 def _places(spark: SparkSession, job: str, tables_dir: str, source: str | None) -> tuple[str, str]:
@@ -114,19 +114,15 @@ def stream_curate_stars(spark: SparkSession, tables_dir: str, source: str | None
 
     The stream drops repeated edges across batches (its state holds one key
     per distinct payload) and lands each batch's new distinct edges under
-    ``edges/batch=<id>``; a replayed batch lands the same rows again. The
-    returned table numbers all landed edges, so late stars renumber the
-    stars after them.
+    ``edges/batch=<id>``; a replayed batch lands the same rows again. A late
+    star renumbers the stars of its day; later days shift by their stored
+    offset, without being rewritten.
     """
     use_utc(spark)
     ckpt, out = _places(spark, "curate_stars", tables_dir, source)
     stars = ST.distinct_star_edges(_raw_stream(spark, tables_dir, "stars", source, max_files_per_trigger))
-    run_available(stars.writeStream.outputMode("append").foreachBatch(write_changes(f"{out}/edges")), ckpt)
-    try:
-        edges = spark.read.schema(ST.STAR_EDGES_DDL).parquet(f"{out}/edges")
-    except AnalysisException:
-        edges = spark.createDataFrame([], ST.STAR_EDGES_DDL)
-    return ST.curated_stars(edges)
+    run_available(stars.writeStream.outputMode("append").foreachBatch(number_touched_days(out)), ckpt)
+    return numbered_stars(spark, out)
 
 
 def stream_issue_snapshot(spark: SparkSession, tables_dir: str, source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:

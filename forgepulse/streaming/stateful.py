@@ -1,24 +1,17 @@
-"""Streaming steps whose results are derived from streamed state or landed rows.
+"""Streaming steps that keep one row per distinct payload or pull in their state.
 
-Curated stars are numbered over the distinct edges that the stream lands;
-first pulls are aggregated over the per-pull minima that the stream keeps
-in its state. Both derivations run when the table is read, so a
+Star edges are made distinct across batches. First pulls are aggregated over
+the per-pull minima that the stream keeps, when the table is read, so a
 micro-batch costs only its own rows.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.operators.dedupe import payload_digest, row_hashes
-from forgepulse.operators.windows import running_number
-from forgepulse.plans.curate import shape_stars
+from forgepulse.operators.dedupe import payload_digest
 
-CURATED_STARS_COLUMNS = [
-    "repo", "starred_at", "id", "login", "name", "bio", "company", "created_at", "updated_at", "total_stars",
-]
 STAR_EDGES_DDL = (
     "repo STRING, starredAt TIMESTAMP, node STRUCT<id: STRING, login: STRING, name: STRING, bio: STRING, "
     "company: STRING, createdAt: TIMESTAMP, updatedAt: TIMESTAMP>"
@@ -31,29 +24,6 @@ def distinct_star_edges(stream: DataFrame) -> DataFrame:
     return stream.select("repo", "starredAt", "node", digest).dropDuplicates(["repo", "_digest"]).drop("_digest")
 
 
-def number_stars(stars: DataFrame, out: str) -> DataFrame:
-    """Numbers curated star rows per repository by star time, id, then a hash of the row.
-
-    The hash orders only rows tied on time and id (edited profiles), so a
-    replayed batch numbers every row as the first attempt did.
-    """
-    payload = [c for c in stars.columns if c not in ("total_stars", "_n")]
-    hashed = stars.select("*", *row_hashes(*payload))
-    return running_number(hashed, ["repo"], "starred_at", ["id", "_h1", "_h2"], out).drop("_h1", "_h2")
-
-
-def curated_stars(edges: DataFrame) -> DataFrame:
-    """The curated stars table (without run stamp) from distinct star edges.
-
-    ``edges`` holds ``repo, starredAt, node`` once per distinct payload, as
-    ``distinct_star_edges`` lands them batch by batch; numbering runs over
-    all of them when the table is read, so a late edge renumbers the stars
-    after it without any batch rewriting the table.
-    """
-    shaped = shape_stars(edges.select("repo", "starredAt", "node"))
-    return number_stars(shaped, "total_stars").select(*CURATED_STARS_COLUMNS)
-
-
 def first_pull_ids(stream: DataFrame) -> DataFrame:
     """Per (repo, login, pull id): the earliest non-null creation time and its number.
 

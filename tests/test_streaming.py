@@ -94,6 +94,25 @@ def test_curate_stars_renumbers_late_edges(spark, odd_split, tmp_path):
     assert spark_rows(got.drop("total_stars")) == spark_rows(want.drop("total_stars"))
 
 
+def test_late_star_renumbers_only_its_day(spark, tmp_path):
+    # Made-up stars: three days of one repository and one of another, then a late one, a copy and one without a time.
+    def land(k, rows):
+        node = "named_struct('id', id, 'login', id, 'name', id, 'bio', id, 'company', id, 'createdAt', at, 'updatedAt', at)"
+        stars = spark.createDataFrame(rows, "repo STRING, at STRING, id STRING").withColumn("at", F.to_timestamp("at"))
+        stars.selectExpr("repo", "at AS starredAt", f"{node} AS node").write.parquet(f"{tmp_path}/stars/slice={k}")
+        got = T.stream_curate_stars(spark, str(tmp_path), source=f"{tmp_path}/stars/slice=*")
+        return sorted((r.repo or "", r.total_stars, r.id) for r in got.collect())
+
+    first = [("a", "2024-01-01 10:00:00", "p"), ("a", "2024-01-02 10:00:00", "q"), ("a", "2024-01-02 12:00:00", "r"), ("a", "2024-01-03 01:00:00", "s"),
+             ("b", "2024-01-02 10:00:00", "q"), (None, "2024-01-02 10:00:00", "q")]
+    assert land(1, first) == [("", 1, "q"), ("a", 1, "p"), ("a", 2, "q"), ("a", 3, "r"), ("a", 4, "s"), ("b", 1, "q")]
+    late = [("a", "2024-01-02 11:00:00", "t"), ("a", "2024-01-01 10:00:00", "p"), ("b", None, "u")]
+    assert land(2, late) == [("", 1, "q"), ("a", 1, "p"), ("a", 2, "q"), ("a", 3, "t"), ("a", 4, "r"), ("a", 5, "s"), ("b", 1, "u"), ("b", 2, "q")]
+    _, out = T._places(spark, "curate_stars", str(tmp_path), f"{tmp_path}/stars/slice=*")
+    rewritten = spark.read.parquet(f"{out}/numbered").where("batch = (SELECT max(batch) FROM parquet.`%s/days`)" % out)
+    assert sorted(r.id for r in rewritten.collect()) == ["q", "r", "t", "u"]
+
+
 def test_state_backed_tables_resume_after_restart(spark, odd_split, tmp_path):
     tables, paths = odd_split
     staged = tmp_path / "downloads"
