@@ -10,6 +10,7 @@ from forgepulse.jobs import downloads as D
 from forgepulse.jobs import streams as T
 from forgepulse.plans import snapshots as S
 from forgepulse.sources import api
+from forgepulse.streaming.numbering import number_touched_days, numbered_stars
 from forgepulse.streaming.stateful import FIRST_PULLS_SQL
 from tests.compare import assert_same, duckdb_over, spark_rows
 
@@ -113,6 +114,21 @@ def test_late_star_renumbers_only_its_day(spark, tmp_path):
     assert sorted(r.id for r in rewritten.collect()) == ["q", "r", "t", "u"]
 
 
+def test_replayed_star_batch_changes_nothing(spark, tmp_path):
+    # Made-up stars, two of them tied on time and id.
+    node = "named_struct('id', 'x', 'login', login, 'name', login, 'bio', login, 'company', login, 'createdAt', at, 'updatedAt', at)"
+    edges = lambda rows: spark.createDataFrame(rows, "login STRING, at STRING").withColumn("at", F.to_timestamp("at")).selectExpr("'a' AS repo", "at AS starredAt", f"{node} AS node")
+    write = number_touched_days(str(tmp_path))
+    write(edges([("p", "2024-01-01 10:00:00"), ("q", "2024-01-02 10:00:00")]), 0)
+    late = edges([("r", "2024-01-01 10:00:00"), ("s", "2024-01-03 10:00:00")])
+    write(late, 1)
+    once = spark_rows(numbered_stars(spark, str(tmp_path)))
+    write(late, 1)
+    again = numbered_stars(spark, str(tmp_path))
+    assert spark_rows(again) == once
+    assert sorted(r.total_stars for r in again.collect()) == [1, 2, 3, 4]
+
+
 def test_state_backed_tables_resume_after_restart(spark, odd_split, tmp_path):
     tables, paths = odd_split
     staged = tmp_path / "downloads"
