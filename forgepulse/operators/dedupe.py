@@ -44,15 +44,6 @@ def row_hashes(*cols: str | Column) -> list[Column]:
     return [F.xxhash64(text).alias("_h1"), F.hash(text).alias("_h2")]
 
 
-def distinct_payloads(df: DataFrame, payload: list[str]) -> DataFrame:
-    """Keeps one row per distinct value of the ``payload`` columns.
-
-    All payload columns are grouping keys, so the result is exact and partial
-    (map-side) deduplication runs before the shuffle.
-    """
-    return df.dropDuplicates(payload)
-
-
 def distinct_events(df: DataFrame, key: list[str], payload: list[str], keep: dict[str, Column]) -> DataFrame:
     """One row per distinct ``key`` + payload, carrying only the ``keep`` columns.
 
