@@ -75,3 +75,11 @@ def test_discussion_rank_without_links(spark):
     assert P.discussion_rank(spark.createDataFrame([], raw_schema("issues"))).collect() == []
     alone = [("a/b", 1, None, {"id": "i1", "author": {"login": "ann"}}), ("a/b", 1, None, {"id": None, "author": {"login": "ben"}})]
     assert [tuple(r) for r in P.discussion_rank(spark.createDataFrame(alone, raw_schema("issues"))).collect()] == [("a/b", "ann", 1.0, 0)]
+
+
+def test_discussion_rank_steps_carry_no_names(spark, data_root, monkeypatch):
+    issues, saved = read_raw(spark, f"{data_root}/odd", "issues"), []
+    save = type(issues).checkpoint
+    monkeypatch.setattr(type(issues), "checkpoint", lambda df, *args: saved.append(df.columns) or save(df, *args))
+    P.discussion_rank(issues)
+    assert len(saved) > 4 and sum(bool({"login", "author"} & set(columns)) for columns in saved) == 1
