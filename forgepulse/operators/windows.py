@@ -29,13 +29,15 @@ def running_number(
     ties: Sequence[str],
     out: str,
     partitions: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Numbers each ``by`` group's rows 1..N by ascending ``time_col`` then ``ties``.
 
     NULL times and NULL tie values sort first. Rows equal on the time and
     every tie column take consecutive numbers in an unspecified order; end
     ``ties`` with a row hash for a total order, which makes the numbering a
-    function of the data alone.
+    function of the data alone. With ``distinct``, equal rows count once; they
+    meet in a task anyway, so that needs no shuffle of its own.
 
     Plan: rows are range-partitioned on the whole order key (group, time,
     ties) into ``partitions`` tasks (default ``spark.sql.shuffle.partitions``)
@@ -51,7 +53,8 @@ def running_number(
     by = list(by)
     order = [F.asc_nulls_first(c) for c in [*by, time_col, *ties]]
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(parts, *order)
+    ranged = (ranged.distinct() if distinct else ranged).sortWithinPartitions(*order)
     task = F.spark_partition_id().cast("bigint")
     # The id holds the task in its upper 31 bits and the row's position in the task below.
     position = F.monotonically_increasing_id() - F.shiftleft(task, 33)

@@ -5,10 +5,9 @@ Each curation makes the rows distinct on the repository and the edge columns
 numbers the rows per repository in event-time order and stamps the run.
 
 Plan shape, chosen for a repository, an hour or a single timestamp holding
-a third of the rows: the dedupe shuffles on the whole payload. Numbers and
-first-author flags are then found on slim rows (keys, times and a row hash) and
-join the distinct edges once, so long bodies pass a single further shuffle, or
-none where the slim side is small. Numbering range-partitions the slim rows on
+a third of the rows: the dedupe shuffles the whole payload by a row hash. Numbers
+and first-author flags are found on slim rows (keys, times and that hash) and join
+the distinct edges where they lie, so long bodies are shuffled once. Numbering range-partitions the slim rows on
 (repo, event time, ties, row hash), so sampled bounds split any hot group over
 many tasks. First-author flags come from a partial aggregate, so a bot account with
 a million issues never lands in one task.
@@ -45,30 +44,37 @@ ORDER = {
 }
 
 
+def _hashed_edges(raw: DataFrame, entity: str) -> DataFrame:
+    cols = EDGE_COLUMNS[entity]
+    return raw.select("repo", *cols, *row_hashes("repo", *cols))
+
+
 def distinct_edges(raw: DataFrame, entity: str) -> DataFrame:
     """``repo`` + edge columns, one row per distinct payload, with two row hashes.
 
-    The dedupe shuffles on the whole payload, so only copies of one edge meet
-    in a task, however many edges share a repository or a time.
+    Rows are dealt out by their hashes, so only copies of one edge are sure to meet
+    in a task, however many edges share a repository or a time. What joins on
+    the hashes later finds the payloads in place.
     """
-    cols = EDGE_COLUMNS[entity]
-    deduped = raw.select("repo", *cols).dropDuplicates(["repo", *cols])
-    return deduped.select("*", *row_hashes("repo", *cols))
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = _hashed_edges(raw, entity).repartition(parts, "_h1", "_h2")
+    return dealt.dropDuplicates(["_h1", "_h2", "repo", *EDGE_COLUMNS[entity]])
 
 
-def _number(df: DataFrame, entity: str, first: str | None = None) -> DataFrame:
+def _number(df: DataFrame, raw: DataFrame, entity: str, first: str | None = None) -> DataFrame:
     """Running number by event time and the entity's ties, then the payload's row hash; with ``first``, a flag on each author's first row.
 
     The hash only orders rows tied on time and every tie column (edited
     copies of one object), so numbering is a function of the data alone
-    and a recomputed task gives every row the number it had before. The
-    distinct edges are saved to the shared checkpoint folder, as both the slim
-    rows and the result need them.
+    and a recomputed task gives every row the number it had before. Slim rows
+    are read from ``raw`` on their own, so numbering moves no payload.
     """
-    _, time_col, ties, out = ORDER[entity]
-    df = df.checkpoint()
-    slim = df.select("repo", time_col, *ties, *(["login"] if first else []), "_h1", "_h2")
-    slim = running_number(slim, ["repo"], time_col, [*ties, "_h1", "_h2"], out)
+    time, time_col, ties, out = ORDER[entity]
+    fields = {"id": "node.id", "name": "node.name", "login": "node.owner.login" if entity == "forks" else "node.author.login"}
+    slim = _hashed_edges(raw, entity).select(
+        "repo", F.col(time).alias(time_col), *[F.col(fields[c]).alias(c) for c in [*ties, *(["login"] if first else [])]], "_h1", "_h2"
+    ).checkpoint()
+    slim = running_number(slim, ["repo"], time_col, [*ties, "_h1", "_h2"], out, distinct=True)
     if first:
         slim = slim.select("*", F.col("_h1").alias("_row1"), F.col("_h2").alias("_row2"))
         slim = flag_first(slim, ["repo", "login"], [time_col, "id"], [], first, hashes=("_h1", "_h2"))
@@ -84,7 +90,7 @@ def curate_commits(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFra
     """Commits: flattened node and author (name, email, date); committer stays a struct."""
     df = stamp_extraction(distinct_edges(raw, "commits"), extracted_at)
     df = snake_case_columns(unpack(unpack(df, "node"), "author"))
-    df = _number(df, "commits")
+    df = _number(df, raw, "commits")
     return _finish(df, [
         "extracted_at", "repo", "id", "message", "name", "email", "date", "committer", "authored_date",
         "committed_date", "additions", "deletions", "message_headline", "message_body", "total_commits",
@@ -96,7 +102,7 @@ def curate_issues(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFram
     df = stamp_extraction(distinct_edges(raw, "issues"), extracted_at)
     df = snake_case_columns(unpack(unpack(df, "node"), "author"))
     df = df.withColumn("is_closed", F.col("closed_at").isNotNull())
-    df = _number(df, "issues", "is_first_issue")
+    df = _number(df, raw, "issues", "is_first_issue")
     df = df.withColumn("state", issue_state(F.col("closed_at")))
     df = relocate(df, ["is_first_issue", "login", "created_at"])
     return _finish(df, [
@@ -115,7 +121,7 @@ def curate_pulls(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFrame
     df = snake_case_columns(unpack(unpack(df, "node"), "author"))
     df = df.withColumn("is_merged", F.col("merged_at").isNotNull())
     df = df.withColumn("is_closed", F.col("closed_at").isNotNull())
-    df = _number(df, "pulls", "is_first_pull")
+    df = _number(df, raw, "pulls", "is_first_pull")
     df = df.withColumn("state", pull_state(F.col("merged_at"), F.col("closed_at")))
     return _finish(df, [
         "is_first_pull", "login", "created_at", "extracted_at", "repo", "title", "number", "id", "url",
@@ -127,7 +133,7 @@ def curate_forks(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFrame
     """Forks: owner login, name and times; running number by creation time."""
     df = stamp_extraction(distinct_edges(raw, "forks"), extracted_at)
     df = snake_case_columns(unpack(unpack(df, "node"), "owner"))
-    df = _number(df, "forks")
+    df = _number(df, raw, "forks")
     return _finish(df, ["extracted_at", "repo", "login", "name", "created_at", "updated_at", "total_forks"])
 
 
@@ -140,7 +146,7 @@ def shape_stars(edges: DataFrame) -> DataFrame:
 def curate_stars(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFrame:
     """Stars: the user's fields, missing companies filled, running number by star time."""
     df = shape_stars(stamp_extraction(distinct_edges(raw, "stars"), extracted_at))
-    df = _number(df, "stars")
+    df = _number(df, raw, "stars")
     return _finish(df, [
         "extracted_at", "repo", "starred_at", "id", "login", "name", "bio", "company", "created_at",
         "updated_at", "total_stars",
@@ -151,7 +157,7 @@ def curate_watchers(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFr
     """Watchers: the user's fields; running number ``total_t`` by profile update time."""
     df = stamp_extraction(distinct_edges(raw, "watchers"), extracted_at)
     df = snake_case_columns(unpack(df, "node"))
-    df = _number(df, "watchers")
+    df = _number(df, raw, "watchers")
     return _finish(df, [
         "extracted_at", "repo", "id", "login", "name", "company", "created_at", "updated_at", "total_t",
     ])

@@ -8,7 +8,7 @@ from forgepulse.operators.dedupe import row_hashes
 from forgepulse.operators.quality import EmptyTableError
 from forgepulse.plans import curate as P
 from forgepulse.schemas import raw_schema
-from forgepulse.sources.tables import MalformedTableError, check_raw_schema
+from forgepulse.sources.tables import MalformedTableError, check_raw_schema, read_raw
 from tests.compare import duckdb_over, rows_of
 
 # Per entity: DuckDB expression of the curated order time, tie columns and total column.
@@ -221,3 +221,17 @@ def test_malformed_tables_are_named(spark, tmp_path):
         check_raw_schema(spark, str(tmp_path), "forks")
     with pytest.raises(MalformedTableError, match="raw_watchers: node is missing"):
         check_raw_schema(spark, str(tmp_path), "watchers")
+
+
+def test_long_bodies_are_shuffled_once(spark, data_root, monkeypatch):
+    raw, saved = read_raw(spark, f"{data_root}/odd", "stars"), []
+    save = type(raw).checkpoint
+    monkeypatch.setattr(type(raw), "checkpoint", lambda df, *args, **kw: saved.append(df.columns) or save(df, *args, **kw))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = P.curate_stars(raw)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert saved and not any("bio" in columns for columns in saved)
+    edges = plan[plan.index("SortMergeJoin [_h1"):plan.index("FileScan")]
+    assert edges.count("Exchange") == 1
