@@ -1,31 +1,5 @@
 """Files that tasks write to and read from the folder all executors share."""
 
-from __future__ import annotations
+from forgepulse.sources.files import committed, locate
 
-import contextlib
-import uuid
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyarrow import fs
-
-
-def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path there."""
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-
-
-@contextlib.contextmanager
-def committed(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """A file to write that appears under its name only once it is complete.
-
-    A task that is run again writes the same content and replaces the file.
-    """
-    system, path = locate(folder)
-    system.create_dir(path, recursive=True)
-    temporary = f"{path}/.{name}.{uuid.uuid4().hex}"
-    with system.open_output_stream(temporary, compression=None) as out:
-        yield out
-    system.move(temporary, f"{path}/{name}")
+__all__ = ["committed", "locate"]

@@ -1,11 +1,13 @@
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from forgepulse.jobs import downloads as J
 from forgepulse.plans import downloads as P
-from tests.compare import assert_same, duckdb_over
+from forgepulse.sources import exports
+from tests.compare import assert_same, duckdb_over, spark_rows
 
 PAIRS = [
     (J.read_project_downloads, P.READ_PROJECT_DOWNLOADS_SQL),
@@ -48,6 +50,43 @@ def test_export_chunks_all_projects_hold_every_row(spark, data_root, tmp_path):
     assert_same(got, duckdb_over(tables), P.EXPORT_DOWNLOAD_CHUNKS_ALL_PROJECTS_SQL)
 
 
+DOWNLOADS_DDL = "date DATE, project STRING, version STRING, country_code STRING, installer STRING, type STRING, count BIGINT"
+
+
+def test_chunk_files_hold_the_rows_that_their_folders_name(spark, tmp_path):
+    names = ["a", "b/c=%d", "é :x", "a b"]
+    rows = [(dt.date(2025, 1, 1 + n % 28), p, None if n % 5 == 0 else "1.0", "US", None, "sdist", n) for p in names for n in range(40)]
+    df = spark.createDataFrame(rows, DOWNLOADS_DDL)
+    df.limit(9).write.parquet(str(tmp_path / "tables" / "downloads.parquet"))
+    out = str(tmp_path / "out")
+    J.export_download_chunks_all_projects(spark, str(tmp_path / "tables"), out_dir=out)
+    df.write.mode("overwrite").parquet(str(tmp_path / "tables" / "downloads.parquet"))
+    got = J.export_download_chunks_all_projects(spark, str(tmp_path / "tables"), out_dir=out)
+    assert {(r.project, r.start_date.day) for r in got.collect()} == {(p, d) for p in names for d in (1, 8, 15, 22)}
+    # Spark finds the same rows by itself from the folders' names.
+    back = spark.read.schema(f"{DOWNLOADS_DDL}, start_date DATE").parquet(out)
+    assert spark_rows(back.select(df.columns)) == spark_rows(df)
+    assert back.where("datediff(date, start_date) NOT BETWEEN 0 AND 6").count() == 0
+    assert (tmp_path / "out" / "_SUCCESS").exists()
+
+
+def test_exported_chunks_are_read_without_listing_their_folders(spark, tmp_path):
+    rows = [(dt.date(2025, 1, 1), f"p{n}", "1.0", "US", "pip", "sdist", n) for n in range(50)]
+    df = spark.createDataFrame(rows, DOWNLOADS_DDL)
+    df.write.parquet(str(tmp_path / "tables" / "downloads.parquet"))
+    got = J.export_download_chunks_all_projects(spark, str(tmp_path / "tables"), out_dir=str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/project=*/start_date=2025-01-01/*.parquet"))) == 50
+    assert len(got.inputFiles()) <= 8 and got.count() == 50
+
+
+def test_rows_are_gathered_into_blocks_of_one_size(monkeypatch):
+    monkeypatch.setattr(exports, "FILE_ROWS", 7)
+    sizes = [3, 0, 20, 1, 6]
+    rows = iter(range(sum(sizes)))
+    blocks = [b["n"].to_pylist() for b in exports._blocks(pa.record_batch({"n": pa.array([next(rows) for _ in range(k)], pa.int64())}) for k in sizes)]
+    assert [len(b) for b in blocks] == [7, 7, 7, 7, 2] and sum(blocks, []) == list(range(30))
+
+
 def _one_day(spark, versions):
     rows = [(dt.date(2025, 3, 1), "pkg", v, "US", "pip", "bdist_wheel", n) for v, n in versions]
     return spark.createDataFrame(rows, "date DATE, project STRING, version STRING, country_code STRING, "
@@ -104,7 +143,7 @@ def test_rank_versions_counts_only_ascii_digit_parts_as_numbers(spark):
 def test_rolling_reaches_before_start(spark):
     rows = [(dt.date(2025, 1, 1) - dt.timedelta(days=1), 5), (dt.date(2025, 1, 1), 2)]
     df = spark.createDataFrame([(d, "pkg", "1.0", None, None, None, n) for d, n in rows],
-                               "date DATE, project STRING, version STRING, country_code STRING, installer STRING, type STRING, count BIGINT")
+                               DOWNLOADS_DDL)
     got = P.rolling_downloads(df, "pkg", "2025-01-01", "2025-12-31").collect()
     assert [(r.timestamp.date(), r.rolling_downloads) for r in got] == [(dt.date(2025, 1, 1), 7)]
 
