@@ -82,7 +82,7 @@ def land_listings(spark: SparkSession, exchanges: DataFrame, landing: str, at_mo
 
     Every listing goes on after its last landed page; ``at_most`` stops each after
     so many. A run counts as landed with its last write: if it is stopped before,
-    the next one lands its pages again, and curation drops what came twice.
+    the next one lands its pages again, in the same files.
     """
     last = current_version(spark, f"{landing}/listings")
     version = 0 if last is None else last + 1

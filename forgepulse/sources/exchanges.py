@@ -9,8 +9,7 @@ that no cursor leads to are thereby left out.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.schemas import API_ENTITY
@@ -22,7 +21,7 @@ EXCHANGES_DDL = (
     "exchange_id BIGINT, listing_id BIGINT, repo STRING, entity STRING, after_cursor STRING, attempt INT, "
     "fetched_at TIMESTAMP, status INT, body STRING"
 )
-_STEPS_DDL = "listing_id BIGINT, exchange_id BIGINT, page INT, edges INT, next_cursor STRING, cut_short BOOLEAN"
+_STEPS_DDL = "ARRAY<STRUCT<exchange_id: BIGINT, page: INT, edges: INT, next_cursor: STRING, cut_short: BOOLEAN>>"
 #: One row per landed page; ``next_cursor`` is null after a listing's last page.
 PAGES_DDL = "listing_id BIGINT, repo STRING, entity STRING, exchange_id BIGINT, page INT, edges INT, next_cursor STRING, cut_short BOOLEAN"
 
@@ -32,17 +31,16 @@ def read_exchanges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(EXCHANGES_DDL).parquet(table_path(tables_dir, "api_exchanges"))
 
 
-def _follow(answers: pd.DataFrame, at_most: float) -> pd.DataFrame:
+def _follow(answers: list[Row], cursor: str | None, landed: int, at_most: float) -> list[tuple]:
     """One listing's next pages in order; a listing without a further page gives one row without an exchange."""
-    by_cursor = {a.after_cursor: a for a in answers.itertuples() if a.usable}
-    cursor, landed = answers.start_cursor.iloc[0], int(answers.landed.iloc[0])
+    by_cursor = {a.after_cursor: a for a in answers}
     steps = []
     while cursor in by_cursor and len(steps) < at_most:
         answer = by_cursor.pop(cursor)
         cursor = answer.end_cursor if answer.has_next_page else None
-        steps.append([answer.exchange_id, landed + len(steps) + 1, answer.edges, cursor])
-    pages = pd.DataFrame(steps or [[None, 0, 0, cursor]], columns=["exchange_id", "page", "edges", "next_cursor"])
-    return pages.assign(listing_id=answers.listing_id.iloc[0], cut_short=cursor is not None and len(steps) < at_most)
+        steps.append((answer.exchange_id, landed + len(steps) + 1, answer.edges, cursor))
+    cut_short = cursor is not None and len(steps) < at_most
+    return [(*step, cut_short) for step in steps or [(None, 0, 0, cursor)]]
 
 
 def positions(pages: DataFrame) -> DataFrame:
@@ -78,10 +76,14 @@ def listing_pages(exchanges: DataFrame, landed: DataFrame | None = None, at_most
         first = first.join(positions(landed).withColumn("known", F.lit(True)), "listing_id", "left").where("known IS NULL OR start_cursor IS NOT NULL")
         first = first.withColumns({"start_cursor": F.coalesce("start_cursor", F.lit("")), "landed": F.coalesce("landed", F.lit(0))})
     limit = float("inf") if at_most is None else at_most
-    answers = first.select("listing_id", "usable", "after_cursor", "start_cursor", "landed", "answer.*").drop("fetched_at")
-    steps = answers.groupBy("listing_id").applyInPandas(lambda group: _follow(group, limit), _STEPS_DDL)
-    listings = first.groupBy("listing_id").agg(F.min("repo").alias("repo"), F.min("entity").alias("entity"))
-    return listings.join(steps, "listing_id").select("listing_id", "repo", "entity", "exchange_id", "page", "edges", "next_cursor", "cut_short")
+    follow = F.udf(lambda answers, cursor, landed: _follow(answers, cursor, landed, limit), _STEPS_DDL)
+    usable = F.when(F.col("usable"), F.struct("after_cursor", "answer.exchange_id", "answer.edges", "answer.end_cursor", "answer.has_next_page"))
+    listings = first.groupBy("listing_id").agg(
+        F.min("repo").alias("repo"), F.min("entity").alias("entity"), F.collect_list(usable).alias("answers"),
+        F.min("start_cursor").alias("start_cursor"), F.min("landed").alias("landed"),
+    )
+    steps = listings.select("listing_id", "repo", "entity", follow("answers", "start_cursor", "landed").alias("steps"))
+    return steps.select("listing_id", "repo", "entity", F.inline("steps"))
 
 
 def write_listing_pages(exchanges: DataFrame, pages: DataFrame, pages_dir: str) -> None:
@@ -91,5 +93,6 @@ def write_listing_pages(exchanges: DataFrame, pages: DataFrame, pages_dir: str)
         path = "defaultBranchRef.target.history" if name == "history" else name
         edges = F.when(F.col("entity") == name, F.get_json_object("body", f"$.data.repository.{path}.edges")).otherwise(edges)
     bodies = exchanges.select("exchange_id", edges.alias("value"))
-    files = pages.filter("page > 0").join(bodies, "exchange_id").select("entity", "repo", "listing_id", "page", F.coalesce("value", F.lit("[]")).alias("value"))
-    write_page_files(files, ["entity", "repo"], ["listing_id", "page"], pages_dir, "append")
+    name = F.format_string("listing-%d-page-%d.json", "listing_id", "page")
+    files = pages.filter("page > 0").join(bodies, "exchange_id")
+    write_page_files(files.select("entity", "repo", name.alias("name"), F.coalesce("value", F.lit("[]")).alias("value")), ["entity", "repo"], pages_dir)

@@ -11,7 +11,7 @@ from forgepulse.jobs import lake as J
 from forgepulse.operators.quality import EmptyTableError
 from forgepulse.plans.curate import CURATE
 from forgepulse.schemas import API_ENTITY
-from forgepulse.sources.exchanges import EXCHANGES_DDL
+from forgepulse.sources.exchanges import EXCHANGES_DDL, read_exchanges
 from forgepulse.sources.forge_api import page_info
 from forgepulse.sources.lake import restore_commit
 from tests.compare import rows_of, spark_rows
@@ -122,6 +122,23 @@ def test_a_stopped_refresh_goes_on_where_it_was(spark, data_root, tmp_path):
     assert fixed[0] == fixed[1] and any(r.pages_second for r in runs[0]) and any(not r.complete for r in runs[0])
 
 
+def test_pages_landed_again_after_a_stop_replace_their_files(spark, data_root, tmp_path, monkeypatch):
+    exchanges, landing = read_exchanges(spark, f"{data_root}/sf0.01"), str(tmp_path)
+    write = J.write_version
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(J, "write_version", stop)
+    with pytest.raises(KeyboardInterrupt):
+        J.land_listings(spark, exchanges, landing, 2)
+    monkeypatch.setattr(J, "write_version", write)
+    pages = J.land_listings(spark, exchanges, landing).filter("page > 0").collect()
+    files = {f.name: json.loads(f.read_text()) for f in tmp_path.glob("files/entity=*/repo=*/[!.]*")}
+    assert len(list(tmp_path.glob("files/entity=*/repo=*/[!.]*"))) == len(pages)
+    assert {f"listing-{p.listing_id}-page-{p.page}.json": p.edges for p in pages} == {name: len(edges) for name, edges in files.items()}
+
+
 def test_a_run_stopped_between_its_tables_leaves_the_old_snapshot_whole(spark, data_root, tmp_path, monkeypatch):
     tables, lake = f"{data_root}/sf0.001", str(tmp_path)
 
