Drop download rows a panel cannot use before they are shuffled (build_dashboards)

Symptom: build_dashboards shuffled 709 MB on 0.07 GB of raw edges and 0.02 GB of downloads; more than half of it were package, date and version sums moved again for each panel.
Evidence: Spark's event log (local[8], ten times sf0.1) shows 390 MB written by the stages after curation; the rolling panels moved days after the range and the version count moved every version outside it.
Fix: rolling sums, which only look back, leave out days after the range before their shuffle, and all of a package's versions outside the range make one row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1798 -> 1396 s, shuffle 7.47 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7828 -> 5388 s, shuffle 47.54 -> 34.16 GB, spill 0.00 -> 0.00 GB, read 10.42 -> 10.41 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1871 -> 1455 s, shuffle 6.85 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.time import DateLike, date_in_range, day_start, floor_to_unit, time_in_range
+from forgepulse.functions.time import DateLike, date_in_range, date_lit, day_start, floor_to_unit, time_in_range
 from forgepulse.operators.windows import rolling_rows
 from forgepulse.plans import downloads as D
 from forgepulse.plans.curate import ORDER
@@ -63,19 +63,22 @@ def activity_panels(curated: Mapping[str, DataFrame], start: DateLike, end: Date
 def download_panels(downloads: DataFrame, start: DateLike, end: DateLike) -> list[DataFrame]:
     """Panels of every package, from sums per package, date and version that are computed once."""
     sums = downloads.groupBy("project", "date", "version").agg(F.sum("count").cast("bigint").alias("count")).checkpoint()
-    inside = date_in_range(F.col("date"), start, end)
-    versions = sums.groupBy("project", "version").agg(
-        F.sum(F.when(inside, F.col("count"))).alias("count"), F.max(F.coalesce(inside, F.lit(False))).alias("seen")
+    inside = F.coalesce(date_in_range(F.col("date"), start, end), F.lit(False))
+    # Outside the range only the package itself matters, so all its versions there make one row.
+    versions = sums.groupBy("project", F.when(inside, F.col("version")).alias("version"), inside.alias("seen")).agg(
+        F.sum(F.when(inside, F.col("count"))).alias("count")
     )
+    # Rolling sums look back only, so nothing after the range is moved for them.
+    past = sums.filter(F.col("date").isNull() | (F.col("date") <= date_lit(end)))
     at, recent = day_start(F.col("date")), D.in_range(sums, start, end)
     return [
         _totals(versions, "project", {
             ("total_downloads", None): F.coalesce(F.sum("count"), F.lit(0)), ("total_versions", None): F.count_if("seen"),
         }),
         _panel(D.by_major(recent, ["project"]), "project", "downloads_by_major", "downloads", series="version"),
-        _panel(D.in_range(D.rolling_daily(sums, ["project"]), start, end), "project", "rolling_downloads", "rolling_downloads", at),
+        _panel(D.in_range(D.rolling_daily(past, ["project"]), start, end), "project", "rolling_downloads", "rolling_downloads", at),
         _panel(
-            D.in_range(D.rolling_by_version(sums, by=["project"]), start, end),
+            D.in_range(D.rolling_by_version(past, by=["project"]), start, end),
             "project", "rolling_downloads_by_version", "rolling_downloads", at, "version",
         ),
         _panel(D.by_dimension(recent, "version", ["project"]), "project", "downloads_by_dimension", "downloads", at, "value"),

@@ -3,6 +3,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from forgepulse.jobs import activity as A
 from forgepulse.jobs import curation as C
@@ -10,6 +11,7 @@ from forgepulse.jobs import downloads as D
 from forgepulse.jobs import lake as J
 from forgepulse.operators.quality import EmptyTableError
 from forgepulse.plans.curate import CURATE
+from forgepulse.plans.dashboards import download_panels
 from forgepulse.schemas import API_ENTITY
 from forgepulse.sources.exchanges import EXCHANGES_DDL, read_exchanges
 from forgepulse.sources.forge_api import page_info
@@ -165,3 +167,22 @@ def test_a_run_stopped_between_its_tables_leaves_the_old_snapshot_whole(spark, d
     assert stamps() == {e: {"later" if e == "stars" else "new"} for e in CURATE}
     restore_commit(spark, lake, 0)
     assert stamps() == {e: {"old"} for e in CURATE}
+
+
+def test_download_panels_with_rows_around_the_range_and_missing_values(spark):
+    # Made-up downloads: "a" has days before, in and after the range, "b" only later ones.
+    rows = [
+        ("2023-12-30", "a", "1.0.1", 1), ("2023-12-31", "a", None, 2), ("2024-01-01", "a", "1.0.2", 4), ("2024-01-02", "a", None, 8),
+        ("2024-01-02", "a", None, 16), ("2024-01-03", "a", "1.0.1", 32), (None, "a", "1.0.1", 64), ("2024-01-03", "b", "2.0", 128),
+    ]
+    downloads = spark.createDataFrame(rows, "date STRING, project STRING, version STRING, count BIGINT").withColumn("date", F.col("date").cast("date"))
+    panels = download_panels(downloads, "2024-01-01", "2024-01-02")
+    totals, rolling, by_version = panels[0], panels[2], panels[3]
+    assert sorted((r.subject, r.panel, r.value) for r in totals.collect()) == [
+        ("a", "total_downloads", 28), ("a", "total_versions", 2), ("b", "total_downloads", 0), ("b", "total_versions", 0)
+    ]
+    assert sorted((r.subject, r["at"].day, r.value) for r in rolling.collect()) == [("a", 1, 71), ("a", 2, 95)]
+    assert [(r.subject, r["at"].day, r.series, r.value) for r in by_version.collect()] == [("a", 1, "1.0", 69)]
+    for panel in (rolling, by_version):
+        plan = panel._jdf.queryExecution().executedPlan().toString()
+        assert "<= 2024-01-02" in plan[plan.rindex("Exchange"):]
