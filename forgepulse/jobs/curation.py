@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators.dedupe import payload_digest
 from forgepulse.operators.quality import EmptyTableError, count_tables, require_rows, stage_report
-from forgepulse.plans.curate import CURATE, DEFAULT_STAMP
+from forgepulse.plans.curate import CURATE, DEFAULT_STAMP, edge_keys
 from forgepulse.schemas import EDGE_COLUMNS, ENTITIES
 from forgepulse.session import lake_root, remove_own_folder, use_utc
 from forgepulse.sources.lake import commit_folders, committed_folders, read_snapshot, write_snapshot
@@ -129,18 +129,19 @@ def duplicate_edges_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_curated(
-    spark: SparkSession, raws: Mapping[str, DataFrame], extracted_at: str, lake: str
+    spark: SparkSession, raws: Mapping[str, DataFrame], extracted_at: str, lake: str, keys: Mapping[str, DataFrame] | None = None
 ) -> tuple[dict[str, str], dict[str, DataFrame]]:
     """Curates each entity of ``raws`` into a new folder; readers see none of it before it is committed.
 
     Returns the folders, relative to ``lake``, and the tables read back. If one
-    fails, the folders written so far are removed.
+    fails, the folders written so far are removed. ``keys`` are the entities'
+    saved ``edge_keys``, if the caller has them.
     """
     run, folders, tables = uuid.uuid4().hex, {}, {}
     try:
         for e in (e for e in ENTITIES if e in raws):
             folders[e] = f"curated/{e}/run={run}"
-            curated = CURATE[e](raws[e], extracted_at)
+            curated = CURATE[e](raws[e], extracted_at, (keys or {}).get(e))
             write_snapshot(curated, f"{lake}/{folders[e]}")
             tables[e] = read_snapshot(spark, f"{lake}/{folders[e]}", curated.schema)
     except BaseException:
@@ -161,18 +162,20 @@ def curate_all(
 
     Returns the validation report's rows and the written tables.
 
-    Each curation runs once, straight into its place in the lake, and is counted
+    The landed edges are counted by their saved keys, which then number them. Each
+    curation runs once, straight into its place in the lake, and is counted
     from the files' footers. The files are durable, so a lost executor costs only
     its running tasks. All tables become current with one commit after every
     check has passed; until then, and if the run stops anywhere, readers keep
     the snapshot before.
     """
     lake, entities = _lake(spark, lake_dir), [e for e in ENTITIES if e in raws]
-    extract_counts = count_tables(raws)
+    keys = {e: edge_keys(raws[e], e) for e in entities}
+    extract_counts = count_tables(keys)
     _, extract_rows, empty = stage_report(spark, "extract", extract_counts, entities)
     if empty:
         raise EmptyTableError(empty, extract_rows)
-    folders, tables = write_curated(spark, raws, extracted_at, lake)
+    folders, tables = write_curated(spark, raws, extracted_at, lake, keys)
     _, transform_rows, empty = stage_report(spark, "transform", count_tables(tables), entities)
     if empty:
         _discard(spark, lake, folders)

@@ -88,6 +88,7 @@ def flag_first(
     out: str,
     scope: Sequence[str] = ("repo",),
     hashes: tuple[str, str] | None = None,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Sets ``out`` true on exactly one row per ``group``, false elsewhere.
 
@@ -95,22 +96,25 @@ def flag_first(
     smallest hash of its ``payload`` (rows must be distinct payloads). NULL
     group values form one group. ``hashes`` names two precomputed row-hash
     columns (see ``dedupe.row_hashes``) to use instead of hashing ``payload``;
-    they are consumed. The minimum is a partial aggregate, so a group
+    they are consumed. ``among`` holds the same rows with these hashes, repeats
+    allowed, where they are cheaper to read than ``df``. The minimum is a partial aggregate, so a group
     holding millions of rows costs one row per task before the shuffle; the
     winners join back on ``scope`` plus the row hash, a key with no hot
     values.
     """
     if hashes:
-        hashed = df.withColumnRenamed(hashes[0], "_h1").withColumnRenamed(hashes[1], "_h2")
+        names = dict(zip(hashes, ("_h1", "_h2")))
+        hashed = df.withColumnsRenamed(names)
+        candidates = hashed if among is None else among.withColumnsRenamed(names)
     else:
-        hashed = df.select("*", *row_hashes(*payload))
+        candidates = hashed = df.select("*", *row_hashes(*payload))
     keyed = F.struct(
         *[x for c in order for x in (F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(f"_v_{c}"))],
         F.col("_h1"),
         F.col("_h2"),
     )
     winners = (
-        hashed.groupBy(*group)
+        candidates.groupBy(*group)
         .agg(F.min(keyed).alias("_first"))
         .select(*[F.col(c) for c in scope if c in group], "_first._h1", "_first._h2")
         .withColumn("_is_first", F.lit(True))

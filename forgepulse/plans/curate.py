@@ -11,6 +11,8 @@ the distinct edges where they lie, so long bodies are shuffled once. Numbering r
 (repo, event time, ties, row hash), so sampled bounds split any hot group over
 many tasks. First-author flags come from a partial aggregate, so a bot account with
 a million issues never lands in one task.
+
+Every curation takes the edges' saved ``keys`` (``edge_keys``) where its caller has them.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ ORDER = {
     "stars": ("starredAt", "starred_at", ["id"], "total_stars"),
     "watchers": ("node.updatedAt", "updated_at", ["id"], "total_t"),
 }
+# Flag on each author's first row, for the entities that have one.
+FIRST = {"issues": "is_first_issue", "pulls": "is_first_pull"}
 
 
 def _hashed_edges(raw: DataFrame, entity: str) -> DataFrame:
@@ -61,23 +65,34 @@ def distinct_edges(raw: DataFrame, entity: str) -> DataFrame:
     return dealt.dropDuplicates(["_h1", "_h2", "repo", *EDGE_COLUMNS[entity]])
 
 
-def _number(df: DataFrame, raw: DataFrame, entity: str, first: str | None = None) -> DataFrame:
-    """Running number by event time and the entity's ties, then the payload's row hash; with ``first``, a flag on each author's first row.
+def edge_keys(raw: DataFrame, entity: str) -> DataFrame:
+    """What numbers an entity's edges: repository, time, ties and row hashes (and the author for first-row flags).
 
-    The hash only orders rows tied on time and every tie column (edited
-    copies of one object), so numbering is a function of the data alone
-    and a recomputed task gives every row the number it had before. Slim rows
-    are read from ``raw`` on their own, so numbering moves no payload.
+    One slim row per landed edge, repeats included, saved once, so that counting,
+    numbering and flagging read ``raw`` a single time.
     """
-    time, time_col, ties, out = ORDER[entity]
+    time, time_col, ties, _ = ORDER[entity]
     fields = {"id": "node.id", "name": "node.name", "login": "node.owner.login" if entity == "forks" else "node.author.login"}
-    slim = _hashed_edges(raw, entity).select(
-        "repo", F.col(time).alias(time_col), *[F.col(fields[c]).alias(c) for c in [*ties, *(["login"] if first else [])]], "_h1", "_h2"
+    names = [*ties, *(["login"] if entity in FIRST else [])]
+    return _hashed_edges(raw, entity).select(
+        "repo", F.col(time).alias(time_col), *[F.col(fields[c]).alias(c) for c in names], "_h1", "_h2"
     ).checkpoint()
-    slim = running_number(slim, ["repo"], time_col, [*ties, "_h1", "_h2"], out, distinct=True)
+
+
+def _number(df: DataFrame, keys: DataFrame, entity: str) -> DataFrame:
+    """Running number by event time and the entity's ties, then the payload's row hash; issues and pulls also get a flag on each author's first row.
+
+    The hash only orders rows tied on time and every tie column (edited
+    copies of one object), so numbering is a function of the data alone
+    and a recomputed task gives every row the number it had before. It works on
+    the edges' ``keys``, so numbering moves no payload.
+    """
+    _, time_col, ties, out = ORDER[entity]
+    first = FIRST.get(entity)
+    slim = running_number(keys, ["repo"], time_col, [*ties, "_h1", "_h2"], out, distinct=True)
     if first:
         slim = slim.select("*", F.col("_h1").alias("_row1"), F.col("_h2").alias("_row2"))
-        slim = flag_first(slim, ["repo", "login"], [time_col, "id"], [], first, hashes=("_h1", "_h2"))
+        slim = flag_first(slim, ["repo", "login"], [time_col, "id"], [], first, hashes=("_h1", "_h2"), among=keys)
         slim = slim.withColumnsRenamed({"_row1": "_h1", "_row2": "_h2"})
     return df.join(slim.select("_h1", "_h2", out, *([first] if first else [])), ["_h1", "_h2"])
 
@@ -86,23 +101,23 @@ def _finish(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns)
 
 
-def curate_commits(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFrame:
+def curate_commits(raw: DataFrame, extracted_at: str = DEFAULT_STAMP, keys: DataFrame | None = None) -> DataFrame:
     """Commits: flattened node and author (name, email, date); committer stays a struct."""
     df = stamp_extraction(distinct_edges(raw, "commits"), extracted_at)
     df = snake_case_columns(unpack(unpack(df, "node"), "author"))
-    df = _number(df, raw, "commits")
+    df = _number(df, keys or edge_keys(raw, "commits"), "commits")
     return _finish(df, [
         "extracted_at", "repo", "id", "message", "name", "email", "date", "committer", "authored_date",
         "committed_date", "additions", "deletions", "message_headline", "message_body", "total_commits",
     ])
 
 
-def curate_issues(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFrame:
+def curate_issues(raw: DataFrame, extracted_at: str = DEFAULT_STAMP, keys: DataFrame | None = None) -> DataFrame:
     """Issues: flattened, closed flag, derived state, running number, first-issue flag."""
     df = stamp_extraction(distinct_edges(raw, "issues"), extracted_at)
     df = snake_case_columns(unpack(unpack(df, "node"), "author"))
     df = df.withColumn("is_closed", F.col("closed_at").isNotNull())
-    df = _number(df, raw, "issues", "is_first_issue")
+    df = _number(df, keys or edge_keys(raw, "issues"), "issues")
     df = df.withColumn("state", issue_state(F.col("closed_at")))
     df = relocate(df, ["is_first_issue", "login", "created_at"])
     return _finish(df, [
@@ -112,7 +127,7 @@ def curate_issues(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFram
     ])
 
 
-def curate_pulls(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFrame:
+def curate_pulls(raw: DataFrame, extracted_at: str = DEFAULT_STAMP, keys: DataFrame | None = None) -> DataFrame:
     """Pull requests: flattened, merged and closed flags, state, running number, first-pull flag.
 
     Bot accounts stay in.
@@ -121,7 +136,7 @@ def curate_pulls(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFrame
     df = snake_case_columns(unpack(unpack(df, "node"), "author"))
     df = df.withColumn("is_merged", F.col("merged_at").isNotNull())
     df = df.withColumn("is_closed", F.col("closed_at").isNotNull())
-    df = _number(df, raw, "pulls", "is_first_pull")
+    df = _number(df, keys or edge_keys(raw, "pulls"), "pulls")
     df = df.withColumn("state", pull_state(F.col("merged_at"), F.col("closed_at")))
     return _finish(df, [
         "is_first_pull", "login", "created_at", "extracted_at", "repo", "title", "number", "id", "url",
@@ -129,11 +144,11 @@ def curate_pulls(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFrame
     ])
 
 
-def curate_forks(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFrame:
+def curate_forks(raw: DataFrame, extracted_at: str = DEFAULT_STAMP, keys: DataFrame | None = None) -> DataFrame:
     """Forks: owner login, name and times; running number by creation time."""
     df = stamp_extraction(distinct_edges(raw, "forks"), extracted_at)
     df = snake_case_columns(unpack(unpack(df, "node"), "owner"))
-    df = _number(df, raw, "forks")
+    df = _number(df, keys or edge_keys(raw, "forks"), "forks")
     return _finish(df, ["extracted_at", "repo", "login", "name", "created_at", "updated_at", "total_forks"])
 
 
@@ -143,21 +158,21 @@ def shape_stars(edges: DataFrame) -> DataFrame:
     return df.withColumn("company", fill_unknown(F.col("company")))
 
 
-def curate_stars(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFrame:
+def curate_stars(raw: DataFrame, extracted_at: str = DEFAULT_STAMP, keys: DataFrame | None = None) -> DataFrame:
     """Stars: the user's fields, missing companies filled, running number by star time."""
     df = shape_stars(stamp_extraction(distinct_edges(raw, "stars"), extracted_at))
-    df = _number(df, raw, "stars")
+    df = _number(df, keys or edge_keys(raw, "stars"), "stars")
     return _finish(df, [
         "extracted_at", "repo", "starred_at", "id", "login", "name", "bio", "company", "created_at",
         "updated_at", "total_stars",
     ])
 
 
-def curate_watchers(raw: DataFrame, extracted_at: str = DEFAULT_STAMP) -> DataFrame:
+def curate_watchers(raw: DataFrame, extracted_at: str = DEFAULT_STAMP, keys: DataFrame | None = None) -> DataFrame:
     """Watchers: the user's fields; running number ``total_t`` by profile update time."""
     df = stamp_extraction(distinct_edges(raw, "watchers"), extracted_at)
     df = snake_case_columns(unpack(df, "node"))
-    df = _number(df, raw, "watchers")
+    df = _number(df, keys or edge_keys(raw, "watchers"), "watchers")
     return _finish(df, [
         "extracted_at", "repo", "id", "login", "name", "company", "created_at", "updated_at", "total_t",
     ])

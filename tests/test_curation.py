@@ -235,3 +235,29 @@ def test_long_bodies_are_shuffled_once(spark, data_root, monkeypatch):
     assert saved and not any("bio" in columns for columns in saved)
     edges = plan[plan.index("SortMergeJoin [_h1"):plan.index("FileScan")]
     assert edges.count("Exchange") == 1
+
+
+def test_edges_are_read_once_to_count_and_number_them(spark, data_root, tmp_path, monkeypatch):
+    counted, count = [], J.count_tables
+
+    def counting(tables):
+        counted.append("".join(df._jdf.queryExecution().executedPlan().toString() for df in tables.values()))
+        return count(tables)
+
+    monkeypatch.setattr(J, "count_tables", counting)
+    report = J.run_curation(spark, f"{data_root}/odd", lake_dir=str(tmp_path)).where("stage = 'extract'").collect()
+    assert "FileScan" not in counted[0]
+    assert {r.table_name: r.rows for r in report} == {e: read_raw(spark, f"{data_root}/odd", e).count() for e in RAW}
+
+
+def test_first_flags_with_repeated_edges_and_missing_authors_or_repositories(spark):
+    # Made-up pull requests, each landed twice.
+    pulls = [("a/b", "1", "ann", 2), ("a/b", "2", "ann", 1), ("a/b", "3", None, 1), ("a/b", "4", None, None), ("c/d", "5", "ann", 3), (None, "6", "ann", 1)]
+    rows = []
+    for repo, n, login, day in pulls:
+        t = None if day is None else dt.datetime(2024, 1, day)
+        rows += [(repo, page, dt.datetime(2024, 2, page), ("pr", 1, n, "u", None, t, None, None, None, (login,))) for page in (1, 2)]
+    raw = spark.createDataFrame(rows, raw_schema("pulls"))
+    for keys in (None, P.edge_keys(raw, "pulls")):
+        got = {r.id: (r.is_first_pull, r.total_pulls) for r in P.curate_pulls(raw, "s", keys).collect()}
+        assert got == {"1": (False, 4), "2": (True, 2), "3": (True, 3), "4": (False, 1), "5": (True, 1), "6": (False, 1)}
