Stop at the first edge when checking that page files hold any (refresh_lake)

Symptom: refresh_lake opened every landed page file once more than its curation needs, only to see whether an entity has edges.
Evidence: Spark's event log (local[8], ten times sf0.1) shows about 300 tasks for each of the six checks; isEmpty starts a task on every part of the input.
Fix: the check takes one row, which reads the first part and goes on only while it finds none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2048 -> 1744 s, shuffle 2.44 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 8.21 -> 5.75 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 7328 -> 6811 s, shuffle 14.66 -> 14.58 GB, spill 0.00 -> 0.00 GB, read 49.28 -> 34.36 GB, longest task 45 -> 19 s, peak JVM execution memory of a task 152 -> 141 MB; with hot keys, at 1 GB of input CPU 1348 -> 1206 s, shuffle 1.09 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.97 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -20,9 +20,9 @@ class EmptyTableError(RuntimeError):
 def require_rows(df: DataFrame, name: str) -> DataFrame:
     """Passes ``df`` through, or raises naming ``name`` when it has no row.
 
-    Reads at most one row.
+    Reads up to the first row, not the start of every file as ``isEmpty`` does.
     """
-    if df.isEmpty():
+    if not df.take(1):
         raise EmptyTableError([name], [(name, 0, False)])
     return df
 
